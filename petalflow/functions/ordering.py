@@ -28,6 +28,18 @@ def latest_first(ts: Column | str) -> Column:
     return -micros(ts)
 
 
+def smallest_value(c: Column | str) -> list[Column]:
+    """Ordering keys for "smallest value first", a null counting as no value (sorted last)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return [c.isNull(), c]
+
+
+def largest_value(c: Column | str) -> list[Column]:
+    """Ordering keys for "largest number first", nulls last."""
+    c = F.col(c) if isinstance(c, str) else c
+    return [c.isNull(), -c]
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   carry: Sequence[str], extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """One row per `keys`: the `carry` columns of the row with the smallest `order` tuple.

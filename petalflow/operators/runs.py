@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from petalflow.functions.ordering import first_per_key, latest_first
+from petalflow.functions.ordering import first_per_key, largest_value, latest_first, smallest_value
 
 PRIMARY_METRICS = ("test_accuracy", "test_f1_weighted")
 
 
-def _latest_values(log: DataFrame, kind: str, value: Column, tie: Column) -> DataFrame:
+def _latest_values(log: DataFrame, kind: str, value: Column, tie: list[Column]) -> DataFrame:
     """(run_id, key, value) of each key's latest row of one kind."""
     rows = log.where(F.col("kind") == kind).withColumn("_v", value)
-    return first_per_key(rows, ["run_id", "key"], [latest_first("logged_at"), tie], ["_v"])
+    return first_per_key(rows, ["run_id", "key"], [latest_first("logged_at"), *tie], ["_v"])
 
 
 def _as_map(latest: DataFrame, name: str, value_type: str) -> DataFrame:
@@ -33,16 +33,17 @@ def record_runs(tracking_log: DataFrame) -> DataFrame:
     base = log.groupBy("run_id").agg(F.min("experiment_name").alias("experiment_name"),
                                      F.min("logged_at").alias("started_at"))
     status_rows = log.where(F.col("kind") == "status")
-    status = first_per_key(status_rows, ["run_id"], [latest_first("logged_at"), F.col("value")],
+    status = first_per_key(status_rows, ["run_id"], [latest_first("logged_at"), *smallest_value("value")],
                            ["value"]).withColumnRenamed("value", "status")
     ended = (status_rows.where(F.col("value").isin("FINISHED", "FAILED"))
              .groupBy("run_id").agg(F.max("logged_at").alias("ended_at")))
-    params = _as_map(_latest_values(log, "param", F.col("value"), F.col("value")), "params", "string")
-    tags = _as_map(_latest_values(log, "tag", F.col("value"), F.col("value")), "tags", "string")
-    metrics = _as_map(_latest_values(log, "metric", F.col("metric_value"), -F.col("metric_value")),
+    params = _as_map(_latest_values(log, "param", F.col("value"), smallest_value("value")),
+                     "params", "string")
+    tags = _as_map(_latest_values(log, "tag", F.col("value"), smallest_value("value")), "tags", "string")
+    metrics = _as_map(_latest_values(log, "metric", F.col("metric_value"), largest_value("metric_value")),
                       "metrics", "double")
     model = first_per_key(log.where((F.col("kind") == "artifact") & (F.col("key") == "model_uri")),
-                          ["run_id"], [latest_first("logged_at"), F.col("value")], ["value"]) \
+                          ["run_id"], [latest_first("logged_at"), *smallest_value("value")], ["value"]) \
         .withColumnRenamed("value", "model_uri")
     empty_s = F.create_map().cast("map<string,string>")
     empty_d = F.create_map().cast("map<string,double>")

@@ -41,22 +41,24 @@ def split_quotas(clean: DataFrame, test_fraction: float = 0.20, label_col: str =
     by = list(by)
     sizes = class_sizes(clean, label_col, by)
     g = Window.partitionBy(*by)
-    sizes = (sizes.withColumn("N", F.sum("n").over(g))
-             .withColumn("K", F.count(F.lit(1)).over(g))
-             .withColumn("min_n", F.min("n").over(g))
-             .withColumn("T", F.ceil(F.lit(float(test_fraction)) * F.col("N").cast("double")))
-             .withColumn("R", F.col("N") - F.col("T")))
-    ok = (F.col("K") >= 2) & (F.col("min_n") >= 2) & (F.col("R") >= F.col("K")) & \
-        (F.col("T") >= F.col("K"))
-    prod = F.col("n").cast("decimal(38,0)") * F.col("R").cast("decimal(38,0)")
-    big_n = F.col("N").cast("decimal(38,0)")
+    # Helper names are prefixed: Spark column names are case-insensitive, so a
+    # column called "N" would replace the class size "n".
+    sizes = (sizes.withColumn("_total", F.sum("n").over(g))
+             .withColumn("_classes", F.count(F.lit(1)).over(g))
+             .withColumn("_smallest", F.min("n").over(g))
+             .withColumn("_test", F.ceil(F.lit(float(test_fraction)) * F.col("_total").cast("double")))
+             .withColumn("_train", F.col("_total") - F.col("_test")))
+    ok = ((F.col("_classes") >= 2) & (F.col("_smallest") >= 2) &
+          (F.col("_train") >= F.col("_classes")) & (F.col("_test") >= F.col("_classes")))
+    prod = F.col("n").cast("decimal(38,0)") * F.col("_train").cast("decimal(38,0)")
+    total = F.col("_total").cast("decimal(38,0)")
     sizes = (sizes.where(ok)
-             .withColumn("_prod", prod).withColumn("_big_n", big_n)
-             .withColumn("base", F.expr("_prod div _big_n").cast("long"))
-             .withColumn("rem", F.col("_prod") - F.col("base").cast("decimal(38,0)") * big_n))
-    sizes = sizes.withColumn("left", F.col("R") - F.sum("base").over(g))
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("rem").desc(), label_col))
-    train = F.col("base") + F.when(rank <= F.col("left"), 1).otherwise(0)
+             .withColumn("_prod", prod).withColumn("_total_dec", total)
+             .withColumn("_base", F.expr("_prod div _total_dec").cast("long"))
+             .withColumn("_rem", F.col("_prod") - F.col("_base").cast("decimal(38,0)") * total))
+    sizes = sizes.withColumn("_seats", F.col("_train") - F.sum("_base").over(g))
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("_rem").desc(), label_col))
+    train = F.col("_base") + F.when(rank <= F.col("_seats"), 1).otherwise(0)
     return (sizes.withColumn("train_rows", train.cast("long"))
             .select(*by, label_col, F.col("n").cast("long").alias("n"), "train_rows",
                     (F.col("n") - F.col("train_rows")).cast("long").alias("test_rows")))

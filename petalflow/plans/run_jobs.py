@@ -82,3 +82,97 @@ def metric_trend(spark: SparkSession, folder: str) -> DataFrame:
 def experiment_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs per experiment and dataset version by outcome."""
     return R.experiment_run_counts(_runs(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; tests compare each job with its statement.
+RUNS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM tracking_log),
+base AS (SELECT run_id, min(experiment_name) AS experiment_name, min(logged_at) AS started_at
+         FROM log GROUP BY run_id),
+st AS (SELECT run_id, value AS status FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC, value) AS rn
+  FROM log WHERE kind = 'status') WHERE rn = 1),
+en AS (SELECT run_id, max(logged_at) AS ended_at FROM log
+       WHERE kind = 'status' AND value IN ('FINISHED', 'FAILED') GROUP BY run_id),
+pv AS (SELECT run_id, kind, key, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, kind, key ORDER BY logged_at DESC, value) AS rn
+  FROM log WHERE kind IN ('param', 'tag')) WHERE rn = 1),
+mv AS (SELECT run_id, key, metric_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, key ORDER BY logged_at DESC, metric_value DESC) AS rn
+  FROM log WHERE kind = 'metric') WHERE rn = 1),
+pm AS (SELECT run_id, map_from_entries(list((key, value))) AS params FROM pv WHERE kind = 'param'
+       GROUP BY run_id),
+tm AS (SELECT run_id, map_from_entries(list((key, value))) AS tags FROM pv WHERE kind = 'tag'
+       GROUP BY run_id),
+mm AS (SELECT run_id, map_from_entries(list((key, metric_value))) AS metrics FROM mv GROUP BY run_id),
+mu AS (SELECT run_id, value AS model_uri FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC, value) AS rn
+  FROM log WHERE kind = 'artifact' AND key = 'model_uri') WHERE rn = 1),
+runs AS (
+  SELECT b.run_id, b.experiment_name, st.status,
+         coalesce(pm.params, map_from_entries([]::STRUCT(k VARCHAR, v VARCHAR)[])) AS params,
+         coalesce(tm.tags, map_from_entries([]::STRUCT(k VARCHAR, v VARCHAR)[])) AS tags,
+         coalesce(mm.metrics, map_from_entries([]::STRUCT(k VARCHAR, v DOUBLE)[])) AS metrics,
+         mu.model_uri, b.started_at, en.ended_at
+  FROM base b LEFT JOIN st USING (run_id) LEFT JOIN en USING (run_id) LEFT JOIN pm USING (run_id)
+  LEFT JOIN tm USING (run_id) LEFT JOIN mm USING (run_id) LEFT JOIN mu USING (run_id)),
+pmx AS (
+  SELECT run_id, experiment_name, params['dataset_version'] AS dataset_version,
+         tags['primary_metric'] AS metric_name,
+         coalesce(tags['primary_metric'] IN ('test_accuracy', 'test_f1_weighted'), false) AS valid,
+         CASE WHEN coalesce(tags['primary_metric'] IN ('test_accuracy', 'test_f1_weighted'), false)
+              THEN metrics[tags['primary_metric']] END AS value,
+         model_uri
+  FROM runs WHERE status = 'FINISHED')
+"""
+
+RECORD_RUNS_SQL = RUNS_SQL + "SELECT * FROM runs"
+
+PRIMARY_METRIC_SQL = RUNS_SQL + "SELECT * FROM pmx"
+
+COMPARE_RUNS_SQL = RUNS_SQL + """
+SELECT experiment_name, dataset_version, metric_name, rank::INTEGER AS rank, run_id, value, model_uri FROM (
+  SELECT *, row_number() OVER (PARTITION BY experiment_name, dataset_version, metric_name
+                               ORDER BY value DESC, run_id) AS rank
+  FROM pmx WHERE valid AND value IS NOT NULL) WHERE rank <= 3
+"""
+
+METRIC_TREND_SQL = RUNS_SQL + """
+SELECT experiment_name, row_number() OVER w::INTEGER AS seq, run_id, started_at, value,
+       max(value) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best_so_far,
+       coalesce(value > max(value) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+         AS is_new_best
+FROM (SELECT *, metrics['test_f1_weighted'] AS value FROM runs WHERE status = 'FINISHED')
+WHERE value IS NOT NULL
+WINDOW w AS (PARTITION BY experiment_name ORDER BY started_at, run_id)
+"""
+
+EXPERIMENT_RUN_COUNTS_SQL = RUNS_SQL + """
+SELECT experiment_name, params['dataset_version'] AS dataset_version, count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE status = 'FINISHED')::BIGINT AS finished,
+       count(*) FILTER (WHERE status = 'FAILED')::BIGINT AS failed,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('FINISHED', 'FAILED'))::BIGINT AS open,
+       max(started_at) AS last_started_at
+FROM runs GROUP BY ALL
+"""
+
+RUN_PARAM_CHANGES_SQL = RUNS_SQL + """
+, paired AS (
+  SELECT run_id, params, lag(run_id) OVER w AS previous_run_id, lag(params) OVER w AS prev
+  FROM runs WINDOW w AS (PARTITION BY experiment_name ORDER BY started_at, run_id)),
+keys AS (
+  SELECT run_id, previous_run_id, params, prev,
+         unnest(list_distinct(map_keys(params) || map_keys(prev))) AS param
+  FROM paired WHERE previous_run_id IS NOT NULL)
+SELECT run_id, previous_run_id, param, prev[param] AS old_value, params[param] AS new_value
+FROM keys WHERE prev[param] IS DISTINCT FROM params[param]
+"""
+
+UPSERT_EXPERIMENTS_SQL = """
+SELECT experiment_name, NULLIF(artifact_location, '') AS artifact_location, requested_at AS created_at,
+       requests::BIGINT AS requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY experiment_name ORDER BY requested_at, request_seq) AS rn,
+         count(*) OVER (PARTITION BY experiment_name) AS requests
+  FROM experiment_requests) WHERE rn = 1
+"""

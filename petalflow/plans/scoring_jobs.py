@@ -183,3 +183,119 @@ def score_inbound_requests(spark: SparkSession, folder: str,
         .otherwise("unscorable").alias("status"),
         F.lit(None).cast("string").alias("predicted"))
     return scored.unionByName(others)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; tests compare each job with its statement.
+CODED_SQL = """
+WITH r AS (SELECT DISTINCT ON (reply_id) * FROM endpoint_replies ORDER BY reply_id),
+coded AS (
+  SELECT *, CASE
+    WHEN transport_error IS NOT NULL THEN
+      CASE WHEN split_part(transport_error, ':', 1) IN ('timeout', 'connection', 'network')
+           THEN split_part(transport_error, ':', 1) ELSE 'network' END
+    WHEN status IS NULL OR status NOT BETWEEN 200 AND 299 THEN
+      CASE status WHEN 400 THEN 'bad_request' WHEN 401 THEN 'unauthenticated' WHEN 403 THEN 'forbidden'
+                  WHEN 404 THEN 'not_found' WHEN 429 THEN 'rate_limited' WHEN 500 THEN 'server_error'
+                  WHEN 503 THEN 'unavailable' ELSE 'http_other' END
+    WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json'
+    WHEN json_type(body) <> 'OBJECT' OR NOT json_exists(body, '$.predictions') THEN 'missing_predictions'
+    WHEN json_type(body, '$.predictions') <> 'ARRAY' THEN 'not_a_list'
+    WHEN json_array_length(body, '$.predictions') <> len(row_ids) THEN 'count_mismatch'
+    ELSE 'ok' END AS code
+  FROM r),
+deciding AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY attempt DESC, sent_at DESC, reply_id) AS rn
+    FROM coded) WHERE rn = 1),
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY received_at, station NULLS FIRST,
+      sepal_length_cm NULLS FIRST, sepal_width_cm NULLS FIRST, petal_length_cm NULLS FIRST,
+      petal_width_cm NULLS FIRST) AS rn
+    FROM observations) WHERE rn = 1),
+sent AS (
+  SELECT obs_id, prediction, code FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY sent_at DESC, batch_id) AS rn FROM (
+      SELECT batch_id, sent_at, code, unnest(row_ids) AS obs_id,
+             CASE WHEN code = 'ok' THEN unnest(json_extract_string(body, '$.predictions[*]')) END
+               AS prediction
+      FROM deciding WHERE code = 'ok'
+      UNION ALL
+      SELECT batch_id, sent_at, code, unnest(row_ids), NULL FROM deciding WHERE code <> 'ok'))
+  WHERE rn = 1),
+attached AS (SELECT f.*, s.prediction, s.code FROM firsts f LEFT JOIN sent s USING (obs_id))
+"""
+
+CLASSIFY_FAILURES_SQL = CODED_SQL + "SELECT reply_id, batch_id, attempt, code FROM coded"
+
+PARSE_PREDICTIONS_SQL = CODED_SQL + """
+SELECT reply_id, code,
+       CASE WHEN code IN ('ok', 'count_mismatch') THEN json_array_length(body, '$.predictions')::INTEGER END
+         AS n_predictions,
+       CASE WHEN code IN ('ok', 'count_mismatch') THEN json_extract_string(body, '$.predictions[*]') END
+         AS predictions
+FROM coded WHERE status BETWEEN 200 AND 299
+"""
+
+FAILURE_SUMMARY_SQL = CODED_SQL + """
+SELECT sent_at::DATE AS day, code, count(*)::BIGINT AS replies, sum(len(row_ids))::BIGINT AS rows
+FROM coded GROUP BY ALL
+"""
+
+REPLY_RETRY_RESOLUTION_SQL = CODED_SQL + """
+SELECT c.batch_id, count(*)::BIGINT AS attempts, max(c.attempt) AS final_attempt,
+       any_value(d.code) AS final_code, min(c.attempt) FILTER (WHERE c.code = 'ok') AS first_ok_attempt,
+       sum(c.latency_ms) AS total_latency_ms
+FROM coded c JOIN deciding d USING (batch_id) GROUP BY c.batch_id
+"""
+
+ATTACH_PREDICTIONS_SQL = CODED_SQL + "SELECT * FROM attached"
+
+UNSCORED_OBSERVATIONS_SQL = CODED_SQL + """
+SELECT obs_id, station, received_at, coalesce(code, 'never_sent') AS reason
+FROM attached WHERE code IS NULL OR code <> 'ok'
+"""
+
+PROCESS_ENDPOINT_REPLIES_SQL = CODED_SQL + """
+SELECT code, count(*)::BIGINT AS batches, sum(len(row_ids))::BIGINT AS rows FROM deciding GROUP BY code
+"""
+
+REDACT_REPLY_SECRETS_SQL = CODED_SQL + """
+SELECT reply_id, regexp_replace(body, 'tkn-[0-9a-f]{16}', '[REDACTED]', 'g') AS body,
+       regexp_replace(transport_error, 'tkn-[0-9a-f]{16}', '[REDACTED]', 'g') AS transport_error,
+       coalesce(regexp_matches(body, 'tkn-[0-9a-f]{16}'), false)
+         OR coalesce(regexp_matches(transport_error, 'tkn-[0-9a-f]{16}'), false) AS redacted
+FROM coded
+"""
+
+SIGNATURE_DRIFT_REQUESTS_SQL = """
+WITH v AS (
+  SELECT client, received_at::DATE AS day,
+         CASE WHEN json_valid(body) THEN body END AS doc FROM inbound_requests),
+d AS (
+  SELECT client, day, doc,
+    CASE
+      WHEN doc IS NULL OR coalesce(json_type(doc, '$.dataframe_split.columns'), '') <> 'ARRAY'
+           OR coalesce(json_type(doc, '$.dataframe_split.data'), '') <> 'ARRAY' THEN 'invalid_json'
+      WHEN json_array_length(doc, '$.dataframe_split.columns') = 0 THEN 'no_columns'
+      WHEN list_bool_or(list_transform(json_extract(doc, '$.dataframe_split.data[*]'),
+             lambda r: json_type(r) <> 'ARRAY' OR json_array_length(r)
+                  <> json_array_length(doc, '$.dataframe_split.columns'))) THEN 'ragged_row'
+      ELSE 'ok' END AS status
+  FROM v),
+o AS (
+  SELECT client, day, status,
+         CASE WHEN status = 'ok' THEN json_extract_string(doc, '$.dataframe_split.columns[*]') = [
+           'sepal_length_cm', 'sepal_width_cm', 'petal_length_cm', 'petal_width_cm'] END AS matches,
+         CASE WHEN status = 'ok' THEN json_array_length(doc, '$.dataframe_split.data') END AS n
+  FROM d)
+SELECT client, day, count(*)::BIGINT AS requests,
+  count(*) FILTER (WHERE matches)::BIGINT AS matching,
+  count(*) FILTER (WHERE NOT matches)::BIGINT AS mismatched,
+  count(*) FILTER (WHERE status = 'invalid_json')::BIGINT AS invalid_json,
+  count(*) FILTER (WHERE status = 'no_columns')::BIGINT AS no_columns,
+  count(*) FILTER (WHERE status = 'ragged_row')::BIGINT AS ragged_row,
+  coalesce(sum(n), 0)::BIGINT AS rows
+FROM o GROUP BY ALL
+"""
