@@ -89,3 +89,20 @@ def current_predictions_merge(spark: SparkSession, folder: str, table: str | Non
 
 
 __all__ = ["exists", "merge_labels", "current_labels", "merge_predictions", "current_predictions"]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; tests compare each job with its statement.
+GROUND_TRUTH_MERGE_SQL = """
+SELECT obs_id, species, labelled_at, labeller, label_rows::BIGINT AS label_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY labelled_at DESC, species, labeller) AS rn,
+         count(*) OVER (PARTITION BY obs_id) AS label_rows
+  FROM ground_truth WHERE species IS NOT NULL) WHERE rn = 1
+"""
+
+CURRENT_PREDICTIONS_MERGE_SQL = """
+SELECT run_id, obs_id, predicted, scored_at, pred_id, times_scored::BIGINT AS times_scored FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, obs_id ORDER BY scored_at DESC, predicted, pred_id) AS rn,
+         count(DISTINCT pred_id) OVER (PARTITION BY run_id, obs_id) AS times_scored
+  FROM served_predictions WHERE predicted IS NOT NULL) WHERE rn = 1
+"""

@@ -299,3 +299,29 @@ SELECT client, day, count(*)::BIGINT AS requests,
   coalesce(sum(n), 0)::BIGINT AS rows
 FROM o GROUP BY ALL
 """
+
+DECODE_BATCHES_SQL = """
+WITH v AS (SELECT request_id, CASE WHEN json_valid(body) THEN body END AS doc FROM inbound_requests),
+d AS (
+  SELECT request_id, doc,
+    CASE
+      WHEN doc IS NULL OR coalesce(json_type(doc, '$.dataframe_split.columns'), '') <> 'ARRAY'
+           OR coalesce(json_type(doc, '$.dataframe_split.data'), '') <> 'ARRAY' THEN 'invalid_json'
+      WHEN json_array_length(doc, '$.dataframe_split.columns') = 0 THEN 'no_columns'
+      WHEN list_bool_or(list_transform(json_extract(doc, '$.dataframe_split.data[*]'),
+             lambda r: json_type(r) <> 'ARRAY' OR json_array_length(r)
+                  <> json_array_length(doc, '$.dataframe_split.columns'))) THEN 'ragged_row'
+      ELSE 'ok' END AS status
+  FROM v),
+ok AS (
+  SELECT request_id, status, json_extract_string(doc, '$.dataframe_split.columns[*]') AS cols,
+         json_extract(doc, '$.dataframe_split.data[*]') AS rows
+  FROM d WHERE status = 'ok')
+SELECT request_id, status, (i - 1)::INTEGER AS row_index,
+       map_from_entries(list_zip(cols, json_extract_string(rows[i], '$[*]'))) AS cells
+FROM (SELECT *, unnest(generate_series(1, len(rows))) AS i FROM ok)
+UNION ALL
+SELECT request_id, status, NULL, NULL FROM d WHERE status <> 'ok'
+UNION ALL
+SELECT request_id, status, NULL, NULL FROM ok WHERE len(rows) = 0
+"""
