@@ -79,7 +79,8 @@ def predict(model: PipelineModel, df: DataFrame, prediction_col: str = "predicti
             stage = stage.copy({stage.handleInvalid: "keep"})
         out = stage.transform(out)
     keep = [c for c in df.columns if c != prediction_col]
-    return out.select(*keep, F.col(prediction_col))
+    produced = model.stages[-1].getOutputCol()
+    return out.select(*keep, F.col(produced).alias(prediction_col))
 
 
 def model_labels(model: PipelineModel) -> list[str]:

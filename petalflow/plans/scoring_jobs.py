@@ -165,12 +165,12 @@ def score_inbound_requests(spark: SparkSession, folder: str,
     rows = req.select("request_id", "status", matches.alias("_match"),
                       F.posexplode_outer(F.when(F.col("status") == "ok", F.col("data")))
                       .alias("row_index", "_row"))
-    cells = J.as_array(F.col("_row"))
-    numeric = F.forall(cells, _numeric)
-    values = [F.when(numeric, F.try_variant_get(cells[i], "$", "double")).alias(f)
+    cells = rows.withColumn("_cells", J.as_array(F.col("_row"))).withColumn(
+        "_numeric", F.coalesce(F.forall("_cells", _numeric), F.lit(False)))
+    values = [F.when(F.col("_numeric"), F.try_variant_get(F.col("_cells")[i], "$", "double")).alias(f)
               for i, f in enumerate(FEATURES)]
-    staged = rows.select("request_id", F.col("row_index").cast("int").alias("row_index"), "status",
-                         "_match", F.coalesce(numeric, F.lit(False)).alias("_numeric"), *values)
+    staged = cells.select("request_id", F.col("row_index").cast("int").alias("row_index"), "status",
+                          "_match", "_numeric", *values)
     scorable = F.col("_match") & F.col("row_index").isNotNull() & F.col("_numeric")
     to_score = staged.where(scorable)
     scored = Tr.predict(model, to_score.select("request_id", "row_index", *FEATURES)).select(

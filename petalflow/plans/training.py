@@ -133,22 +133,29 @@ def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
                        experiment: str = EXPERIMENT, verify: bool = True) -> TrainingRun:
     """Run the whole training flow for one dataset version; see the module docstring."""
     spark = specimens.sparkSession
-    reasons = with_quarantine_reason(version_rows(specimens, dataset_version))
+    # The staged rows, quotas and scored pairs are each read several times in
+    # this flow; persisting them (memory, spilling to disk) computes each once.
+    # A lost executor's blocks are recomputed from lineage.
+    reasons = with_quarantine_reason(version_rows(specimens, dataset_version)).persist()
     clean = reasons.where(F.col("reason").isNull()).drop("reason")
-    check_clean_rows(clean)
-    quotas = split_quotas(clean, settings.test_fraction)
-    if quotas.limit(1).count() == 0:
-        raise SplitImpossible(f"version {dataset_version} cannot be split with every class on both sides")
-    run_id = uuid.uuid4().hex
-    folder = f"{store.rstrip('/')}/runs/{run_id}"
-    write_once(reasons.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
-    split = (stratified_split(clean, quotas, settings.forest.seed)
-             .join(clean.select("id", *FEATURES), "id"))
-    write_once(split, f"{folder}/split")
+    try:
+        check_clean_rows(clean)
+        quotas = split_quotas(clean, settings.test_fraction).persist()
+        if quotas.limit(1).count() == 0:
+            raise SplitImpossible(
+                f"version {dataset_version} cannot be split with every class on both sides")
+        run_id = uuid.uuid4().hex
+        folder = f"{store.rstrip('/')}/runs/{run_id}"
+        write_once(reasons.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
+        split = (stratified_split(clean, quotas, settings.forest.seed)
+                 .join(clean.select("id", *FEATURES), "id"))
+        write_once(split, f"{folder}/split")
+    finally:
+        reasons.unpersist()
     split = spark.read.parquet(f"{folder}/split")
     train = split.where(F.col("split") == "train")
     model = fit_forest(train, settings=settings.forest)
-    pairs = scored_split(model, split)
+    pairs = scored_split(model, split).persist()
     metrics = split_metrics(pairs).orderBy("split", "metric")
     values = {f"{r['split']}_{r['metric']}": r["value"] for r in metrics.collect()}
     metrics = spark.createDataFrame(
@@ -162,6 +169,8 @@ def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
 
     summary = quotas.agg(F.sum("train_rows").alias("train"), F.sum("test_rows").alias("test"),
                          F.count(F.lit(1)).alias("classes")).first()
+    quotas.unpersist()
+    pairs.unpersist()
     params = {"n_estimators": str(settings.forest.n_estimators),
               "max_depth": str(settings.forest.max_depth),
               "random_state": str(settings.forest.seed), "test_size": str(settings.test_fraction),
@@ -208,9 +217,10 @@ def reload_disagreements(run: TrainingRun) -> int:
     """Reload the saved model and count test rows where it disagrees with the fitted one."""
     reloaded = load_model(run.model_path)
     test = run.split.where(F.col("split") == "test").select("id", *FEATURES)
-    a = predict(run.model, test).select("id", F.col("prediction").alias("a"))
-    b = predict(reloaded, test).select("id", F.col("prediction").alias("b"))
-    return a.join(b, "id").where(~F.col("a").eqNullSafe(F.col("b"))).count()
+    # Both models score the same rows in one narrow pass: no join, no shuffle.
+    first = predict(run.model, test, "_pf_in_memory")
+    both = predict(reloaded, first, "_pf_reloaded")
+    return both.where(~F.col("_pf_in_memory").eqNullSafe(F.col("_pf_reloaded"))).count()
 
 
 def reload_check(run: TrainingRun) -> DataFrame:

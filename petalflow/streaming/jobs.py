@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from petalflow import FEATURES
 from petalflow.operators.observations import OBSERVATION_COLUMNS, delivery_order
-from petalflow.operators.replies import reply_code
+from petalflow.operators.replies import with_reply_code
 from petalflow.plans.storage import is_file
 from petalflow.streaming.sinks import batch_writer, read_latest, read_summed
 
@@ -105,10 +105,8 @@ def reply_outcomes_hourly(spark: SparkSession, source: str, table: str, checkpoi
                           available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Distinct replies per hour of sending and outcome code, however late rows arrive."""
     stream = read_stream(spark, source, REPLY_SCHEMA, max_files)
-    coded = (stream.dropDuplicates(["reply_id"])
-             .select(F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("window_start"),
-                     reply_code(F.col("status"), F.col("transport_error"), F.col("body"),
-                                F.size("row_ids")).alias("code")))
+    coded = (with_reply_code(stream.dropDuplicates(["reply_id"]))
+             .select(F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("window_start"), "code"))
 
     def counts(batch: DataFrame) -> DataFrame:
         return batch.groupBy("window_start", "code").agg(F.count(F.lit(1)).alias("replies"))
