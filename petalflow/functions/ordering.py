@@ -14,13 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EPOCH = "1970-01-01 00:00:00"
-
-
 def micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a zone-free timestamp (exact, no zone rules)."""
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(ts) if isinstance(ts, str) else ts)
+    """Microseconds since 1970-01-01 of a zone-free timestamp.
+
+    Built from the calendar date and the time fields, so no time-zone rule
+    (such as a daylight-saving jump of the session zone) can shift it.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * 86400 + F.hour(c).cast("long") * 3600 + F.minute(c).cast("long") * 60
+    fraction = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return whole * 1_000_000 + fraction
 
 
 def latest_first(ts: Column | str) -> Column:

@@ -38,7 +38,8 @@ def current_labels(ground_truth: DataFrame, as_of: datetime | None = None) -> Da
     """
     rows = ground_truth.where(F.col("species").isNotNull())
     if as_of is not None:
-        rows = rows.where(F.col("labelled_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        cutoff = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+        rows = rows.where(F.col("labelled_at") <= cutoff)
     return first_per_key(rows, ["obs_id"], [latest_first("labelled_at"), F.col("species")],
                          ["species", "labelled_at"])
 

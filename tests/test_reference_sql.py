@@ -78,3 +78,21 @@ def test_upsert_experiments_matches_sql_apart_from_open_id(spark, odd):
     df = run_jobs.upsert_experiments(spark, odd).drop("experiment_id")
     same, message = compare(df, duck(odd), run_jobs.UPSERT_EXPERIMENTS_SQL)
     assert same, message
+
+
+@pytest.mark.parametrize("module,job,sql", [
+    ("plans.observation_jobs", "observation_lateness", "OBSERVATION_LATENESS_SQL"),
+    ("plans.observation_jobs", "station_sessions", "STATION_SESSIONS_SQL"),
+    ("plans.evaluation_jobs", "late_label_join", "LATE_LABEL_JOIN_SQL"),
+    ("streaming.stream_jobs", "stream_reply_outcomes_hourly", "STREAM_REPLY_OUTCOMES_HOURLY_SQL"),
+], ids=lambda v: v if isinstance(v, str) and not v.endswith("SQL") and "." not in v else "")
+def test_zone_free_under_a_daylight_saving_session_zone(spark, odd, module, job, sql):
+    """Timestamps carry no zone: a session zone with DST jumps must not change any result."""
+    mod = importlib.import_module(f"petalflow.{module}")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        same, message = compare(getattr(mod, job)(spark, odd), duck(odd), getattr(mod, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert same, message
