@@ -60,6 +60,19 @@ def with_quarantine_reason(specimens: DataFrame) -> DataFrame:
             .select(*SPECIMEN_COLUMNS, "reason"))
 
 
+def quarantine_summary(specimens: DataFrame) -> DataFrame:
+    """Per dataset version: distinct rows, clean rows, and quarantined rows by reason.
+
+    One row per (dataset_version, reason), reason 'clean' for usable rows;
+    share is the fraction of the version's distinct rows.
+    """
+    staged = with_quarantine_reason(specimens).withColumn(
+        "reason", F.coalesce(F.col("reason"), F.lit("clean")))
+    counts = staged.groupBy("dataset_version", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("dataset_version"))
+    return counts.withColumn("share", F.col("rows") / total)
+
+
 def quarantined_specimens(specimens: DataFrame) -> DataFrame:
     """Rows set aside, with their reason."""
     return with_quarantine_reason(specimens).where(F.col("reason").isNotNull())

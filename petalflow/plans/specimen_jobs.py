@@ -32,6 +32,11 @@ def quarantine_specimens(spark: SparkSession, folder: str, store: str | None = N
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows per version by quarantine reason ('clean' for usable rows), with shares."""
+    return S.quarantine_summary(_specimens(spark, folder))
+
+
 def split_quotas(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test rows per class for each version's 20% stratified holdout."""
     return P.split_quotas(_clean(spark, folder))
@@ -155,6 +160,12 @@ quotas AS (
 
 QUARANTINE_SPECIMENS_SQL = STAGED_SQL + "SELECT * FROM staged WHERE reason IS NOT NULL"
 
+QUARANTINE_SUMMARY_SQL = STAGED_SQL + """
+SELECT dataset_version, reason, rows, rows / sum(rows) OVER (PARTITION BY dataset_version) AS share
+FROM (SELECT dataset_version, coalesce(reason, 'clean') AS reason, count(*)::BIGINT AS rows
+      FROM staged GROUP BY 1, 2)
+"""
+
 SPLIT_QUOTAS_SQL = STAGED_SQL + "SELECT * FROM quotas"
 
 MAJORITY_BASELINE_SQL = STAGED_SQL + """

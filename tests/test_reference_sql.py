@@ -30,6 +30,7 @@ CASES = [
     ("plans.observation_jobs", "feature_histogram", "FEATURE_HISTOGRAM_SQL"),
     ("plans.observation_jobs", "station_sessions", "STATION_SESSIONS_SQL"),
     ("plans.specimen_jobs", "quarantine_specimens", "QUARANTINE_SPECIMENS_SQL"),
+    ("plans.specimen_jobs", "quarantine_summary", "QUARANTINE_SUMMARY_SQL"),
     ("plans.specimen_jobs", "split_quotas", "SPLIT_QUOTAS_SQL"),
     ("plans.specimen_jobs", "majority_baseline", "MAJORITY_BASELINE_SQL"),
     ("plans.specimen_jobs", "label_index", "LABEL_INDEX_SQL"),
