@@ -136,3 +136,33 @@ SELECT run_id, count(*)::BIGINT AS predictions,
        run_id IN (SELECT run_id FROM tracking_log) AS known_run
 FROM p GROUP BY run_id
 """
+
+
+def _drift_sql() -> str:
+    from petalflow.plans.specimen_jobs import STAGED_SQL
+    return STAGED_SQL + """
+, firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY received_at, station NULLS FIRST,
+      sepal_length_cm NULLS FIRST, sepal_width_cm NULLS FIRST, petal_length_cm NULLS FIRST,
+      petal_width_cm NULLS FIRST) AS rn
+    FROM observations) WHERE rn = 1),
+weekly AS (
+  SELECT date_trunc('week', observed_at)::DATE AS week, feature, value
+  FROM (UNPIVOT (SELECT observed_at, sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm
+                 FROM firsts)
+        ON sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm INTO NAME feature VALUE value)
+  WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)),
+profile AS (
+  SELECT feature, avg(value) AS train_mean, stddev_samp(value) AS train_stddev
+  FROM (UNPIVOT (SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm FROM clean)
+        ON sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm INTO NAME feature VALUE value)
+  WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value) GROUP BY feature)
+SELECT week, feature, count(*)::BIGINT AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
+       any_value(train_mean) AS train_mean, any_value(train_stddev) AS train_stddev,
+       (avg(value) - any_value(train_mean)) / nullif(any_value(train_stddev), 0) AS z
+FROM weekly LEFT JOIN profile USING (feature) GROUP BY week, feature
+"""
+
+
+FEATURE_DRIFT_WEEKLY_SQL = _drift_sql()
