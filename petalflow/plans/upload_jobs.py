@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petalflow.operators import uploads as U
 from petalflow.plans.storage import exists, new_folder
 from petalflow.sources.tables import Tables
+from petalflow.sources.text_lines import read_lines
 
 
 def load_specimen_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +54,13 @@ def ingest_specimen_uploads(spark: SparkSession, folder: str, store: str | None
     out = store or new_folder(spark, "ingest_specimen_uploads")
     return ingest_uploads(Tables(spark, folder).specimen_lines, f"{out}/training_rows",
                           f"{out}/rejected_files")
+
+
+def ingest_csv_files(spark: SparkSession, path: str, training_table: str, rejected_table: str) -> DataFrame:
+    """The upload job over CSV files on storage (a folder or glob), read line by line."""
+    return ingest_uploads(read_lines(spark, path), training_table, rejected_table)
+
+
+def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of CSV files on storage, one per data line, with a line status."""
+    return U.load_specimen_csv(read_lines(spark, path))

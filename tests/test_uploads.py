@@ -71,3 +71,18 @@ def test_ingest_twice_adds_nothing(spark, odd, scratch):
     passed = {r[0] for r in ref.validate(_lines(odd)) if r[2]}
     expected = [(r[0], r[1], *r[3:9]) for r in ref.load(_lines(odd)) if r[0] in passed and r[2] == "ok"]
     assert rows == normalise(expected)
+
+
+def test_files_on_storage_read_like_stored_lines(spark, odd, scratch):
+    by_file = {}
+    for name, line_no, line in _lines(odd):
+        by_file.setdefault(name, {})[line_no] = line
+    for i, (name, lines) in enumerate(sorted(by_file.items())):
+        text = "\n".join(lines[n] for n in sorted(lines))
+        with open(f"{scratch}/upload_{i:03d}.csv", "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    names = {f"upload_{i:03d}.csv": name for i, name in enumerate(sorted(by_file))}
+    got = normalise([(names[r["file_name"].rsplit("/", 1)[1]], *tuple(r)[1:])
+                     for r in upload_jobs.load_csv_files(spark, scratch).collect()])
+    want = normalise([tuple(r) for r in upload_jobs.load_specimen_csv(spark, odd).collect()])
+    assert got == want
