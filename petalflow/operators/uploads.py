@@ -33,7 +33,9 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.transform(F.split(line, _SPLIT, -1), _unquote)
+    """Fields of a CSV line; the quote-aware split runs only on lines that hold a quote."""
+    quoted = F.transform(F.split(line, _SPLIT, -1), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def _null_token(field: Column) -> Column:
@@ -69,24 +71,28 @@ def _field_of(header: str) -> Column:
 
 
 def load_specimen_csv(specimen_lines: DataFrame) -> DataFrame:
-    """Typed rows, one per data line, with status 'ok', 'ragged' or 'bad_value'."""
+    """Typed rows, one per data line, with status 'ok', 'ragged' or 'bad_value'.
+
+    Built in three projections (raw fields, typed values, status) so each
+    expression stays small enough for code generation and no field is
+    extracted twice.
+    """
     headers, data = split_lines(specimen_lines)
-    joined = data.join(headers, "file_name", "left")
-    ragged = F.size("fields") != F.coalesce(F.size("header"), F.lit(-1))
-    raw = {name: _field_of(header) for header, name in CSV_COLUMNS}
-    typed = {"id": parse_integer(raw["id"])}
-    for f in FEATURES:
-        typed[f] = parse_number(raw[f])
+    joined = data.join(headers, "file_name", "left").withColumn(
+        "_ragged", F.size("fields") != F.coalesce(F.size("header"), F.lit(-1)))
+    raw = joined.select("file_name", "line_no", "_ragged",
+                        *[_field_of(header).alias(f"_raw_{name}") for header, name in CSV_COLUMNS])
+    typed = raw.select("*", parse_integer(F.col("_raw_id")).alias("id"),
+                       *[parse_number(F.col(f"_raw_{f}")).alias(f) for f in FEATURES])
     bad = F.lit(False)
     for name in ("id", *FEATURES):
-        bad = bad | (raw[name].isNotNull() & typed[name].isNull())
+        bad = bad | (F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull())
+    ragged = F.col("_ragged")
     status = F.when(ragged, "ragged").when(bad, "bad_value").otherwise("ok")
-    out = [F.col("file_name"), F.col("line_no"), status.alias("status")]
-    for name in ("id", *FEATURES):
-        out.append(F.when(~ragged, typed[name]).alias(name))
-    for name in ("species", "notes"):
-        out.append(F.when(~ragged, raw[name]).alias(name))
-    return joined.select(*out)
+    return typed.select(
+        "file_name", "line_no", status.alias("status"),
+        *[F.when(~ragged, F.col(name)).alias(name) for name in ("id", *FEATURES)],
+        *[F.when(~ragged, F.col(f"_raw_{name}")).alias(name) for name in ("species", "notes")])
 
 
 def validate_specimen_files(specimen_lines: DataFrame) -> DataFrame:
