@@ -73,11 +73,6 @@ def quarantine_summary(specimens: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / total)
 
 
-def quarantined_specimens(specimens: DataFrame) -> DataFrame:
-    """Rows set aside, with their reason."""
-    return with_quarantine_reason(specimens).where(F.col("reason").isNotNull())
-
-
 def clean_specimens(specimens: DataFrame) -> DataFrame:
     """The usable training rows: distinct, ids unique, labels, finite features, no singleton class."""
     return (with_quarantine_reason(specimens).where(F.col("reason").isNull())

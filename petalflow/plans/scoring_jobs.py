@@ -9,6 +9,7 @@ from petalflow import FEATURES
 from petalflow.functions import json_values as J
 from petalflow.operators import replies as Rp
 from petalflow.operators import requests as Rq
+from petalflow.operators.model import model_labels
 from petalflow.operators.observations import dedupe_observations
 from petalflow.plans import training as Tr
 from petalflow.plans.remote_scoring import process_replies
@@ -113,7 +114,7 @@ def train_forest(spark: SparkSession, folder: str, dataset_version: str = DEFAUL
     importances = forest.featureImportances.toArray().tolist()
     nodes = sum(t.numNodes for t in forest.trees)
     rows = [(run.run_id, f, float(importances[i]), forest.getNumTrees, forest.getMaxDepth(), nodes,
-             ",".join(Tr.model_labels(run.model))) for i, f in enumerate(FEATURES)]
+             ",".join(model_labels(run.model))) for i, f in enumerate(FEATURES)]
     return spark.createDataFrame(rows, "run_id string, feature string, importance double, trees int, "
                                        "max_depth int, total_nodes long, classes string")
 

@@ -12,7 +12,6 @@ reload check all see the same rows without recomputing the upstream plan.
 
 from __future__ import annotations
 
-import json
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -24,11 +23,11 @@ from pyspark.sql import types as T
 
 from petalflow import FEATURES
 from petalflow.operators import evaluation as E
-from petalflow.operators.model import ForestSettings, fit_forest, model_labels, predict
-from petalflow.operators.specimens import (SPECIMEN_COLUMNS, first_failing_check, validate_table,
+from petalflow.operators.model import ForestSettings, fit_forest, predict
+from petalflow.operators.specimens import (first_failing_check, validate_table,
                                            with_quarantine_reason)
 from petalflow.operators.splitting import feature_list_json, split_quotas, stratified_split
-from petalflow.plans.storage import new_folder, write_once
+from petalflow.plans.storage import write_once
 
 METRICS = ("accuracy", "precision_weighted", "recall_weighted", "f1_weighted")
 EXPERIMENT = "specimen-classifier"
@@ -311,15 +310,3 @@ def score_rows(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFr
     scored = predict(model, rows.select(*keep, *FEATURES), keep_invalid=True)
     return scored.select(*keep, F.when(ok, "scored").otherwise("unscorable").alias("status"),
                          F.when(ok, F.col("prediction")).alias("predicted"))
-
-
-def describe(run: TrainingRun) -> str:
-    return json.dumps({"run_id": run.run_id, "model": run.model_path,
-                       "labels": model_labels(run.model)})
-
-
-def new_store(spark: SparkSession, job: str) -> str:
-    return new_folder(spark, job)
-
-
-__all__ = ["SPECIMEN_COLUMNS", "train_and_evaluate", "train_per_dataset_version", "seed_sensitivity"]

@@ -33,18 +33,6 @@ def build_session(master: str | None = None, app_name: str = "petalflow",
     return builder.getOrCreate()
 
 
-def storage_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs.
-
-    Read from the running session; jobs never fall back to a machine-local
-    folder. Raises when the session names none.
-    """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return root
-
-
 def work_root(spark: SparkSession) -> str:
     """The folder jobs write to: the session's checkpoint folder.
 

@@ -12,7 +12,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalflow import FEATURES
 from petalflow.operators.observations import OBSERVATION_COLUMNS, delivery_order
 from petalflow.operators.replies import with_reply_code
 from petalflow.plans.storage import is_file
@@ -133,7 +132,3 @@ def prediction_counts(spark: SparkSession, source: str, table: str, checkpoint:
          checkpoint, available_now)
     return read_summed(spark, table, ["window_start", "run_id", "predicted"], "n",
                        "window_start timestamp_ntz, run_id string, predicted string, n long")
-
-
-__all__ = ["ingest_observations", "score_observations", "reply_outcomes_hourly", "prediction_counts",
-           "FEATURES"]
