@@ -13,6 +13,7 @@ reload check all see the same rows without recomputing the upstream plan.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -267,26 +268,37 @@ def train_per_dataset_version(specimens: DataFrame, store: str,
 
 
 def seed_sensitivity(specimens: DataFrame, dataset_version: str, seeds=range(1, 11),
-                     settings: TrainingSettings = TrainingSettings()) -> DataFrame:
-    """Split and fit once per seed; report test rows, accuracy and weighted F1 of each."""
+                     settings: TrainingSettings = TrainingSettings(), parallel: int = 4) -> DataFrame:
+    """Split and fit once per seed; report test rows, accuracy and weighted F1 of each.
+
+    The fits are independent Spark jobs that write nothing, so up to
+    `parallel` of them run at once from driver threads and share the cluster.
+    """
     spark = specimens.sparkSession
     clean = with_quarantine_reason(version_rows(specimens, dataset_version)) \
-        .where(F.col("reason").isNull()).drop("reason").cache()
-    quotas = split_quotas(clean, settings.test_fraction).cache()
-    out = []
-    for seed in seeds:
+        .where(F.col("reason").isNull()).drop("reason").persist()
+    quotas = split_quotas(clean, settings.test_fraction).persist()
+
+    def one(seed: int) -> tuple:
         forest = ForestSettings(settings.forest.n_estimators, settings.forest.max_depth, seed,
                                 settings.forest.max_bins, settings.forest.feature_subset,
                                 settings.forest.impurity)
-        split = stratified_split(clean, quotas, seed).join(clean.select("id", *FEATURES), "id").cache()
-        model = fit_forest(split.where(F.col("split") == "train"), settings=forest)
-        test = scored_split(model, split.where(F.col("split") == "test"))
-        m = {r["metric"]: r["value"] for r in split_metrics(test).collect()}
-        n = split.where(F.col("split") == "test").count()
-        out.append((int(seed), n, m.get("accuracy"), m.get("f1_weighted")))
-        split.unpersist()
-    clean.unpersist()
-    quotas.unpersist()
+        split = stratified_split(clean, quotas, seed).join(clean.select("id", *FEATURES), "id").persist()
+        try:
+            model = fit_forest(split.where(F.col("split") == "train"), settings=forest)
+            test = scored_split(model, split.where(F.col("split") == "test"))
+            m = {r["metric"]: r["value"] for r in split_metrics(test).collect()}
+            n = split.where(F.col("split") == "test").count()
+        finally:
+            split.unpersist()
+        return int(seed), n, m.get("accuracy"), m.get("f1_weighted")
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            out = list(pool.map(one, list(seeds)))
+    finally:
+        clean.unpersist()
+        quotas.unpersist()
     return spark.createDataFrame(out, "seed int, test_rows long, test_accuracy double, "
                                       "test_f1_weighted double")
 

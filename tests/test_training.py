@@ -107,3 +107,12 @@ def test_stream_scoring_equals_batch_scoring(run, spark, tmp_path):
     statuses = {x["obs_id"]: x["status"] for x in batch.collect()}
     assert statuses[7] == "unscorable" and statuses[8] == "scored"
     assert batch.where(F.col("status") == "scored").where(F.col("predicted").isNull()).count() == 0
+
+
+def test_seed_sensitivity_repeats_exactly(spark):
+    rows = Tr.seed_sensitivity(_specimens(spark), "good", seeds=[1, 2, 1], parallel=3).collect()
+    by_seed = {}
+    for r in rows:
+        by_seed.setdefault(r["seed"], []).append(tuple(r))
+    assert by_seed[1][0] == by_seed[1][1]
+    assert {r["test_rows"] for r in rows} == {36}
