@@ -71,6 +71,7 @@ class TrainingRun:
     params: dict
     tags: dict
     disagreements: int | None = None
+    experiment: str = EXPERIMENT
 
 
 def version_rows(specimens: DataFrame, dataset_version: str) -> DataFrame:
@@ -130,8 +131,13 @@ def load_model(model_path: str) -> PipelineModel:
 
 def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
                        settings: TrainingSettings = TrainingSettings(),
-                       experiment: str = EXPERIMENT, verify: bool = True) -> TrainingRun:
-    """Run the whole training flow for one dataset version; see the module docstring."""
+                       experiment: str = EXPERIMENT, verify: bool = True,
+                       record: bool = True) -> TrainingRun:
+    """Run the whole training flow for one dataset version; see the module docstring.
+
+    With `record=False` the run record is not appended; the caller appends it
+    (`append_run_records`), for example once for several concurrent runs.
+    """
     spark = specimens.sparkSession
     # The staged rows, quotas and scored pairs are each read several times in
     # this flow; persisting them (memory, spilling to disk) computes each once.
@@ -165,7 +171,7 @@ def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
     model_path = f"{store.rstrip('/')}/models/{run_id}"
     save_model(model, split, model_path)
     test_counts = E.pair_counts(pairs.where(F.col("split") == "test").withColumn("run_id", F.lit(run_id)))
-    store_reports(test_counts, f"{store.rstrip('/')}/reports")
+    store_reports(test_counts, f"{store.rstrip('/')}/reports", run_id)
 
     summary = quotas.agg(F.sum("train_rows").alias("train"), F.sum("test_rows").alias("test"),
                          F.count(F.lit(1)).alias("classes")).first()
@@ -180,19 +186,24 @@ def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
     tags = {**settings.tags, "dataset": dataset_version, "primary_metric": settings.primary_metric}
     run = TrainingRun(run_id, dataset_version, folder, model_path, model, split, metrics, values,
                       params, tags)
-    append_run_record(spark, run, experiment, f"{store.rstrip('/')}/run_records")
+    run.experiment = experiment
+    if record:
+        append_run_records(spark, [run], f"{store.rstrip('/')}/run_records")
     if verify:
         run.disagreements = reload_disagreements(run)
     return run
 
 
-def store_reports(test_counts: DataFrame, reports_root: str) -> None:
-    """Write the class report and confusion matrix per run_id; a rerun replaces that run's files."""
-    report = E.class_report(test_counts)
-    matrix = E.confusion_matrix(test_counts)
+def store_reports(test_counts: DataFrame, reports_root: str, run_id: str) -> None:
+    """Write the run's class report and confusion matrix under `<root>/<name>/run_id=<id>`.
+
+    Each run writes only its own folders, so runs may store reports
+    concurrently; writing the same run again replaces its reports.
+    """
+    report = E.class_report(test_counts).drop("run_id")
+    matrix = E.confusion_matrix(test_counts).drop("run_id")
     for name, df in (("class_report", report), ("confusion_matrix", matrix)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(f"{reports_root}/{name}"))
+        df.write.mode("overwrite").parquet(f"{reports_root}/{name}/run_id={run_id}")
 
 
 RUN_RECORD_SCHEMA = T.StructType([
@@ -205,12 +216,14 @@ RUN_RECORD_SCHEMA = T.StructType([
     T.StructField("ended_at", T.TimestampNTZType())])
 
 
-def append_run_record(spark: SparkSession, run: TrainingRun, experiment: str, records: str) -> None:
-    """Append one row for the run, written last so a reader never sees a run without its model."""
+def append_run_records(spark: SparkSession, runs: list[TrainingRun], records: str) -> None:
+    """Append one row per run in a single write, after the runs' models and reports exist."""
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    row = (run.run_id, experiment, "FINISHED", run.params, run.tags,
-           {k: float(v) for k, v in run.metric_values.items()}, f"{run.model_path}/model", now, now)
-    spark.createDataFrame([row], RUN_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(records)
+    rows = [(run.run_id, run.experiment, "FINISHED", run.params, run.tags,
+             {k: float(v) for k, v in run.metric_values.items()}, f"{run.model_path}/model", now, now)
+            for run in runs]
+    if rows:
+        spark.createDataFrame(rows, RUN_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(records)
 
 
 def reload_disagreements(run: TrainingRun) -> int:
@@ -248,19 +261,35 @@ def signature_table(run: TrainingRun) -> DataFrame:
 
 
 def train_per_dataset_version(specimens: DataFrame, store: str,
-                              settings: TrainingSettings = TrainingSettings()) -> DataFrame:
-    """The training flow for every dataset version; rejected versions report their failed check."""
+                              settings: TrainingSettings = TrainingSettings(),
+                              parallel: int = 4) -> DataFrame:
+    """The training flow for every dataset version; rejected versions report their failed check.
+
+    Versions are independent, so up to `parallel` flows run at once from
+    driver threads; each writes only its own run folders, and the run records
+    of all trained versions are appended together at the end.
+    """
     spark = specimens.sparkSession
     versions = [r[0] for r in specimens.select("dataset_version").distinct()
                 .orderBy("dataset_version").collect()]
-    out = []
-    for version in versions:
+
+    def one(version: str):
         try:
-            run = train_and_evaluate(specimens, version, store, settings, verify=False)
+            return version, train_and_evaluate(specimens, version, store, settings, verify=False,
+                                               record=False)
         except (TableCheckFailed, SplitImpossible) as failure:
-            out.append((version, "rejected", failure.check_no, None, None, None))
+            return version, failure
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        outcomes = list(pool.map(one, versions))
+    append_run_records(spark, [r for _, r in outcomes if isinstance(r, TrainingRun)],
+                       f"{store.rstrip('/')}/run_records")
+    out = []
+    for version, result in outcomes:
+        if not isinstance(result, TrainingRun):
+            out.append((version, "rejected", result.check_no, None, None, None))
             continue
-        for (split_metric, value) in sorted(run.metric_values.items()):
+        for split_metric, value in sorted(result.metric_values.items()):
             split, metric = split_metric.split("_", 1)
             out.append((version, "trained", None, split, metric, float(value)))
     return spark.createDataFrame(out, "dataset_version string, status string, failed_check int, "

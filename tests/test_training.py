@@ -116,3 +116,12 @@ def test_seed_sensitivity_repeats_exactly(spark):
         by_seed.setdefault(r["seed"], []).append(tuple(r))
     assert by_seed[1][0] == by_seed[1][1]
     assert {r["test_rows"] for r in rows} == {36}
+
+
+def test_every_version_trained_or_rejected(spark, tmp_path):
+    out = Tr.train_per_dataset_version(_specimens(spark), str(tmp_path), parallel=2).collect()
+    trained = [r for r in out if r["dataset_version"] == "good"]
+    assert len(trained) == 8 and {r["status"] for r in trained} == {"trained"}
+    rejected = [tuple(r) for r in out if r["dataset_version"] == "single"]
+    assert rejected == [("single", "rejected", 5, None, None, None)]
+    assert spark.read.parquet(f"{tmp_path}/run_records").count() == 1
