@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under `path`, with its file and 1-based line number.
 
-    The read is persisted while numbering, so the row ids come from one scan.
+    The counting scan and the numbering scan read the same file listing with
+    the same splits, so they assign the same row ids; nothing is cached.
     """
     raw = (spark.read.text(path)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_split"),
-                   F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
-           .persist())
+                   F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
     splits = raw.groupBy("file_name", "_split").agg(F.min("_row").alias("_first"),
                                                     F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
