@@ -162,17 +162,21 @@ def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
     train = split.where(F.col("split") == "train")
     model = fit_forest(train, settings=settings.forest)
     pairs = scored_split(model, split).persist()
-    metrics = split_metrics(pairs).orderBy("split", "metric")
-    values = {f"{r['split']}_{r['metric']}": r["value"] for r in metrics.collect()}
+    model_path = f"{store.rstrip('/')}/models/{run_id}"
+    test_counts = E.pair_counts(pairs.where(F.col("split") == "test").withColumn("run_id", F.lit(run_id)))
+    # Metrics, the saved model and the stored reports depend only on the fitted
+    # model and the scored pairs; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        metric_rows = pool.submit(lambda: split_metrics(pairs).collect())
+        saved = pool.submit(save_model, model, split, model_path)
+        reports = pool.submit(store_reports, test_counts, f"{store.rstrip('/')}/reports", run_id)
+        values = {f"{r['split']}_{r['metric']}": r["value"] for r in metric_rows.result()}
+        saved.result()
+        reports.result()
     metrics = spark.createDataFrame(
         [(k.split("_", 1)[0], k.split("_", 1)[1], v) for k, v in sorted(values.items())],
         "split string, metric string, value double")
 
-    model_path = f"{store.rstrip('/')}/models/{run_id}"
-    save_model(model, split, model_path)
-    test_counts = E.pair_counts(pairs.where(F.col("split") == "test").withColumn("run_id", F.lit(run_id)))
-    store_reports(test_counts, f"{store.rstrip('/')}/reports", run_id)
-
     summary = quotas.agg(F.sum("train_rows").alias("train"), F.sum("test_rows").alias("test"),
                          F.count(F.lit(1)).alias("classes")).first()
     quotas.unpersist()
