@@ -145,11 +145,16 @@ def confusion_matrix(counts: DataFrame, keys: Sequence[str] = ("run_id",)) -> Da
 
 
 def confusion_grid(counts: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
-    """The confusion matrix laid out for display: one row per actual class, one column per predicted."""
+    """The confusion matrix laid out for display: one row per actual class, one column per predicted.
+
+    Columns are the union of all keys' classes in code-point order; a key's
+    own K x K cells hold counts (zeros included), cells for classes outside
+    its list stay null.
+    """
     keys = list(keys)
     matrix = confusion_matrix(counts, keys)
     return (matrix.groupBy(*keys, "actual").pivot("predicted").agg(F.first("n"))
-            .na.fill(0).orderBy(*keys, "actual"))
+            .orderBy(*keys, "actual"))
 
 
 def top_confusions(counts: DataFrame, k: int = 3, keys: Sequence[str] = ("run_id",)) -> DataFrame:

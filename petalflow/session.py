@@ -76,8 +76,14 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
     import uuid
 
+    from urllib.parse import urlparse
+
+    root = urlparse(work_root(spark))
+    if root.scheme not in ("", "file"):
+        raise RuntimeError("the work folder is not on a local file system; pass the package to "
+                           "executors with --py-files or install it on every node")
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_root(spark).replace("file:", ""), f"petalflow-{uuid.uuid4().hex[:8]}")
+    target = os.path.join(root.path, f"petalflow-{uuid.uuid4().hex[:8]}")
     archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir),
                                   os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
