@@ -86,3 +86,15 @@ def test_files_on_storage_read_like_stored_lines(spark, odd, scratch):
                      for r in upload_jobs.load_csv_files(spark, scratch).collect()])
     want = normalise([tuple(r) for r in upload_jobs.load_specimen_csv(spark, odd).collect()])
     assert got == want
+
+
+def test_ingest_after_a_partial_run_leaves_the_same_rows(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/specimen_lines.parquet")
+    some = lines.where("pmod(hash(file_name), 3) = 0")
+    upload_jobs.ingest_uploads(some, f"{scratch}/a_rows", f"{scratch}/a_rejected")
+    upload_jobs.ingest_uploads(lines, f"{scratch}/a_rows", f"{scratch}/a_rejected")
+    upload_jobs.ingest_uploads(lines, f"{scratch}/b_rows", f"{scratch}/b_rejected")
+    for name in ("rows", "rejected"):
+        a = normalise([tuple(r) for r in spark.read.parquet(f"{scratch}/a_{name}").collect()])
+        b = normalise([tuple(r) for r in spark.read.parquet(f"{scratch}/b_{name}").collect()])
+        assert a == b
