@@ -7,13 +7,13 @@ to the observation's current label; labels are compared as exact text.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.operators import evaluation as E
-from petalflow.plans.storage import new_folder
+from petalflow.plans.storage import new_folder, write_once
 from petalflow.sources.tables import Tables
 
 AS_OF = datetime(2026, 7, 1)
@@ -80,19 +80,41 @@ def late_label_join(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return E.late_label_join(t.served_predictions, t.ground_truth, as_of)
 
 
+def store_evaluation_reports(counts: DataFrame, reports: str) -> str:
+    """Store each run's class report and confusion matrix as a new version of that run's reports.
+
+    Files go to `<reports>/<name>/version=<time>/` with a run_id column;
+    readers take each run's latest version (`latest_reports`), so a rerun
+    replaces what a run shows without deleting earlier files. Returns the
+    version written.
+    """
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    for name, df in (("class_report", E.class_report(counts)),
+                     ("confusion_matrix", E.confusion_matrix(counts))):
+        write_once(df, f"{reports}/{name}/version={version}")
+    return version
+
+
+def latest_reports(spark: SparkSession, reports: str, name: str) -> DataFrame:
+    """Each run's rows from its most recently stored version of report `name`."""
+    stored = spark.read.parquet(f"{reports}/{name}")
+    newest = stored.groupBy("run_id").agg(F.max("version").alias("version"))
+    return stored.join(newest, ["run_id", "version"])
+
+
 def evaluation_reports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store class report and confusion matrix per model run; summarise what was stored."""
     reports = store or new_folder(spark, "evaluation_reports")
-    counts = _counts(spark, folder).cache()
-    for name, df in (("class_report", E.class_report(counts)),
-                     ("confusion_matrix", E.confusion_matrix(counts))):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(f"{reports}/{name}"))
-    acc = E.accuracy(counts).select("run_id", "accuracy")
-    counts.unpersist()
-    stored_report = (spark.read.parquet(f"{reports}/class_report").groupBy("run_id")
+    counts = _counts(spark, folder).persist()
+    try:
+        store_evaluation_reports(counts, reports)
+        acc = spark.createDataFrame(E.accuracy(counts).select("run_id", "accuracy").collect(),
+                                    "run_id string, accuracy double")
+    finally:
+        counts.unpersist()
+    stored_report = (latest_reports(spark, reports, "class_report").groupBy("run_id")
                      .agg(F.count(F.lit(1)).alias("report_rows")))
-    stored_matrix = (spark.read.parquet(f"{reports}/confusion_matrix").groupBy("run_id")
+    stored_matrix = (latest_reports(spark, reports, "confusion_matrix").groupBy("run_id")
                      .agg(F.count(F.lit(1)).alias("matrix_cells")))
     return (acc.join(stored_report, "run_id", "left").join(stored_matrix, "run_id", "left")
             .select("run_id", F.coalesce("report_rows", F.lit(0)).alias("report_rows"),

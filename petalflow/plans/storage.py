@@ -30,17 +30,23 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+class UnfinishedOutput(RuntimeError):
+    """An output folder exists without a finished write; it is left for an operator to inspect."""
+
+
 def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write `df` as Parquet to `path` unless a finished write is already there.
 
     Returns True when it wrote. A replayed micro-batch or a rerun after a
-    stop therefore never adds the same output twice. A folder left by a
-    write that never finished is replaced.
+    stop therefore never adds the same output twice. Nothing is ever deleted:
+    a folder left by a write that never finished raises UnfinishedOutput.
     """
     spark = df.sparkSession
     if committed(spark, path):
         return False
-    writer = df.write.mode("overwrite")
+    if exists(spark, path):
+        raise UnfinishedOutput(f"{path} holds an unfinished write; inspect and remove it to retry")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

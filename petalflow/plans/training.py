@@ -201,13 +201,13 @@ def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
 def store_reports(test_counts: DataFrame, reports_root: str, run_id: str) -> None:
     """Write the run's class report and confusion matrix under `<root>/<name>/run_id=<id>`.
 
-    Each run writes only its own folders, so runs may store reports
-    concurrently; writing the same run again replaces its reports.
+    Each run writes only its own folders, once, so runs may store reports
+    concurrently.
     """
     report = E.class_report(test_counts).drop("run_id")
     matrix = E.confusion_matrix(test_counts).drop("run_id")
     for name, df in (("class_report", report), ("confusion_matrix", matrix)):
-        df.write.mode("overwrite").parquet(f"{reports_root}/{name}/run_id={run_id}")
+        write_once(df, f"{reports_root}/{name}/run_id={run_id}")
 
 
 RUN_RECORD_SCHEMA = T.StructType([

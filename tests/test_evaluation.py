@@ -68,3 +68,12 @@ def test_latest_prediction_and_label_pick_ties_by_text(spark):
     assert latest == {10: "a", 11: "c"}
     pairs = E.prediction_pairs(preds, labels).collect()
     assert [(r["obs_id"], r["actual"], r["predicted"]) for r in pairs] == [(10, "a", "a")]
+
+
+def test_stored_reports_rerun_replaces_without_doubling(spark, odd, scratch):
+    from petalflow.plans import evaluation_jobs
+    first = sorted(tuple(r) for r in evaluation_jobs.evaluation_reports(spark, odd, scratch).collect())
+    again = sorted(tuple(r) for r in evaluation_jobs.evaluation_reports(spark, odd, scratch).collect())
+    assert first == again
+    assert evaluation_jobs.latest_reports(spark, scratch, "confusion_matrix").count() == \
+        sum(r[2] for r in first)
