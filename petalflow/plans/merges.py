@@ -6,17 +6,24 @@ best row so far and a row count). Reading folds the increments per key, so
 merging increments in any order or grouping gives the same table, an
 increment only changes the keys it contains, and a replayed increment (same
 id) is written only once.
+
+Compaction keeps reads bounded without deleting anything: a snapshot under
+`<table>/_snapshots/<id>` holds the folded state of the increments it lists
+as covered, and readers fold the latest snapshot with the increments it does
+not cover.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.functions.ordering import first_per_key, latest_first
-from petalflow.plans.storage import new_folder, write_once
+from petalflow.plans.storage import committed, list_children, new_folder, write_once
 from petalflow.sources.tables import Tables
 
 
@@ -24,6 +31,53 @@ def _increment_path(table: str, increment_id: str | None) -> str:
     return f"{table.rstrip('/')}/increment={increment_id or uuid.uuid4().hex}"
 
 
+def _latest_snapshot(spark: SparkSession, table: str) -> str | None:
+    root = f"{table.rstrip('/')}/_snapshots"
+    done = [name for name in list_children(spark, root) if committed(spark, f"{root}/{name}/covers")]
+    return f"{root}/{done[-1]}" if done else None
+
+
+def state_parts(spark: SparkSession, table: str) -> DataFrame:
+    """The partial states to fold: the latest snapshot plus every increment it does not cover."""
+    snapshot = _latest_snapshot(spark, table)
+    covered = set()
+    if snapshot:
+        covered = {r["increment"] for r in spark.read.parquet(f"{snapshot}/covers").collect()}
+    increments = [name for name in list_children(spark, table)
+                  if name.startswith("increment=") and name.split("=", 1)[1] not in covered
+                  and committed(spark, f"{table.rstrip('/')}/{name}")]
+    parts = [spark.read.parquet(f"{table.rstrip('/')}/{name}") for name in increments]
+    if snapshot:
+        parts.append(spark.read.parquet(f"{snapshot}/state"))
+    if not parts:
+        raise FileNotFoundError(f"{table} holds no increments")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def compact(spark: SparkSession, table: str, fold: Callable[[DataFrame], DataFrame]) -> str:
+    """Write a snapshot of the folded state of everything readable now; returns its folder.
+
+    `fold` must map partial states to partial states of the same schema.
+    The covered list is written last, so an interrupted compaction is ignored
+    by readers. The covered list holds one row per increment, not per key.
+    """
+    snapshot = _latest_snapshot(spark, table)
+    covered = []
+    if snapshot:
+        covered = [r["increment"] for r in spark.read.parquet(f"{snapshot}/covers").collect()]
+    covered += [name.split("=", 1)[1] for name in list_children(spark, table)
+                if name.startswith("increment=") and committed(spark, f"{table.rstrip('/')}/{name}")]
+    target = (f"{table.rstrip('/')}/_snapshots/"
+              f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%fZ')}-{uuid.uuid4().hex[:6]}")
+    write_once(fold(state_parts(spark, table)), f"{target}/state")
+    write_once(spark.createDataFrame([(c,) for c in sorted(set(covered))], "increment string"),
+               f"{target}/covers")
+    return target
+
+
 def label_state(ground_truth: DataFrame) -> DataFrame:
     """Per obs_id: the winning label row and the labelled row count."""
     rows = ground_truth.where(F.col("species").isNotNull())
@@ -38,15 +92,23 @@ def merge_labels(increment: DataFrame, table: str, increment_id: str | None = No
     write_once(label_state(increment), _increment_path(table, increment_id))
 
 
-def current_labels(spark: SparkSession, table: str) -> DataFrame:
-    """The current-label table: one row per obs_id, latest label winning."""
-    parts = spark.read.parquet(table).drop("increment")
+def fold_labels(parts: DataFrame) -> DataFrame:
+    """Fold label partial states: best row per obs_id, labelled rows summed."""
     return first_per_key(parts, ["obs_id"],
                          [latest_first("labelled_at"), F.col("species"), F.col("labeller")],
                          ["species", "labelled_at", "labeller"],
                          [F.sum("label_rows").cast("long").alias("label_rows")])
 
 
+def current_labels(spark: SparkSession, table: str) -> DataFrame:
+    """The current-label table: one row per obs_id, latest label winning."""
+    return fold_labels(state_parts(spark, table))
+
+
+def compact_labels(spark: SparkSession, table: str) -> str:
+    return compact(spark, table, fold_labels)
+
+
 def prediction_state(served_predictions: DataFrame) -> DataFrame:
     """Per (run_id, obs_id, pred_id): the logged prediction, repeated log rows once."""
     rows = served_predictions.where(F.col("predicted").isNotNull())
@@ -59,21 +121,29 @@ def merge_predictions(increment: DataFrame, table: str, increment_id: str | None
     write_once(prediction_state(increment), _increment_path(table, increment_id))
 
 
+def fold_prediction_log(parts: DataFrame) -> DataFrame:
+    """Fold prediction partial states to one row per (run_id, obs_id, pred_id)."""
+    return first_per_key(parts, ["run_id", "obs_id", "pred_id"],
+                         [latest_first("scored_at"), F.col("predicted")], ["predicted", "scored_at"])
+
+
 def current_predictions(spark: SparkSession, table: str) -> DataFrame:
     """One row per (run_id, obs_id): latest prediction and distinct times scored.
 
-    Increments keep pred_ids, so a log row repeated across increments is
+    Partial states keep pred_ids, so a log row repeated across increments is
     still counted once.
     """
-    parts = spark.read.parquet(table).drop("increment")
-    per_pred = first_per_key(parts, ["run_id", "obs_id", "pred_id"],
-                             [latest_first("scored_at"), F.col("predicted")], ["predicted", "scored_at"])
+    per_pred = fold_prediction_log(state_parts(spark, table))
     return first_per_key(per_pred, ["run_id", "obs_id"],
                          [latest_first("scored_at"), F.col("predicted"), F.col("pred_id")],
                          ["predicted", "scored_at", "pred_id"],
                          [F.count(F.lit(1)).alias("times_scored")])
 
 
+def compact_predictions(spark: SparkSession, table: str) -> str:
+    return compact(spark, table, fold_prediction_log)
+
+
 def ground_truth_merge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Upsert the ground-truth table into a current-label table and return it."""
     target = table or f"{new_folder(spark, 'ground_truth_merge')}/current_labels"

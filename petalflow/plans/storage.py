@@ -25,6 +25,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under `path` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(status.getPath().getName()) for status in fs.listStatus(p))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished (its _SUCCESS marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

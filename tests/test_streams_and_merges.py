@@ -51,3 +51,22 @@ def test_label_merge_is_order_free(spark, odd, scratch):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW ground_truth AS SELECT * FROM read_parquet('{odd}/ground_truth.parquet')")
     assert one == normalise(con.execute(M.GROUND_TRUTH_MERGE_SQL).fetchall())
+
+
+def test_compaction_keeps_the_table(spark, odd, scratch):
+    gt = spark.read.parquet(f"{odd}/ground_truth.parquet")
+    sp = spark.read.parquet(f"{odd}/served_predictions.parquet")
+    for i in range(3):
+        M.merge_labels(gt.where(f"pmod(hash(obs_id, labelled_at, species), 3) = {i}"), f"{scratch}/l", f"i{i}")
+        M.merge_predictions(sp.where(f"pmod(hash(pred_id), 3) = {i}"), f"{scratch}/p", f"i{i}")
+    before_l = normalise([tuple(r) for r in M.current_labels(spark, f"{scratch}/l").collect()])
+    before_p = normalise([tuple(r) for r in M.current_predictions(spark, f"{scratch}/p").collect()])
+    M.compact_labels(spark, f"{scratch}/l")
+    M.compact_predictions(spark, f"{scratch}/p")
+    # An increment after the snapshot, repeating log rows already covered by it.
+    M.merge_labels(gt.where("pmod(hash(obs_id, labelled_at, species), 3) = 3"), f"{scratch}/l", "late")
+    M.merge_predictions(sp.where("pmod(hash(pred_id), 3) = 0"), f"{scratch}/p", "late")
+    assert normalise([tuple(r) for r in M.current_labels(spark, f"{scratch}/l").collect()]) == before_l
+    assert normalise([tuple(r) for r in M.current_predictions(spark, f"{scratch}/p").collect()]) == before_p
+    M.compact_labels(spark, f"{scratch}/l")
+    assert normalise([tuple(r) for r in M.current_labels(spark, f"{scratch}/l").collect()]) == before_l
