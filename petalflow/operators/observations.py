@@ -206,3 +206,26 @@ def prediction_reference_check(served_predictions: DataFrame, observations: Data
     return (per_run.join(runs, "run_id", "left")
             .select("run_id", "predictions", "missing_obs", "null_predicted",
                     F.coalesce(F.col("known_run"), F.lit(False)).alias("known_run")))
+
+
+def label_latency_weekly(observations: DataFrame, ground_truth: DataFrame) -> DataFrame:
+    """How fast ground truth arrives, per week of observation (weeks start on Monday).
+
+    Each observation's first delivery gives observed_at; its first label is
+    the earliest labelled_at among rows with a non-null species. Per week:
+    observations, labelled ones, those labelled within one day and within
+    seven days, and the mean delay in hours over labelled observations.
+    """
+    first = dedupe_observations(observations).select("obs_id", "observed_at")
+    labels = (ground_truth.where(F.col("species").isNotNull())
+              .groupBy("obs_id").agg(F.min("labelled_at").alias("first_label")))
+    delay_h = (micros("first_label") - micros("observed_at")) / F.lit(3_600_000_000.0)
+    rows = (first.join(labels, "obs_id", "left")
+            .withColumn("week", F.to_date(F.date_trunc("week", "observed_at")))
+            .withColumn("delay_h", delay_h))
+    return rows.groupBy("week").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count("first_label").alias("labelled"),
+        F.count_if(F.col("delay_h") <= 24).alias("within_1d"),
+        F.count_if(F.col("delay_h") <= 24 * 7).alias("within_7d"),
+        F.avg("delay_h").alias("mean_delay_h"))

@@ -57,6 +57,12 @@ def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return O.model_agreement(E.latest_predictions(Tables(spark, folder).served_predictions))
 
 
+def label_latency_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week of observation: how many observations got labels, and how fast."""
+    t = Tables(spark, folder)
+    return O.label_latency_weekly(t.observations, t.ground_truth)
+
+
 def prediction_reference_check(spark: SparkSession, folder: str) -> DataFrame:
     """Broken references in the prediction log, per model."""
     t = Tables(spark, folder)
@@ -166,3 +172,17 @@ FROM weekly LEFT JOIN profile USING (feature) GROUP BY week, feature
 
 
 FEATURE_DRIFT_WEEKLY_SQL = _drift_sql()
+
+LABEL_LATENCY_WEEKLY_SQL = FIRSTS_SQL + """
+, labels AS (SELECT obs_id, min(labelled_at) AS first_label FROM ground_truth
+             WHERE species IS NOT NULL GROUP BY obs_id),
+d AS (
+  SELECT date_trunc('week', observed_at)::DATE AS week, first_label,
+         (epoch_us(first_label) - epoch_us(observed_at)) / 3600000000.0 AS delay_h
+  FROM firsts LEFT JOIN labels USING (obs_id))
+SELECT week, count(*)::BIGINT AS observations, count(first_label)::BIGINT AS labelled,
+       count(*) FILTER (WHERE delay_h <= 24)::BIGINT AS within_1d,
+       count(*) FILTER (WHERE delay_h <= 168)::BIGINT AS within_7d,
+       avg(delay_h)::DOUBLE AS mean_delay_h
+FROM d GROUP BY week
+"""

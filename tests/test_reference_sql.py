@@ -30,6 +30,7 @@ CASES = [
     ("plans.observation_jobs", "feature_histogram", "FEATURE_HISTOGRAM_SQL"),
     ("plans.observation_jobs", "station_sessions", "STATION_SESSIONS_SQL"),
     ("plans.observation_jobs", "feature_drift_weekly", "FEATURE_DRIFT_WEEKLY_SQL"),
+    ("plans.observation_jobs", "label_latency_weekly", "LABEL_LATENCY_WEEKLY_SQL"),
     ("plans.specimen_jobs", "quarantine_specimens", "QUARANTINE_SPECIMENS_SQL"),
     ("plans.specimen_jobs", "quarantine_summary", "QUARANTINE_SUMMARY_SQL"),
     ("plans.specimen_jobs", "split_quotas", "SPLIT_QUOTAS_SQL"),
