@@ -156,12 +156,15 @@ def _numeric(e) -> F.Column:
     return F.schema_of_variant(e).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
 
 
-def score_inbound_requests(spark: SparkSession, folder: str,
-                           dataset_version: str = DEFAULT_VERSION) -> DataFrame:
-    """Decode received requests, hold them to the signature and predict each valid row."""
-    run = _trained(spark, folder, dataset_version, "score_inbound_requests")
-    model = Tr.load_model(run.model_path)
-    req = Rq.decoded_requests(Tables(spark, folder).inbound_requests)
+def score_requests(model, inbound_requests: DataFrame) -> DataFrame:
+    """Serve received requests: one row per decoded row with its status and predicted label.
+
+    An 'ok' request whose columns equal the signature has each row scored
+    ('scored' when all four cells are JSON numbers, else 'unscorable'); other
+    'ok' requests give 'signature_mismatch' per row; malformed requests keep
+    their decode status. predicted is non-null exactly for 'scored' rows.
+    """
+    req = Rq.decoded_requests(inbound_requests)
     matches = (F.col("status") == "ok") & (F.col("columns") == F.array(*[F.lit(c) for c in FEATURES]))
     rows = req.select("request_id", "status", matches.alias("_match"),
                       F.posexplode_outer(F.when(F.col("status") == "ok", F.col("data")))
@@ -173,8 +176,7 @@ def score_inbound_requests(spark: SparkSession, folder: str,
     staged = cells.select("request_id", F.col("row_index").cast("int").alias("row_index"), "status",
                           "_match", "_numeric", *values)
     scorable = F.col("_match") & F.col("row_index").isNotNull() & F.col("_numeric")
-    to_score = staged.where(scorable)
-    scored = Tr.predict(model, to_score.select("request_id", "row_index", *FEATURES)).select(
+    scored = Tr.predict(model, staged.where(scorable).select("request_id", "row_index", *FEATURES)).select(
         "request_id", "row_index", F.lit("scored").alias("status"), F.col("prediction").alias("predicted"))
     others = staged.where(~scorable).select(
         "request_id", "row_index",
@@ -186,6 +188,13 @@ def score_inbound_requests(spark: SparkSession, folder: str,
     return scored.unionByName(others)
 
 
+def score_inbound_requests(spark: SparkSession, folder: str,
+                           dataset_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Decode received requests, hold them to the signature and predict each valid row."""
+    run = _trained(spark, folder, dataset_version, "score_inbound_requests")
+    return score_requests(Tr.load_model(run.model_path), Tables(spark, folder).inbound_requests)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return; tests compare each job with its statement.
 CODED_SQL = """

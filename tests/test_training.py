@@ -125,3 +125,23 @@ def test_every_version_trained_or_rejected(spark, tmp_path):
     rejected = [tuple(r) for r in out if r["dataset_version"] == "single"]
     assert rejected == [("single", "rejected", 5, None, None, None)]
     assert spark.read.parquet(f"{tmp_path}/run_records").count() == 1
+
+
+def test_serving_statuses(run, spark):
+    r, _ = run
+    from petalflow.plans.scoring_jobs import score_requests
+    cols = '["sepal_length_cm", "sepal_width_cm", "petal_length_cm", "petal_width_cm"]'
+    bodies = [
+        '{"dataframe_split": {"columns": %s, "data": [[5.0, 3.4, 1.5, 0.2], [6.6, 3.0, 5.6, "2.0"]]}}' % cols,
+        '{"dataframe_split": {"columns": ["sepal_length", "b", "c", "d"], "data": [[1, 2, 3, 4]]}}',
+        '{"dataframe_split": {"columns": %s, "data": []}}' % cols,
+        'not json',
+    ]
+    df = spark.createDataFrame([(i, "2026-05-01 00:00:00", "c", b) for i, b in enumerate(bodies)],
+                               "request_id long, received_at string, client string, body string")
+    got = sorted(((x["request_id"], x["row_index"], x["status"], x["predicted"])
+                  for x in score_requests(Tr.load_model(r.model_path), df).collect()),
+                 key=lambda t: (t[0], -1 if t[1] is None else t[1]))
+    assert got == [(0, 0, "scored", "aurora"), (0, 1, "unscorable", None),
+                   (1, 0, "signature_mismatch", None), (2, None, "ok", None),
+                   (3, None, "invalid_json", None)]
