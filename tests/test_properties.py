@@ -74,3 +74,31 @@ def test_metrics_match_plain_python(spark, pairs):
     actual = {a for a, _ in pairs}
     assert len(cells) == len(actual) ** 2
     assert sum(r["n"] for r in cells) == sum(1 for a, p in pairs if p in actual)
+
+
+doubles = st.one_of(st.floats(allow_nan=True, allow_infinity=True), st.sampled_from([0.1, 1e-12, 5e-324]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(doubles, doubles, doubles, doubles), min_size=1, max_size=30))
+def test_decoding_undoes_encoding(spark, values):
+    from petalflow.operators import requests as Rq
+    rows = [(i, "s", "2026-05-01 00:00:00", "2026-05-01 00:00:00", *v) for i, v in enumerate(values)]
+    obs = (spark.createDataFrame(rows, "obs_id long, station string, observed_at string, received_at string, "
+                                       "sepal_length_cm double, sepal_width_cm double, petal_length_cm double, "
+                                       "petal_width_cm double")
+           .withColumn("observed_at", F.col("observed_at").cast("timestamp_ntz"))
+           .withColumn("received_at", F.col("received_at").cast("timestamp_ntz")))
+    batches = Rq.encode_batches(obs, max_rows=7)
+    requests = batches.select(F.col("batch_id").alias("request_id"), F.lit("c").alias("client"),
+                              F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
+                              F.col("payload").alias("body"))
+    decoded = {(r["request_id"], r["row_index"]): r["cells"] for r in Rq.decode_batches(requests).collect()}
+    ids = {r["batch_id"]: r["row_ids"] for r in batches.collect()}
+    got = {}
+    for (batch, index), cells in decoded.items():
+        got[ids[batch][index]] = tuple(None if cells[f] is None else float(cells[f])
+                                       for f in ("sepal_length_cm", "sepal_width_cm", "petal_length_cm",
+                                                 "petal_width_cm"))
+    want = {i: tuple(x if math.isfinite(x) else None for x in v) for i, v in enumerate(values)}
+    assert got == want
