@@ -20,6 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def require_path(spark: SparkSession, path: str) -> None:
+    """Raise FileNotFoundError unless `path` (a file, folder or glob) matches something."""
+    fs, p = _fs_path(spark, path)
+    matches = fs.globStatus(p)
+    if matches is None or len(matches) == 0:
+        raise FileNotFoundError(f"no file or folder matches {path}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

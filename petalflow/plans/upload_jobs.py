@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.operators import uploads as U
-from petalflow.plans.storage import exists, new_folder
+from petalflow.plans.storage import exists, new_folder, require_path
 from petalflow.sources.tables import Tables
 from petalflow.sources.text_lines import read_lines
 
@@ -57,10 +57,22 @@ def ingest_specimen_uploads(spark: SparkSession, folder: str, store: str | None
 
 
 def ingest_csv_files(spark: SparkSession, path: str, training_table: str, rejected_table: str) -> DataFrame:
-    """The upload job over CSV files on storage (a folder or glob), read line by line."""
+    """The upload job over CSV files on storage (a folder or glob), read line by line.
+
+    The first check comes before any job: a path that matches nothing raises
+    FileNotFoundError.
+    """
+    require_path(spark, path)
     return ingest_uploads(read_lines(spark, path), training_table, rejected_table)
 
 
 def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed rows of CSV files on storage, one per data line, with a line status."""
+    require_path(spark, path)
     return U.load_specimen_csv(read_lines(spark, path))
+
+
+def validate_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ordered checks of CSV files on storage; a path matching nothing raises FileNotFoundError."""
+    require_path(spark, path)
+    return U.validate_specimen_files(read_lines(spark, path))

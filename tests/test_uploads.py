@@ -98,3 +98,12 @@ def test_ingest_after_a_partial_run_leaves_the_same_rows(spark, odd, scratch):
         a = normalise([tuple(r) for r in spark.read.parquet(f"{scratch}/a_{name}").collect()])
         b = normalise([tuple(r) for r in spark.read.parquet(f"{scratch}/b_{name}").collect()])
         assert a == b
+
+
+def test_missing_path_fails_first(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        upload_jobs.validate_csv_files(spark, f"{scratch}/no-such-folder/*.csv")
+    with open(f"{scratch}/one.csv", "w", encoding="utf-8") as handle:
+        handle.write("Id,SepalLengthCm,Species\n1,5.0,a\n2,6.0,b\n")
+    got = upload_jobs.validate_csv_files(spark, f"{scratch}/*.csv").collect()
+    assert [(r["data_rows"], r["passed"]) for r in got] == [(2, True)]
