@@ -145,3 +145,12 @@ def test_serving_statuses(run, spark):
     assert got == [(0, 0, "scored", "aurora"), (0, 1, "unscorable", None),
                    (1, 0, "signature_mismatch", None), (2, None, "ok", None),
                    (3, None, "invalid_json", None)]
+
+
+def test_model_beats_majority_class(run, spark):
+    r, _ = run
+    from petalflow.operators.specimens import clean_specimens
+    from petalflow.operators.splitting import majority_baseline, split_quotas
+    clean = clean_specimens(_specimens(spark).where("dataset_version = 'good'"))
+    baseline = majority_baseline(split_quotas(clean)).first()["baseline_accuracy"]
+    assert r.metric_values["test_accuracy"] > baseline
