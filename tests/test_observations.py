@@ -92,3 +92,12 @@ def test_histogram_counts_every_finite_value(spark, odd):
     hist = O.feature_histogram(obs).groupBy("feature").agg(F.sum("n").alias("n"))
     finite = O.features_long(O.dedupe_observations(obs)).groupBy("feature").count()
     assert {r[0]: r[1] for r in hist.collect()} == {r[0]: r[1] for r in finite.collect()}
+
+
+def test_sketch_mode_stays_close(spark, odd):
+    obs = spark.read.parquet(f"{odd}/observations.parquet")
+    exact = {(r[0], r[1]): r[2] for r in O.distinct_observations(obs).collect()}
+    sketch = {(r[0], r[1]): r[2] for r in O.distinct_observations(obs, rsd=0.02).collect()}
+    assert exact.keys() == sketch.keys()
+    total_exact, total_sketch = sum(exact.values()), sum(sketch.values())
+    assert abs(total_sketch - total_exact) <= 0.02 * total_exact
