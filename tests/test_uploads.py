@@ -107,3 +107,17 @@ def test_missing_path_fails_first(spark, scratch):
         handle.write("Id,SepalLengthCm,Species\n1,5.0,a\n2,6.0,b\n")
     got = upload_jobs.validate_csv_files(spark, f"{scratch}/*.csv").collect()
     assert [(r["data_rows"], r["passed"]) for r in got] == [(2, True)]
+
+
+def test_windows_file_with_byte_order_mark(spark, scratch):
+    # A made-up upload saved the way spreadsheet programs on Windows save CSV files.
+    text = "\ufeffId,SepalLengthCm,SepalWidthCm,Species\r\n1,5.1,3.5,aurora\r\n2,\"6,4\",3.2,borealis\r\n\r\n3,inf,NA,aurora\r\n"
+    with open(f"{scratch}/win.csv", "w", encoding="utf-8", newline="") as handle:
+        handle.write(text)
+    rows = {r["line_no"]: r for r in upload_jobs.load_csv_files(spark, f"{scratch}/win.csv").collect()}
+    assert sorted(rows) == [2, 3, 5]
+    assert (rows[2]["id"], rows[2]["sepal_length_cm"], rows[2]["species"]) == (1, 5.1, "aurora")
+    assert (rows[3]["status"], rows[3]["sepal_length_cm"]) == ("bad_value", None)
+    assert (rows[5]["sepal_length_cm"], rows[5]["sepal_width_cm"]) == (float("inf"), None)
+    verdict = upload_jobs.validate_csv_files(spark, f"{scratch}/win.csv").first()
+    assert (verdict["data_rows"], verdict["failed_check"], verdict["detail"]) == (3, 4, "SepalWidthCm")
