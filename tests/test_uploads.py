@@ -121,3 +121,21 @@ def test_windows_file_with_byte_order_mark(spark, scratch):
     assert (rows[5]["sepal_length_cm"], rows[5]["sepal_width_cm"]) == (float("inf"), None)
     verdict = upload_jobs.validate_csv_files(spark, f"{scratch}/win.csv").first()
     assert (verdict["data_rows"], verdict["failed_check"], verdict["detail"]) == (3, 4, "SepalWidthCm")
+
+
+def test_line_numbers_across_many_splits(spark, scratch):
+    from petalflow.sources.text_lines import read_lines
+    want = []
+    for f in range(3):
+        lines = ["Id,SepalLengthCm,Species"] + [f"{i},{i / 10},sp{i % 3}" for i in range(400 * (f + 1))]
+        with open(f"{scratch}/f{f}.csv", "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+        want += [(f"f{f}.csv", i + 1, line) for i, line in enumerate(lines)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")  # many splits per file
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 3
+        got = sorted((r[0].rsplit("/", 1)[1], r[1], r[2]) for r in read_lines(spark, scratch).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(want)
