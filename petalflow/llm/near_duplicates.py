@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.llm.components import components
-from petalflow.llm.steps import stored
+from petalflow.llm.steps import in_tiles, split_by_members, stored
 from petalflow.llm.words import mixed, powers, shingle_sets
 from petalflow.sources.tables import read_table
 
@@ -132,21 +132,6 @@ def _edges(ids: np.ndarray, hub: np.ndarray) -> pa.Table:
     return pa.table({"a": ids[real], "b": hub[real]})
 
 
-def _in_tiles(members: DataFrame, group: str) -> DataFrame:
-    """Keep groups of two or more and name the comparisons each member takes part in.
-
-    A group of up to TILE members is one comparison. Members of a larger group
-    are dealt into tiles, and every pair of tiles is one.
-    """
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
-    tiles = F.ceil(F.col("__n") / TILE).cast("int")
-    mine = F.pmod(F.xxhash64("doc"), F.col("__tiles")).cast("int")
-    return (members.join(sizes, group).withColumn("__tiles", tiles).withColumn("__mine", mine)
-            .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__tiles") - 1)))
-            .withColumn("group", F.xxhash64(group, F.least("__mine", "__other"), F.greatest("__mine", "__other")))
-            .drop("__n", "__tiles", "__mine", "__other"))
-
-
 def _compared(members: DataFrame, rows_per_task: int, function: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Run `function` over whole groups, many small groups to a task."""
     members = stored(members, "near-members")
@@ -171,10 +156,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = signed.groupBy(*same).agg(F.min_by(F.struct("doc", "signature", "keys"), "doc").alias("first")).select(
         *same, "first.*")
     firsts = stored(firsts, "near-sets")
-    keyed = _in_tiles(firsts.select("doc", F.explode("keys").alias("key")), "key")
+    keyed = in_tiles(firsts.select("doc", F.explode("keys").alias("key")), "key", "doc", TILE, 2)
     likely = components(_compared(keyed.join(firsts.select("doc", "signature"), "doc").select(
         "group", "doc", "signature"), 100_000, _signature_hubs))
-    texts = docs.join(_in_tiles(likely.select(F.col("node").alias("doc"), "component"), "component"), "doc")
+    likely = likely.select(F.col("node").alias("doc"), "component")
+    texts = split_by_members(docs, "doc", likely.select("doc"))[0].join(
+        in_tiles(likely, "component", "doc", TILE, 2), "doc")
     linked = components(_compared(texts.select("group", "doc", "text"), 5_000, _text_hubs))
     sets = (firsts.select(*same, "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left")
             .select(*same, F.coalesce("component", "doc").alias("component")))

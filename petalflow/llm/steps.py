@@ -40,3 +40,39 @@ def running_total(df: DataFrame, groups: Sequence[str], order: Sequence[str], va
     within = Window.partitionBy(*keys).orderBy(fine).rowsBetween(Window.unboundedPreceding, 0)
     return (bucketed.withColumn("__within", F.sum(value).over(within)).join(offsets, keys)
             .withColumn(name, F.col("__before") + F.col("__within")).drop("__bucket", "__before", "__within"))
+
+
+#: Bits of the filter in `split_by_members`: 2 MB, whatever the data.
+FILTER_BITS = 24
+
+
+def split_by_members(df: DataFrame, column: str, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of `df` whose long `column` may be in the one column of `members`, and rows that surely are not.
+
+    A bitmap of hashed members, of fixed size, goes to every task, so nothing is
+    shuffled. An exact join of the first part then moves less data.
+    """
+    marks = members.toDF("__member").select(F.xxhash64("__member", F.lit(17)).alias("__hash"))
+    cell = F.shiftrightunsigned("__hash", 64 - FILTER_BITS + 6)
+    bit = F.expr("shiftleft(1L, cast(__hash & 63 as int))")
+    cells = marks.groupBy(cell.alias("__cell")).agg(F.bit_or(bit).alias("__bits"))
+    hashed = df.withColumn("__hash", F.xxhash64(column, F.lit(17))).withColumn("__cell", cell)
+    told = hashed.join(F.broadcast(cells), "__cell", "left").withColumn(
+        "__may", F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False)))
+    extra = ["__hash", "__cell", "__bits", "__may"]
+    return told.filter("__may").drop(*extra), told.filter("NOT __may").drop(*extra)
+
+
+def in_tiles(members: DataFrame, group: str, member: str, tile: int, least: int) -> DataFrame:
+    """Name, as `group`, the comparisons that each member of a group of `least` or more takes part in.
+
+    A group of up to `tile` members is one comparison. Members of a larger group
+    are dealt into tiles by the long column `member`, and every pair of tiles is one.
+    """
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= least)
+    mine = F.pmod(F.xxhash64(member), F.col("__tiles")).cast("int")
+    return (members.join(sizes, group).withColumn("__tiles", F.ceil(F.col("__n") / tile).cast("int"))
+            .withColumn("__mine", mine)
+            .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__tiles") - 1)))
+            .withColumn("group", F.xxhash64(group, F.least("__mine", "__other"), F.greatest("__mine", "__other")))
+            .drop("__n", "__tiles", "__mine", "__other"))
