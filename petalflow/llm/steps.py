@@ -76,3 +76,14 @@ def in_tiles(members: DataFrame, group: str, member: str, tile: int, least: int)
             .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__tiles") - 1)))
             .withColumn("group", F.xxhash64(group, F.least("__mine", "__other"), F.greatest("__mine", "__other")))
             .drop("__n", "__tiles", "__mine", "__other"))
+
+
+def without_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Rows of `df` whose long `column` is not in the one column of `members`; null stays."""
+    may, others = split_by_members(df, column, members)
+    return may.join(members.toDF(column), column, "left_anti").unionByName(others)
+
+
+def row_key(doc_id: Column, text: Column) -> Column:
+    """The id of a document, or a hash of its text where the id is missing."""
+    return F.coalesce(doc_id.cast("long"), F.xxhash64(text))

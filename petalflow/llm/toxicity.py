@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from petalflow.llm.labelled import fold, labelled_sample
 from petalflow.sources.tables import read_table
@@ -298,7 +299,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index("text")]
     plain = docs.toDF(*names).withColumnRenamed(text, "text")
-    kept = plain.mapInArrow(_scorer(model, plain.columns), plain.schema.add("score", "double"))
+    scored = StructType([*plain.schema.fields, StructField("score", DoubleType())])
+    kept = plain.mapInArrow(_scorer(model, plain.columns), scored)
     return kept.filter(F.col("score") < threshold).drop("score").toDF(*docs.columns)
 
 
