@@ -147,13 +147,17 @@ def confusion_matrix(counts: DataFrame, keys: Sequence[str] = ("run_id",)) -> Da
 def confusion_grid(counts: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
     """The confusion matrix laid out for display: one row per actual class, one column per predicted.
 
-    Columns are the union of all keys' classes in code-point order; a key's
-    own K x K cells hold counts (zeros included), cells for classes outside
-    its list stay null.
+    Columns are the union of all keys' classes in code-point order, named by
+    place and label (`01_aurora`), because labels may differ in case only and
+    column names may not. A key's own K x K cells hold counts (zeros included);
+    cells for classes outside its list stay null.
     """
     keys = list(keys)
     matrix = confusion_matrix(counts, keys)
-    return (matrix.groupBy(*keys, "actual").pivot("predicted").agg(F.first("n"))
+    labels = matrix.select("predicted").distinct()
+    place = F.row_number().over(Window.orderBy("predicted")).cast("string")
+    named = labels.withColumn("column", F.concat(F.lpad(place, 2, "0"), F.lit("_"), F.col("predicted")))
+    return (matrix.join(named, "predicted").groupBy(*keys, "actual").pivot("column").agg(F.first("n"))
             .orderBy(*keys, "actual"))
 
 

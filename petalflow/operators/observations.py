@@ -74,24 +74,15 @@ def approx_feature_quantiles(observations: DataFrame, quantiles=QUANTILES,
         "feature", F.inline(F.arrays_zip(qs.alias("q"), F.col("values").alias("value"))))
 
 
-def distinct_observations(observations: DataFrame, rsd: float | None = None) -> DataFrame:
-    """Distinct obs_id count per station and day received, over all deliveries.
-
-    By default counted exactly: redeliveries are dropped map-side by the
-    partial aggregate, and the distinct (station, day, obs_id) keys spread
-    evenly over the shuffle even when one station dominates. A per-group
-    sketch accurate enough to stay within 5% for every group costs about
-    13 KB per group, more than the distinct keys of a typical station-day.
-    With `rsd`, a HyperLogLog++ sketch of that relative standard deviation
-    is used instead (one fixed-size buffer per group, no key shuffle).
+def distinct_observations(observations: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated number of distinct observations per station and day, redeliveries included.
+
+    One sketch per group is all that is shuffled. Small groups are counted
+    exactly; with 2**14 registers the standard error of large ones is 0.8%.
     """
-    day = F.to_date("received_at").alias("day")
-    if rsd is not None:
-        return (observations.groupBy("station", day)
-                .agg(F.approx_count_distinct("obs_id", rsd).alias("approx_obs")))
-    keys = observations.select("station", day, "obs_id")
-    return (keys.distinct().groupBy("station", "day")
-            .agg(F.count(F.lit(1)).alias("approx_obs")))
+    sketch = F.hll_sketch_agg("obs_id", F.lit(precision))
+    return (observations.groupBy("station", F.to_date("received_at").alias("day"))
+            .agg(F.hll_sketch_estimate(sketch).alias("approx_obs")))
 
 
 def station_sessions(observations: DataFrame, gap_s: int = 1800,

@@ -15,46 +15,35 @@ from petalflow.functions.ordering import first_per_key, largest_value, latest_fi
 PRIMARY_METRICS = ("test_accuracy", "test_f1_weighted")
 
 
-def _latest_values(log: DataFrame, kind: str, value: Column, tie: list[Column]) -> DataFrame:
-    """(run_id, key, value) of each key's latest row of one kind."""
-    rows = log.where(F.col("kind") == kind).withColumn("_v", value)
-    return first_per_key(rows, ["run_id", "key"], [latest_first("logged_at"), *tie], ["_v"])
-
-
-def _as_map(latest: DataFrame, name: str, value_type: str) -> DataFrame:
-    return latest.groupBy("run_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "_v"))).cast(f"map<string,{value_type}>")
-        .alias(name))
-
-
 def record_runs(tracking_log: DataFrame) -> DataFrame:
-    """One record per run: status, params, tags, latest metrics, model location, times."""
-    log = tracking_log.distinct()
-    base = log.groupBy("run_id").agg(F.min("experiment_name").alias("experiment_name"),
-                                     F.min("logged_at").alias("started_at"))
-    status_rows = log.where(F.col("kind") == "status")
-    status = first_per_key(status_rows, ["run_id"], [latest_first("logged_at"), *smallest_value("value")],
-                           ["value"]).withColumnRenamed("value", "status")
-    ended = (status_rows.where(F.col("value").isin("FINISHED", "FAILED"))
-             .groupBy("run_id").agg(F.max("logged_at").alias("ended_at")))
-    params = _as_map(_latest_values(log, "param", F.col("value"), smallest_value("value")),
-                     "params", "string")
-    tags = _as_map(_latest_values(log, "tag", F.col("value"), smallest_value("value")), "tags", "string")
-    metrics = _as_map(_latest_values(log, "metric", F.col("metric_value"), largest_value("metric_value")),
-                      "metrics", "double")
-    model = first_per_key(log.where((F.col("kind") == "artifact") & (F.col("key") == "model_uri")),
-                          ["run_id"], [latest_first("logged_at"), *smallest_value("value")], ["value"]) \
-        .withColumnRenamed("value", "model_uri")
-    empty_s = F.create_map().cast("map<string,string>")
-    empty_d = F.create_map().cast("map<string,double>")
-    return (base.join(status, "run_id", "left").join(params, "run_id", "left")
-            .join(tags, "run_id", "left").join(metrics, "run_id", "left")
-            .join(model, "run_id", "left").join(ended, "run_id", "left")
-            .select("run_id", "experiment_name", "status",
-                    F.coalesce("params", empty_s).alias("params"),
-                    F.coalesce("tags", empty_s).alias("tags"),
-                    F.coalesce("metrics", empty_d).alias("metrics"),
-                    "model_uri", "started_at", "ended_at"))
+    """One record per run: status, params, tags, latest metrics, model location, times.
+
+    One scan and no joins: the log is folded per (run, kind, key) first, which
+    Spark does before the shuffle, and then per run. Repeated rows change nothing.
+    """
+    text = F.struct(latest_first("logged_at").alias("late"), *[c.alias(f"o{i}") for i, c in enumerate(
+        smallest_value("value"))], F.col("value").alias("value"))
+    number = F.struct(latest_first("logged_at").alias("late"), *[c.alias(f"o{i}") for i, c in enumerate(
+        largest_value("metric_value"))], F.col("metric_value").alias("value"))
+    over = (F.col("kind") == "status") & F.col("value").isin("FINISHED", "FAILED")
+    keyed = tracking_log.groupBy("run_id", "kind", "key").agg(
+        F.min(text).alias("text"), F.min(F.when(F.col("kind") == "metric", number)).alias("number"),
+        F.min("experiment_name").alias("experiment_name"), F.min("logged_at").alias("started_at"),
+        F.max(F.when(over, F.col("logged_at"))).alias("ended_at"))
+
+    def latest(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("text")))["value"]
+
+    def as_map(kind: str, value: str, value_type: str) -> Column:
+        entry = F.when((F.col("kind") == kind) & F.col("key").isNotNull(), F.struct("key", F.col(value)["value"]))
+        return F.map_from_entries(F.collect_list(entry)).cast(f"map<string,{value_type}>")
+
+    return keyed.groupBy("run_id").agg(
+        F.min("experiment_name").alias("experiment_name"), latest(F.col("kind") == "status").alias("status"),
+        as_map("param", "text", "string").alias("params"), as_map("tag", "text", "string").alias("tags"),
+        as_map("metric", "number", "double").alias("metrics"),
+        latest((F.col("kind") == "artifact") & (F.col("key") == "model_uri")).alias("model_uri"),
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
 
 
 def experiment_id(name: Column) -> Column:

@@ -66,16 +66,16 @@ def split_quotas(clean: DataFrame, test_fraction: float = 0.20, label_col: str =
 
 def stratified_split(clean: DataFrame, quotas: DataFrame, seed: int = 42, id_col: str = "id",
                      label_col: str = "species", by: Sequence[str] = ("dataset_version",),
-                     bucket_bits: int = 16) -> DataFrame:
+                     bucket_bits: int = 16, keep: Sequence[str] = ()) -> DataFrame:
     """Assign every clean row of a splittable group to 'train' or 'test' by the quotas.
 
     Within each class, rows are ordered by xxhash64(seed, id), then id; the
     first test_rows rows are test. Membership depends only on seed, ids and
-    labels. Returns (id, by..., label, split) for groups present in `quotas`.
+    labels. Returns (id, by..., label, keep..., split) for groups present in `quotas`.
     """
     by = list(by)
     keys = [*by, label_col]
-    rows = (clean.select(id_col, *keys)
+    rows = (clean.select(id_col, *keys, *keep)
             .join(quotas.select(*keys, "test_rows"), keys)
             .withColumn("_h", F.xxhash64(F.lit(int(seed)).cast("long"), F.col(id_col)))
             .withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits)))
@@ -96,7 +96,7 @@ def stratified_split(clean: DataFrame, quotas: DataFrame, seed: int = 42, id_col
     inside = staged.where(F.coalesce(in_edge, F.lit(False))).withColumn(
         "_test", (F.col("_edge_before") + edge_rank) <= F.col("test_rows"))
     both = outside.unionByName(inside)
-    return both.select(id_col, *keys, F.when(F.col("_test"), "test").otherwise("train").alias("split"))
+    return both.select(id_col, *keys, *keep, F.when(F.col("_test"), "test").otherwise("train").alias("split"))
 
 
 def majority_baseline(quotas: DataFrame, label_col: str = "species",

@@ -21,20 +21,22 @@ CSV_COLUMNS = (("Id", "id"), ("SepalLengthCm", "sepal_length_cm"), ("SepalWidthC
                ("Species", "species"), ("Notes", "notes"))
 ID_HEADER, LABEL_HEADER = "Id", "Species"
 
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; commas between quotes belong to the field. Possessive
+# repeats never step back, so the time grows with the line's length only.
+_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INFINITY = r"^(?i)[+-]?(inf|infinity)$"
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(field.rlike(r'^"(.*)"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    return F.regexp_replace(F.regexp_replace(field, _QUOTED, "$1"), '""', '"')
 
 
 def _fields(line: Column) -> Column:
-    """Fields of a CSV line; the quote-aware split runs only on lines that hold a quote."""
-    quoted = F.transform(F.split(line, _SPLIT, -1), _unquote)
+    """Fields of a CSV line; the quote-aware pattern runs only on lines that hold a quote."""
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), _unquote)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
@@ -67,7 +69,7 @@ def split_lines(specimen_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _field_of(header: str) -> Column:
     pos = F.array_position(F.col("header"), F.lit(header))
-    return F.when(pos > 0, _null_token(F.element_at(F.col("fields"), pos.cast("int"))))
+    return F.when(pos > 0, _null_token(F.try_element_at(F.col("fields"), pos.cast("int"))))
 
 
 def load_specimen_csv(specimen_lines: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def validate_specimen_files(specimen_lines: DataFrame) -> DataFrame:
     cells = (data.join(headers, "file_name")
              .select("file_name", "line_no", "header", "fields",
                      F.posexplode(F.col("header")).alias("pos", "column")))
-    value = _null_token(F.element_at(F.col("fields"), (F.col("pos") + 1).cast("int")))
+    value = _null_token(F.try_element_at(F.col("fields"), (F.col("pos") + 1).cast("int")))
     other = ~F.col("column").isin(ID_HEADER, LABEL_HEADER)
     per_column = (cells.withColumn("value", F.when(F.col("pos") < F.size("fields"), value))
                   .groupBy("file_name", "pos", "column")

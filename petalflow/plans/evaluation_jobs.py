@@ -7,13 +7,13 @@ to the observation's current label; labels are compared as exact text.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.operators import evaluation as E
-from petalflow.plans.storage import new_folder, write_once
+from petalflow.plans.storage import new_folder, new_part, read_written, write_once
 from petalflow.sources.tables import Tables
 
 AS_OF = datetime(2026, 7, 1)
@@ -83,21 +83,21 @@ def late_label_join(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
 def store_evaluation_reports(counts: DataFrame, reports: str) -> str:
     """Store each run's class report and confusion matrix as a new version of that run's reports.
 
-    Files go to `<reports>/<name>/version=<time>/` with a run_id column;
+    Files go to `<reports>/<name>/version=<time>/.../run=<run_id>/`;
     readers take each run's latest version (`latest_reports`), so a rerun
     replaces what a run shows without deleting earlier files. Returns the
     version written.
     """
-    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    version = new_part("version")
     for name, df in (("class_report", E.class_report(counts)),
                      ("confusion_matrix", E.confusion_matrix(counts))):
-        write_once(df, f"{reports}/{name}/version={version}")
+        write_once(df.withColumn("run", F.col("run_id")).repartition("run"), f"{reports}/{name}/{version}", ("run",))
     return version
 
 
 def latest_reports(spark: SparkSession, reports: str, name: str) -> DataFrame:
     """Each run's rows from its most recently stored version of report `name`."""
-    stored = spark.read.parquet(f"{reports}/{name}")
+    stored = read_written(spark, f"{reports}/{name}", "version=*").drop("run")
     newest = stored.groupBy("run_id").agg(F.max("version").alias("version"))
     return stored.join(newest, ["run_id", "version"])
 

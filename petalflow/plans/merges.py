@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.functions.ordering import first_per_key, latest_first
-from petalflow.plans.storage import committed, list_children, new_folder, write_once
+from petalflow.plans.storage import finished, new_folder, read_attempts, read_written, write_once
 from petalflow.sources.tables import Tables
 
 
@@ -31,49 +31,49 @@ def _increment_path(table: str, increment_id: str | None) -> str:
     return f"{table.rstrip('/')}/increment={increment_id or uuid.uuid4().hex}"
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> str | None:
-    root = f"{table.rstrip('/')}/_snapshots"
-    done = [name for name in list_children(spark, root) if committed(spark, f"{root}/{name}/covers")]
-    return f"{root}/{done[-1]}" if done else None
+def _readable(spark: SparkSession, table: str) -> tuple[str | None, set[str], dict[str, str]]:
+    """(latest snapshot, increments it covers, other finished increments), from one look at the table."""
+    table = table.rstrip("/")
+    increments = {path.rsplit("increment=", 1)[1]: attempt
+                  for path, attempt in finished(spark, f"{table}/increment=*").items()}
+    snapshots = sorted(path.rsplit("/", 1)[0] for path in finished(spark, f"{table}/_snapshots/*/covers"))
+    if not snapshots:
+        return None, set(), increments
+    covered = {r["increment"] for r in read_written(spark, f"{snapshots[-1]}/covers").collect()}
+    return snapshots[-1], covered, {name: path for name, path in increments.items() if name not in covered}
 
 
-def state_parts(spark: SparkSession, table: str) -> DataFrame:
-    """The partial states to fold: the latest snapshot plus every increment it does not cover."""
-    snapshot = _latest_snapshot(spark, table)
-    covered = set()
+def _parts(spark: SparkSession, table: str, snapshot: str | None, increments: dict[str, str]) -> DataFrame:
+    parts = []
+    if increments:
+        parts.append(read_attempts(spark, table.rstrip("/"), list(increments.values())).drop("increment"))
     if snapshot:
-        covered = {r["increment"] for r in spark.read.parquet(f"{snapshot}/covers").collect()}
-    increments = [name for name in list_children(spark, table)
-                  if name.startswith("increment=") and name.split("=", 1)[1] not in covered
-                  and committed(spark, f"{table.rstrip('/')}/{name}")]
-    parts = [spark.read.parquet(f"{table.rstrip('/')}/{name}") for name in increments]
-    if snapshot:
-        parts.append(spark.read.parquet(f"{snapshot}/state"))
+        parts.append(read_written(spark, f"{snapshot}/state"))
     if not parts:
         raise FileNotFoundError(f"{table} holds no increments")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def state_parts(spark: SparkSession, table: str) -> DataFrame:
+    """The partial states to fold: the latest snapshot plus every increment it does not cover."""
+    snapshot, _, increments = _readable(spark, table)
+    return _parts(spark, table, snapshot, increments)
 
 
 def compact(spark: SparkSession, table: str, fold: Callable[[DataFrame], DataFrame]) -> str:
     """Write a snapshot of the folded state of everything readable now; returns its folder.
 
     `fold` must map partial states to partial states of the same schema.
-    The covered list is written last, so an interrupted compaction is ignored
-    by readers. The covered list holds one row per increment, not per key.
+    The state and the covered list come from the same look at the table, so an
+    increment that arrives meanwhile is in neither. The covered list is written
+    last, so an interrupted compaction is ignored by readers. It holds one row
+    per increment, not per key.
     """
-    snapshot = _latest_snapshot(spark, table)
-    covered = []
-    if snapshot:
-        covered = [r["increment"] for r in spark.read.parquet(f"{snapshot}/covers").collect()]
-    covered += [name.split("=", 1)[1] for name in list_children(spark, table)
-                if name.startswith("increment=") and committed(spark, f"{table.rstrip('/')}/{name}")]
+    snapshot, covered, increments = _readable(spark, table)
     target = (f"{table.rstrip('/')}/_snapshots/"
               f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%fZ')}-{uuid.uuid4().hex[:6]}")
-    write_once(fold(state_parts(spark, table)), f"{target}/state")
-    write_once(spark.createDataFrame([(c,) for c in sorted(set(covered))], "increment string"),
+    write_once(fold(_parts(spark, table, snapshot, increments)), f"{target}/state")
+    write_once(spark.createDataFrame([(c,) for c in sorted(covered | set(increments))], "increment string"),
                f"{target}/covers")
     return target
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.operators import runs as R
-from petalflow.plans.storage import exists, new_folder
+from petalflow.plans.storage import finished, new_folder, new_part, read_written, write_once
 from petalflow.sources.tables import Tables
 
 
@@ -14,37 +14,46 @@ def _runs(spark: SparkSession, folder: str) -> DataFrame:
     return R.record_runs(Tables(spark, folder).tracking_log)
 
 
+def stored_runs(spark: SparkSession, table: str) -> DataFrame:
+    """The runs table: of each run, the record written last."""
+    records = read_written(spark, table, "written=*")
+    newest = records.groupBy("run_id").agg(F.max("written").alias("written"))
+    return records.join(newest, ["run_id", "written"]).drop("written")
+
+
 def append_new_runs(runs: DataFrame, table: str) -> int:
-    """Append runs whose run_id is not in the runs table yet; returns how many were added."""
+    """Write runs that the runs table lacks, or holds as not ended yet; returns how many were written."""
     spark = runs.sparkSession
     new = runs
-    if exists(spark, table):
-        new = runs.join(spark.read.parquet(table).select("run_id"), "run_id", "left_anti")
+    if finished(spark, f"{table}/written=*"):
+        known = stored_runs(spark, table).select("run_id", F.col("ended_at").alias("_ended"), F.lit(True).alias("_known"))
+        new = (runs.join(known, "run_id", "left")
+               .where(F.col("_known").isNull() | (F.col("_ended").isNull() & F.col("ended_at").isNotNull()))
+               .drop("_ended", "_known"))
     new = new.cache()
     added = new.count()
-    if added:
-        new.write.mode("append").parquet(table)
+    if added or not finished(spark, f"{table}/written=*"):
+        write_once(new, f"{table}/{new_part('written')}")
     new.unpersist()
     return added
 
 
 def record_runs(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Fold tracking events into run records and append new ones to the runs table."""
+    """Fold tracking events into run records and add new or newly ended ones to the runs table."""
     target = table or f"{new_folder(spark, 'record_runs')}/runs"
     append_new_runs(_runs(spark, folder), target)
-    return spark.read.parquet(target)
+    return stored_runs(spark, target)
 
 
 def merge_experiments(experiments: DataFrame, table: str) -> DataFrame:
     """Add experiments with new names to the table; existing rows never change."""
     spark = experiments.sparkSession
-    stored_cols = ["experiment_name", "experiment_id", "artifact_location", "created_at"]
-    new = experiments.select(*stored_cols)
-    if exists(spark, table):
-        new = new.join(spark.read.parquet(table).select("experiment_name"), "experiment_name",
-                       "left_anti")
-    new.write.mode("append").parquet(table)
-    return spark.read.parquet(table)
+    new = experiments.select("experiment_name", "experiment_id", "artifact_location", "created_at")
+    if finished(spark, f"{table}/written=*"):
+        known = read_written(spark, table, "written=*").select("experiment_name")
+        new = new.join(known, "experiment_name", "left_anti")
+    write_once(new, f"{table}/{new_part('written')}")
+    return read_written(spark, table, "written=*").drop("written")
 
 
 def upsert_experiments(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from petalflow.operators.model import model_labels
 from petalflow.operators.observations import dedupe_observations
 from petalflow.plans import training as Tr
 from petalflow.plans.remote_scoring import process_replies
-from petalflow.plans.storage import new_folder, write_once
+from petalflow.plans.storage import new_folder, read_written, write_once
 from petalflow.sources.tables import Tables
 
 DEFAULT_VERSION = "v2026.04"
@@ -140,16 +140,20 @@ def save_model_with_signature(spark: SparkSession, folder: str,
     return Tr.signature_table(_trained(spark, folder, dataset_version, "save_model_with_signature"))
 
 
+def _model(spark: SparkSession, folder: str, dataset_version: str, job: str, model_path: str | None):
+    """The model saved at `model_path`, or a newly trained and saved one when no path is given."""
+    return Tr.load_model(model_path or _trained(spark, folder, dataset_version, job).model_path)
+
+
 def batch_score_observations(spark: SparkSession, folder: str, dataset_version: str = DEFAULT_VERSION,
-                             store: str | None = None) -> DataFrame:
+                             store: str | None = None, model_path: str | None = None) -> DataFrame:
     """Score every distinct observation with a saved model; write and return the scores."""
-    run = _trained(spark, folder, dataset_version, "batch_score_observations")
-    model = Tr.load_model(run.model_path)
+    model = _model(spark, folder, dataset_version, "batch_score_observations", model_path)
     first = dedupe_observations(Tables(spark, folder).observations)
     scored = Tr.score_rows(model, first, ["obs_id", "station"])
-    target = f"{store or run.folder}/scored_observations"
+    target = f"{store or new_folder(spark, 'batch_score_observations')}/scored_observations"
     write_once(scored, target)
-    return spark.read.parquet(target)
+    return read_written(spark, target)
 
 
 def _numeric(e) -> F.Column:
@@ -181,18 +185,18 @@ def score_requests(model, inbound_requests: DataFrame) -> DataFrame:
     others = staged.where(~scorable).select(
         "request_id", "row_index",
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("row_index").isNull(), F.col("status"))
         .when(~F.col("_match"), "signature_mismatch")
+        .when(F.col("row_index").isNull(), F.col("status"))
         .otherwise("unscorable").alias("status"),
         F.lit(None).cast("string").alias("predicted"))
     return scored.unionByName(others)
 
 
 def score_inbound_requests(spark: SparkSession, folder: str,
-                           dataset_version: str = DEFAULT_VERSION) -> DataFrame:
+                           dataset_version: str = DEFAULT_VERSION, model_path: str | None = None) -> DataFrame:
     """Decode received requests, hold them to the signature and predict each valid row."""
-    run = _trained(spark, folder, dataset_version, "score_inbound_requests")
-    return score_requests(Tr.load_model(run.model_path), Tables(spark, folder).inbound_requests)
+    model = _model(spark, folder, dataset_version, "score_inbound_requests", model_path)
+    return score_requests(model, Tables(spark, folder).inbound_requests)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

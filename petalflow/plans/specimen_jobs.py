@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from petalflow.operators import specimens as S
 from petalflow.operators import splitting as P
-from petalflow.plans.storage import new_folder, write_once
+from petalflow.plans.storage import new_folder, read_written, write_once
 from petalflow.sources.tables import Tables
 
 DEFAULT_VERSION = "v2026.04"
@@ -26,10 +26,10 @@ def quarantine_specimens(spark: SparkSession, folder: str, store: str | None = N
     out = store or new_folder(spark, "quarantine_specimens")
     staged = S.with_quarantine_reason(_specimens(spark, folder))
     write_once(staged, f"{out}/staged")
-    staged = spark.read.parquet(f"{out}/staged")
+    staged = read_written(spark, f"{out}/staged")
     write_once(staged.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
     write_once(staged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    return read_written(spark, f"{out}/quarantine")
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from petalflow.session import work_root
 
@@ -41,35 +43,65 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(p))
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to `path` finished (its _SUCCESS marker exists)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+def finished(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """For each folder that matches `pattern` (a path or glob), its first finished attempt.
+
+    One listing finds them all, however many folders match.
+    """
+    fs, p = _fs_path(spark, f"{pattern.rstrip('/')}/attempt=*/_SUCCESS")
+    attempts = sorted(str(marker.getPath().getParent()) for marker in fs.globStatus(p) or ())
+    found: dict[str, str] = {}
+    for attempt in attempts:
+        found.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    return found
 
 
-class UnfinishedOutput(RuntimeError):
-    """An output folder exists without a finished write; it is left for an operator to inspect."""
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a `write_once` to `path` finished."""
+    return bool(finished(spark, path))
 
 
 def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
-    """Write `df` as Parquet to `path` unless a finished write is already there.
+    """Write `df` as Parquet under `path` unless a finished write is already there.
 
-    Returns True when it wrote. A replayed micro-batch or a rerun after a
-    stop therefore never adds the same output twice. Nothing is ever deleted:
-    a folder left by a write that never finished raises UnfinishedOutput.
+    Returns True when it wrote. Every attempt has a folder of its own, and
+    readers take a finished one (`read_written`). A write that was cut off is
+    therefore simply done again, a replay adds nothing, and nothing is deleted.
     """
-    spark = df.sparkSession
-    if committed(spark, path):
+    if committed(df.sparkSession, path):
         return False
-    if exists(spark, path):
-        raise UnfinishedOutput(f"{path} holds an unfinished write; inspect and remove it to retry")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
     return True
 
 
+def read_written(spark: SparkSession, root: str, pattern: str = "", schema: StructType | None = None) -> DataFrame:
+    """Read what `write_once` finished at `root`, or at all folders `pattern` below it.
+
+    Folder names of the form `name=value` below `root` become columns.
+    Raises FileNotFoundError when nothing is finished.
+    """
+    root = root.rstrip("/")
+    attempts = finished(spark, f"{root}/{pattern}" if pattern else root)
+    if not attempts:
+        raise FileNotFoundError(f"{root}/{pattern} holds no finished write")
+    return read_attempts(spark, root, list(attempts.values()), schema)
+
+
+def read_attempts(spark: SparkSession, root: str, attempts: list[str], schema: StructType | None = None) -> DataFrame:
+    """Read finished attempts below `root` in one scan."""
+    reader = spark.read.option("basePath", root)
+    return (reader.schema(schema) if schema else reader).parquet(*attempts).drop("attempt")
+
+
 def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A fresh folder for one run of a job under the shared work folder."""
     base = (root or work_root(spark)).rstrip("/")
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def new_part(name: str) -> str:
+    """A folder name `name=<time>-<random>` for one more part of a table; later parts sort last."""
+    return f"{name}=t{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"

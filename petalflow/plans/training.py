@@ -28,7 +28,7 @@ from petalflow.operators.model import ForestSettings, fit_forest, predict
 from petalflow.operators.specimens import (first_failing_check, validate_table,
                                            with_quarantine_reason)
 from petalflow.operators.splitting import feature_list_json, split_quotas, stratified_split
-from petalflow.plans.storage import write_once
+from petalflow.plans.storage import new_part, read_written, write_once
 
 METRICS = ("accuracy", "precision_weighted", "recall_weighted", "f1_weighted")
 EXPERIMENT = "specimen-classifier"
@@ -78,6 +78,18 @@ def version_rows(specimens: DataFrame, dataset_version: str) -> DataFrame:
     return specimens.where(F.col("dataset_version") == dataset_version)
 
 
+def staged_specimens(specimens: DataFrame, store: str) -> DataFrame:
+    """Every distinct specimen row with its quarantine reason, written once and laid out by version.
+
+    An id is reused when another row of any version has it, so the whole table
+    is cleaned before a version is picked; jobs on several versions share it.
+    """
+    staged = with_quarantine_reason(specimens)
+    folder = f"{store.rstrip('/')}/specimens-{uuid.uuid4().hex[:12]}"
+    write_once(staged, folder, ("dataset_version",))
+    return read_written(specimens.sparkSession, folder, schema=staged.schema)
+
+
 def check_clean_rows(clean: DataFrame) -> None:
     """Raise TableCheckFailed naming the first failing table check."""
     table = clean.select("dataset_version", "id", *FEATURES, "species")
@@ -132,33 +144,28 @@ def load_model(model_path: str) -> PipelineModel:
 def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
                        settings: TrainingSettings = TrainingSettings(),
                        experiment: str = EXPERIMENT, verify: bool = True,
-                       record: bool = True) -> TrainingRun:
+                       record: bool = True, staged: DataFrame | None = None) -> TrainingRun:
     """Run the whole training flow for one dataset version; see the module docstring.
 
     With `record=False` the run record is not appended; the caller appends it
     (`append_run_records`), for example once for several concurrent runs.
+    `staged` passes on the result of `staged_specimens` when it already exists.
     """
     spark = specimens.sparkSession
-    # The staged rows, quotas and scored pairs are each read several times in
-    # this flow; persisting them (memory, spilling to disk) computes each once.
-    # A lost executor's blocks are recomputed from lineage.
-    reasons = with_quarantine_reason(version_rows(specimens, dataset_version)).persist()
+    reasons = version_rows(staged if staged is not None else staged_specimens(specimens, store), dataset_version)
     clean = reasons.where(F.col("reason").isNull()).drop("reason")
-    try:
-        check_clean_rows(clean)
-        quotas = split_quotas(clean, settings.test_fraction).persist()
-        if quotas.limit(1).count() == 0:
-            raise SplitImpossible(
-                f"version {dataset_version} cannot be split with every class on both sides")
-        run_id = uuid.uuid4().hex
-        folder = f"{store.rstrip('/')}/runs/{run_id}"
-        write_once(reasons.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
-        split = (stratified_split(clean, quotas, settings.forest.seed)
-                 .join(clean.select("id", *FEATURES), "id"))
-        write_once(split, f"{folder}/split")
-    finally:
-        reasons.unpersist()
-    split = spark.read.parquet(f"{folder}/split")
+    check_clean_rows(clean)
+    # Quotas and scored pairs are small and read several times; a lost
+    # executor's blocks are recomputed from the stored rows.
+    quotas = split_quotas(clean, settings.test_fraction).persist()
+    if quotas.limit(1).count() == 0:
+        raise SplitImpossible(
+            f"version {dataset_version} cannot be split with every class on both sides")
+    run_id = uuid.uuid4().hex
+    folder = f"{store.rstrip('/')}/runs/{run_id}"
+    write_once(reasons.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    write_once(stratified_split(clean, quotas, settings.forest.seed, keep=FEATURES), f"{folder}/split")
+    split = read_written(spark, f"{folder}/split")
     train = split.where(F.col("split") == "train")
     model = fit_forest(train, settings=settings.forest)
     pairs = scored_split(model, split).persist()
@@ -227,7 +234,7 @@ def append_run_records(spark: SparkSession, runs: list[TrainingRun], records: st
              {k: float(v) for k, v in run.metric_values.items()}, f"{run.model_path}/model", now, now)
             for run in runs]
     if rows:
-        spark.createDataFrame(rows, RUN_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(records)
+        write_once(spark.createDataFrame(rows, RUN_RECORD_SCHEMA).coalesce(1), f"{records}/{new_part('written')}")
 
 
 def reload_disagreements(run: TrainingRun) -> int:
@@ -261,7 +268,7 @@ def named_split_metrics(run: TrainingRun) -> DataFrame:
 
 def signature_table(run: TrainingRun) -> DataFrame:
     """The stored signature of the run's model."""
-    return run.split.sparkSession.read.parquet(f"{run.model_path}/signature")
+    return read_written(run.split.sparkSession, f"{run.model_path}/signature")
 
 
 def train_per_dataset_version(specimens: DataFrame, store: str,
@@ -274,13 +281,14 @@ def train_per_dataset_version(specimens: DataFrame, store: str,
     of all trained versions are appended together at the end.
     """
     spark = specimens.sparkSession
-    versions = [r[0] for r in specimens.select("dataset_version").distinct()
+    staged = staged_specimens(specimens, store)
+    versions = [r[0] for r in staged.select("dataset_version").distinct()
                 .orderBy("dataset_version").collect()]
 
     def one(version: str):
         try:
             return version, train_and_evaluate(specimens, version, store, settings, verify=False,
-                                               record=False)
+                                               record=False, staged=staged)
         except (TableCheckFailed, SplitImpossible) as failure:
             return version, failure
 
@@ -308,7 +316,7 @@ def seed_sensitivity(specimens: DataFrame, dataset_version: str, seeds=range(1,
     `parallel` of them run at once from driver threads and share the cluster.
     """
     spark = specimens.sparkSession
-    clean = with_quarantine_reason(version_rows(specimens, dataset_version)) \
+    clean = version_rows(with_quarantine_reason(specimens), dataset_version) \
         .where(F.col("reason").isNull()).drop("reason").persist()
     quotas = split_quotas(clean, settings.test_fraction).persist()
 
@@ -316,7 +324,7 @@ def seed_sensitivity(specimens: DataFrame, dataset_version: str, seeds=range(1,
         forest = ForestSettings(settings.forest.n_estimators, settings.forest.max_depth, seed,
                                 settings.forest.max_bins, settings.forest.feature_subset,
                                 settings.forest.impurity)
-        split = stratified_split(clean, quotas, seed).join(clean.select("id", *FEATURES), "id").persist()
+        split = stratified_split(clean, quotas, seed, keep=FEATURES).persist()
         try:
             model = fit_forest(split.where(F.col("split") == "train"), settings=forest)
             test = scored_split(model, split.where(F.col("split") == "test"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.operators import uploads as U
-from petalflow.plans.storage import exists, new_folder, require_path
+from petalflow.plans.storage import finished, new_folder, new_part, read_written, require_path, write_once
+from petalflow.plans.training import METRICS, train_and_evaluate
 from petalflow.sources.tables import Tables
 from petalflow.sources.text_lines import read_lines
 
@@ -24,15 +25,15 @@ def validate_specimen_files(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_uploads(lines: DataFrame, training_table: str, rejected_table: str) -> DataFrame:
     """Append accepted files' ok rows to the training table and record rejected files.
 
-    Files already present in either table are skipped, so a rerun, or a run
-    after a stop part way through, adds nothing twice. Each table is written
-    by one job, whose commit makes the whole append visible at once.
+    Each run adds one part to each table, and only finished parts are read.
+    Files that either table holds are skipped, so a rerun, or a run after a
+    stop part way through, adds nothing twice and leaves nothing out.
     """
     spark = lines.sparkSession
     done = None
     for table in (training_table, rejected_table):
-        if exists(spark, table):
-            seen = spark.read.parquet(table).select("file_name").distinct()
+        if finished(spark, f"{table}/ingested=*"):
+            seen = read_written(spark, table, "ingested=*").select("file_name").distinct()
             done = seen if done is None else done.unionByName(seen)
     pending = lines if done is None else lines.join(done, "file_name", "left_anti")
     pending = pending.cache()
@@ -42,11 +43,28 @@ def ingest_uploads(lines: DataFrame, training_table: str, rejected_table: str) -
                 .join(verdicts.where("passed").select("file_name"), "file_name", "left_semi")
                 .where(F.col("status") == "ok")
                 .select("file_name", "line_no", "id", *U.FEATURES, "species"))
-    accepted.write.mode("append").parquet(training_table)
-    rejected.write.mode("append").parquet(rejected_table)
+    write_once(accepted, f"{training_table}/{new_part('ingested')}")
+    write_once(rejected, f"{rejected_table}/{new_part('ingested')}")
     pending.unpersist()
     verdicts.unpersist()
-    return spark.read.parquet(training_table)
+    return read_written(spark, training_table, "ingested=*").drop("ingested")
+
+
+def as_dataset_version(uploaded: DataFrame, dataset_version: str) -> DataFrame:
+    """Ingested rows as training rows of one dataset version; uploads carry no time and no notes."""
+    return uploaded.select("id", F.lit(dataset_version).alias("dataset_version"), *U.FEATURES, "species",
+                           F.lit(None).cast("timestamp_ntz").alias("collected_at"),
+                           F.lit(None).cast("string").alias("notes"))
+
+
+def train_from_uploads(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """From uploaded files to a model: gate the files, then train on all accepted rows as version 'uploads'."""
+    out = store or new_folder(spark, "train_from_uploads")
+    uploaded = ingest_uploads(Tables(spark, folder).specimen_lines, f"{out}/training_rows", f"{out}/rejected_files")
+    run = train_and_evaluate(as_dataset_version(uploaded, "uploads"), "uploads", out, verify=False)
+    rows = F.when(F.col("split") == "train", int(run.params["train_rows"])).otherwise(int(run.params["test_rows"]))
+    return (run.metrics.groupBy("split").pivot("metric", list(METRICS)).agg(F.first("value"))
+            .select("split", rows.cast("long").alias("rows"), *METRICS))
 
 
 def ingest_specimen_uploads(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -105,7 +105,7 @@ def reply_outcomes_hourly(spark: SparkSession, source: str, table: str, checkpoi
     """Distinct replies per hour of sending and outcome code, however late rows arrive."""
     stream = read_stream(spark, source, REPLY_SCHEMA, max_files)
     coded = (with_reply_code(stream.dropDuplicates(["reply_id"]))
-             .select(F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("window_start"), "code"))
+             .select(F.window("sent_at", "1 hour").start.cast("timestamp_ntz").alias("window_start"), "code"))
 
     def counts(batch: DataFrame) -> DataFrame:
         return batch.groupBy("window_start", "code").agg(F.count(F.lit(1)).alias("replies"))

@@ -1,7 +1,8 @@
 """Exactly-once outputs for micro-batch streams.
 
 Each micro-batch is written to its own folder, `batch=<id>`, at most once:
-a batch replayed after a restart finds its folder committed and is skipped.
+a batch replayed after a restart finds its folder finished and is skipped, and
+one that was cut off is written again beside what it left.
 Two ways to read the result back:
 
 * `read_latest`: the row of each key from the latest batch, for streams that
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.functions.ordering import first_per_key
-from petalflow.plans.storage import exists, write_once
+from petalflow.plans.storage import finished, read_attempts, write_once
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -30,9 +31,10 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 
 def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not exists(spark, path):
+    batches = finished(spark, f"{path.rstrip('/')}/batch=*")
+    if not batches:
         return spark.createDataFrame([], f"{schema}, batch long")
-    return spark.read.parquet(path)
+    return read_attempts(spark, path.rstrip("/"), list(batches.values()))
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],

@@ -23,12 +23,14 @@ def ingest_observations_stream(spark: SparkSession, folder: str) -> DataFrame:
                                  f"{out}/checkpoint")
 
 
-def score_stream(spark: SparkSession, folder: str, dataset_version: str = DEFAULT_VERSION) -> DataFrame:
-    """Train and save the version's model, then score the observations stream with it."""
+def score_stream(spark: SparkSession, folder: str, dataset_version: str = DEFAULT_VERSION,
+                 model_path: str | None = None) -> DataFrame:
+    """Score the observations stream with the model saved at `model_path`, or with a newly trained one."""
     out = new_folder(spark, "score_stream")
-    run = Tr.train_and_evaluate(Tables(spark, folder).specimens, dataset_version, f"{out}/training",
-                                verify=False)
-    return S.score_observations(spark, _source(folder, "observations"), run.model_path,
+    if model_path is None:
+        model_path = Tr.train_and_evaluate(Tables(spark, folder).specimens, dataset_version, f"{out}/training",
+                                           verify=False).model_path
+    return S.score_observations(spark, _source(folder, "observations"), model_path,
                                 f"{out}/table", f"{out}/checkpoint")
 
 

@@ -94,10 +94,10 @@ def test_histogram_counts_every_finite_value(spark, odd):
     assert {r[0]: r[1] for r in hist.collect()} == {r[0]: r[1] for r in finite.collect()}
 
 
-def test_sketch_mode_stays_close(spark, odd):
+def test_sketch_stays_close(spark, odd):
     obs = spark.read.parquet(f"{odd}/observations.parquet")
-    exact = {(r[0], r[1]): r[2] for r in O.distinct_observations(obs).collect()}
-    sketch = {(r[0], r[1]): r[2] for r in O.distinct_observations(obs, rsd=0.02).collect()}
+    exact = {(r[0], r[1]): r[2] for r in obs.groupBy("station", F.to_date("received_at")).agg(
+        F.count_distinct("obs_id")).collect()}
+    sketch = {(r[0], r[1]): r[2] for r in O.distinct_observations(obs).collect()}
     assert exact.keys() == sketch.keys()
-    total_exact, total_sketch = sum(exact.values()), sum(sketch.values())
-    assert abs(total_sketch - total_exact) <= 0.02 * total_exact
+    assert all(abs(sketch[k] - n) <= 0.05 * n for k, n in exact.items())

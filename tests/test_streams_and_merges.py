@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
+from pyspark.sql import functions as F
 
 from compare import compare, duck, normalise
 from petalflow.operators import observations as O
@@ -70,3 +73,27 @@ def test_compaction_keeps_the_table(spark, odd, scratch):
     assert normalise([tuple(r) for r in M.current_predictions(spark, f"{scratch}/p").collect()]) == before_p
     M.compact_labels(spark, f"{scratch}/l")
     assert normalise([tuple(r) for r in M.current_labels(spark, f"{scratch}/l").collect()]) == before_l
+
+
+def test_a_stopped_batch_write_is_completed(spark, odd, scratch):
+    df = spark.read.parquet(f"{odd}/observations.parquet")
+    df.write.parquet(f"{scratch}/source")
+    # What a stop during the first batch leaves: some rows, no success marker. Made up for the test.
+    O.dedupe_observations(df).limit(3).write.parquet(f"{scratch}/table/batch=0/attempt=0")
+    os.remove(f"{scratch}/table/batch=0/attempt=0/_SUCCESS")
+    got = S.ingest_observations(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck")
+    assert normalise([tuple(r) for r in got.collect()]) == normalise(
+        [tuple(r) for r in O.dedupe_observations(df).collect()])
+
+
+def test_hours_ignore_the_session_zone(spark, odd, scratch):
+    reply = spark.read.parquet(f"{odd}/endpoint_replies.parquet").limit(1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist on New York clocks on this day.
+        reply.withColumn("sent_at", F.lit("2026-03-08 02:30:00").cast("timestamp_ntz")).write.parquet(f"{scratch}/source")
+        got = S.reply_outcomes_hourly(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert str(got["window_start"]) == "2026-03-08 02:00:00"

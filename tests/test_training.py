@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from compare import normalise
 from petalflow.operators.observations import dedupe_observations
+from petalflow.plans import scoring_jobs
 from petalflow.plans import training as Tr
+from petalflow.plans.storage import read_written
 from petalflow.streaming import jobs as S
 
 SCHEMA = ("id long, dataset_version string, sepal_length_cm double, sepal_width_cm double, "
@@ -64,11 +66,11 @@ def test_split_follows_quotas(run):
 def test_reload_and_records(run, spark):
     r, store = run
     assert r.disagreements == 0
-    record = spark.read.parquet(f"{store}/run_records").collect()
+    record = read_written(spark, f"{store}/run_records", "written=*").collect()
     assert len(record) == 1
     assert len(record[0]["params"]) == 9 and len(record[0]["tags"]) == 6 and len(record[0]["metrics"]) == 8
     signature = [(x["role"], x["position"], x["column_name"]) for x in
-                 spark.read.parquet(f"{r.model_path}/signature").orderBy("role", "position").collect()]
+                 read_written(spark, f"{r.model_path}/signature").orderBy("role", "position").collect()]
     assert signature[-1] == ("output", 1, "prediction") and len(signature) == 5
     assert spark.read.parquet(f"{r.model_path}/input_example").count() == 5
     reasons = {x["reason"] for x in spark.read.parquet(f"{r.folder}/quarantine").collect()}
@@ -124,7 +126,7 @@ def test_every_version_trained_or_rejected(spark, tmp_path):
     assert len(trained) == 8 and {r["status"] for r in trained} == {"trained"}
     rejected = [tuple(r) for r in out if r["dataset_version"] == "single"]
     assert rejected == [("single", "rejected", 5, None, None, None)]
-    assert spark.read.parquet(f"{tmp_path}/run_records").count() == 1
+    assert read_written(spark, f"{tmp_path}/run_records", "written=*").count() == 1
 
 
 def test_serving_statuses(run, spark):
@@ -151,6 +153,51 @@ def test_model_beats_majority_class(run, spark):
     r, _ = run
     from petalflow.operators.specimens import clean_specimens
     from petalflow.operators.splitting import majority_baseline, split_quotas
-    clean = clean_specimens(_specimens(spark).where("dataset_version = 'good'"))
+    clean = clean_specimens(_specimens(spark)).where("dataset_version = 'good'")
     baseline = majority_baseline(split_quotas(clean)).first()["baseline_accuracy"]
     assert r.metric_values["test_accuracy"] > baseline
+
+
+def test_an_id_used_in_another_version_trains_in_neither(spark, tmp_path):
+    rows = _specimens(spark)
+    other = spark.createDataFrame([(7, "other", 5.0, 3.0, 1.0, 0.2, "aurora", datetime(2026, 3, 1), None)], SCHEMA)
+    r = Tr.train_and_evaluate(rows.unionByName(other), "good", str(tmp_path), verify=False)
+    assert r.split.where("id = 7").count() == 0
+    assert r.split.count() == 178
+
+
+def test_train_rows_follow_the_quotas_of_the_whole_table(spark, sf001, tmp_path):
+    from petalflow.plans import specimen_jobs
+    quotas = specimen_jobs.split_quotas(spark, sf001).where("dataset_version = 'v2026.06'").agg(
+        F.sum("train_rows"), F.sum("test_rows")).first()
+    specimens = spark.read.parquet(f"{sf001}/specimens.parquet")
+    r = Tr.train_and_evaluate(specimens, "v2026.06", str(tmp_path), verify=False)
+    sizes = {x["split"]: x["count"] for x in r.split.groupBy("split").count().collect()}
+    assert (sizes["train"], sizes["test"]) == tuple(quotas)
+
+
+def test_a_saved_model_scores_without_training(run, spark, odd, monkeypatch):
+    r, _ = run
+    monkeypatch.setattr(Tr, "train_and_evaluate", lambda *a, **k: pytest.fail("trained again"))
+    first = scoring_jobs.batch_score_observations(spark, odd, model_path=r.model_path)
+    again = scoring_jobs.batch_score_observations(spark, odd, model_path=r.model_path)
+    assert normalise([tuple(x) for x in first.collect()]) == normalise([tuple(x) for x in again.collect()])
+    assert scoring_jobs.score_inbound_requests(spark, odd, model_path=r.model_path).count() > 0
+
+
+def test_forest_description(spark, sf001):
+    rows = scoring_jobs.train_forest(spark, sf001).collect()
+    assert len(rows) == 4 and {x["trees"] for x in rows} == {100} and {x["max_depth"] for x in rows} == {4}
+    assert sum(x["importance"] for x in rows) == pytest.approx(1.0)
+
+
+def test_an_empty_request_with_other_columns_breaks_the_signature(run, spark):
+    r, _ = run
+    # Request bodies made up for the test.
+    bodies = [(1, '{"dataframe_split": {"columns": ["sepal_length"], "data": []}}'),
+              (2, '{"dataframe_split": {"columns": ["sepal_length_cm", "sepal_width_cm", "petal_length_cm", '
+                  '"petal_width_cm"], "data": []}}')]
+    requests = spark.createDataFrame([(i, datetime(2026, 3, 1), "caller", body) for i, body in bodies],
+                                     "request_id long, received_at timestamp_ntz, client string, body string")
+    got = {x["request_id"]: x["status"] for x in scoring_jobs.score_requests(r.model, requests).collect()}
+    assert got == {1: "signature_mismatch", 2: "ok"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -9,6 +11,7 @@ import csv_reference as ref
 from compare import normalise
 from petalflow.operators import uploads as U
 from petalflow.plans import upload_jobs
+from petalflow.plans.storage import read_written
 
 
 def _lines(folder):
@@ -67,7 +70,7 @@ def test_ingest_twice_adds_nothing(spark, odd, scratch):
     first = upload_jobs.ingest_uploads(lines, f"{scratch}/rows", f"{scratch}/rejected").count()
     again = upload_jobs.ingest_uploads(lines, f"{scratch}/rows", f"{scratch}/rejected").count()
     assert first == again
-    rows = normalise([tuple(r) for r in spark.read.parquet(f"{scratch}/rows").collect()])
+    rows = normalise([tuple(r) for r in read_written(spark, f"{scratch}/rows", "ingested=*").drop("ingested").collect()])
     passed = {r[0] for r in ref.validate(_lines(odd)) if r[2]}
     expected = [(r[0], r[1], *r[3:9]) for r in ref.load(_lines(odd)) if r[0] in passed and r[2] == "ok"]
     assert rows == normalise(expected)
@@ -95,8 +98,8 @@ def test_ingest_after_a_partial_run_leaves_the_same_rows(spark, odd, scratch):
     upload_jobs.ingest_uploads(lines, f"{scratch}/a_rows", f"{scratch}/a_rejected")
     upload_jobs.ingest_uploads(lines, f"{scratch}/b_rows", f"{scratch}/b_rejected")
     for name in ("rows", "rejected"):
-        a = normalise([tuple(r) for r in spark.read.parquet(f"{scratch}/a_{name}").collect()])
-        b = normalise([tuple(r) for r in spark.read.parquet(f"{scratch}/b_{name}").collect()])
+        a = normalise([tuple(r) for r in read_written(spark, f"{scratch}/a_{name}", "ingested=*").drop("ingested").collect()])
+        b = normalise([tuple(r) for r in read_written(spark, f"{scratch}/b_{name}", "ingested=*").drop("ingested").collect()])
         assert a == b
 
 
@@ -139,3 +142,32 @@ def test_line_numbers_across_many_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted(want)
+
+
+def test_short_lines_and_many_quotes(spark):
+    # Made-up lines: short by one, two and all fields; quotes in mid-field; a very long quoted field.
+    long_field = '"' + "a," * 20 + '""' * 50_000 + '"'
+    df = _frame(spark, {"f.csv": ["Id,SepalLengthCm,Species,Notes", "1,5.0,a", "2,5.0", "3", '4,5.0,b,x"y,z"w',
+                                  f"5,5.0,c,{long_field}", '6,5.0,d,""']})
+    got = {r["line_no"]: r for r in U.load_specimen_csv(df).collect()}
+    assert [got[n]["status"] for n in (2, 3, 4, 5, 6)] == ["ragged"] * 3 + ["ok"] * 2
+    assert got[2]["id"] is None and got[5]["notes"] == "xy,zw"
+    assert got[6]["notes"] == "a," * 20 + '"' * 50_000
+    assert got[7]["notes"] is None
+    assert U.validate_specimen_files(df).first()["failed_check"] == 4
+
+
+def test_a_stopped_ingestion_is_completed(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/specimen_lines.parquet")
+    # What a run leaves that was stopped while it wrote: some rows, no success marker. Made up for the test.
+    U.accepted_rows(lines).limit(5).write.parquet(f"{scratch}/rows/ingested=t0/attempt=0")
+    os.remove(f"{scratch}/rows/ingested=t0/attempt=0/_SUCCESS")
+    got = upload_jobs.ingest_uploads(lines, f"{scratch}/rows", f"{scratch}/rejected")
+    assert normalise([tuple(r) for r in got.collect()]) == normalise(
+        [tuple(r) for r in U.accepted_rows(lines).collect()])
+
+
+def test_from_files_to_metrics(spark, sf001):
+    rows = {r["split"]: r for r in upload_jobs.train_from_uploads(spark, sf001).collect()}
+    assert set(rows) == {"train", "test"} and rows["train"]["rows"] > rows["test"]["rows"] > 0
+    assert all(0 <= rows[s][m] <= 1 for s in rows for m in upload_jobs.METRICS)
