@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalflow.llm.steps import stored
+from petalflow.llm.steps import open_table, stored
 from petalflow.llm.toxicity import letter_table
 from petalflow.llm.words import BASE, BASE_INVERSE, mixed, powers, window_hashes
-from petalflow.sources.tables import read_table
 
 #: Tokens per template window, and how many of them must be plain words.
 WINDOW, PLAIN = 8, 5
@@ -165,4 +164,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """All documents that hold a benchmark question, with the question."""
-    return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return contaminated(open_table(spark, folder, "documents"), open_table(spark, folder, "benchmark"))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.llm.labelled import fold
+from petalflow.llm.steps import open_table
 from petalflow.llm.toxicity import letter_table
-from petalflow.sources.tables import read_table
 
 #: Documents per language to learn from, on average, and the longest text among them.
 PER_LANGUAGE, LONGEST = 800, 50_000
@@ -156,7 +156,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Main language of every document, learned from documents outside the held-out fold."""
-    docs = read_table(spark, folder, "documents")
+    docs = open_table(spark, folder, "documents")
     model = learn(docs.filter(fold(F.col("doc_id"), FOLDS) != HELD_OUT))
     return identify(docs, model).select(
         "doc_id", F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"),

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petalflow.llm.steps import stored
-from petalflow.sources.tables import read_table
+from petalflow.llm.steps import open_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Relative weights dealt to the sources in name order, over and over.
@@ -105,5 +104,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    docs = open_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return with_taken(stored(docs, "mix-documents")).select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.llm.components import components
-from petalflow.llm.steps import in_tiles, split_by_members, stored
+from petalflow.llm.steps import in_tiles, open_table, split_by_members, stored
 from petalflow.llm.words import mixed, powers, shingle_sets
-from petalflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -174,4 +173,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Component and keep flag of every document, to remove near copies."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(open_table(spark, folder, "documents"))

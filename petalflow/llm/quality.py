@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.llm.labelled import fold, labelled_sample, logistic, logistic_fit
-from petalflow.sources.tables import read_table
+from petalflow.llm.steps import open_table
 
 #: Documents of each label to learn from, and the longest text among them.
 PER_CLASS, LONGEST = 2_000, 50_000
@@ -108,8 +108,8 @@ def score_documents(docs: DataFrame, model: CompressionModel) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from labelled documents outside the held-out fold."""
-    docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("label"))
+    docs = open_table(spark, folder, "documents")
+    labels = open_table(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("label"))
     model = fit(*labelled_sample(docs, labels.filter(fold(F.col("doc_id"), FOLDS) != HELD_OUT), PER_CLASS, LONGEST))
     return score_documents(docs, model).select(
         "doc_id", F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"), "score",

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalflow.llm.steps import in_tiles, split_by_members, stored
+from petalflow.llm.steps import in_tiles, open_table, split_by_members, stored
 from petalflow.llm.words import BASE, BASE_INVERSE, mixed, powers, text_chunks
-from petalflow.sources.tables import read_table
 
 LENGTH, ANCHOR = 200, 50
 #: Strips that one task takes, and bytes of text per suffix array.
@@ -300,6 +299,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without repeated passages, as sizes and a digest."""
-    return without_repeats(read_table(spark, folder, "documents")).select(
+    return without_repeats(open_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petalflow.llm.steps import running_total, stored
-from petalflow.sources.tables import read_table
+from petalflow.llm.steps import open_table, running_total, stored
 
 SHARDS = 40
 #: Pieces per shard into which the copies of one text may be cut, so that a text
@@ -116,7 +115,7 @@ def text_size(text: Column) -> Column:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and the place in it of every document, by even bytes; copies of a text share a shard."""
     text = F.col("text")
-    docs = read_table(spark, folder, "documents").select(
+    docs = open_table(spark, folder, "documents").select(
         "doc_id", text_size(text).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         text_link(text).alias("link"))
     docs = stored(docs, "shard-documents")

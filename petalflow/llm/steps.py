@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petalflow.plans.storage import new_folder
+from petalflow.session import share_package_path
+from petalflow.sources.tables import read_table
+
+
+def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table for jobs that run Python on executors."""
+    share_package_path(spark)
+    return read_table(spark, folder, name)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from petalflow.llm.labelled import fold, labelled_sample
-from petalflow.sources.tables import read_table
+from petalflow.llm.steps import open_table
 
 #: Documents of each label to learn from, and the longest text among them.
 PER_CLASS, LONGEST = 2_500, 50_000
@@ -312,8 +312,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from labelled documents outside the held-out fold."""
-    docs = read_table(spark, folder, "documents")
-    model = learn(docs, read_table(spark, folder, "labels"))
+    docs = open_table(spark, folder, "documents")
+    model = learn(docs, open_table(spark, folder, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"), "score",
         F.when(F.col("score") >= THRESHOLD, 1).otherwise(0).alias("predicted"))

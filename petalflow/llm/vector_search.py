@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalflow.llm.steps import stored
-from petalflow.sources.tables import read_table
+from petalflow.llm.steps import open_table, stored
 
 NEIGHBOURS = 10
 SCALE = 1024
@@ -131,4 +130,4 @@ def top_matches(rows: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFr
 
 def embedding_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar vectors of every hundredth embedding, over all embeddings."""
-    return top_matches(read_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+    return top_matches(open_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
