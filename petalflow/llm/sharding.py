@@ -11,6 +11,8 @@ SHARDS = 40
 #: Pieces per shard into which the copies of one text may be cut, so that a text
 #: with a third of all rows can still be spread evenly.
 PIECES = 64
+#: How far over its even share a shard may fill up while groups gather; the last step evens it out.
+SLACK = 1.25
 
 
 def _pick(values: dict[int, float], index: Column) -> Column:
@@ -37,12 +39,10 @@ def propagate_labels(units: DataFrame, shards: int, capacity: float, rounds: int
         votes = (units.groupBy("link", "shard").agg(F.sum("bytes").alias("votes"))
                  .withColumn("open", _pick(room, F.col("shard")) > 0))
         group = Window.partitionBy("link")
-        best = F.max(F.when(F.col("open"), F.struct("votes", (-F.col("shard")).alias("turned")))).over(group)
-        votes = votes.withColumn("best", best)
-        target = -F.col("best.turned")
-        moves = (F.col("best.votes") > F.col("votes")) | (
-            (F.col("best.votes") == F.col("votes")) & (target < F.col("shard")))
-        plan = votes.filter(moves).select("link", "shard", target.alias("target"))
+        # Ties go by a hash, so that no shard draws more groups than another.
+        ranked = votes.withColumn("rank", F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard"))
+        ranked = ranked.withColumn("best", F.max(F.when(F.col("open"), F.col("rank"))).over(group))
+        plan = ranked.filter("best > rank").select("link", "shard", F.col("best.shard").alias("target"))
         proposed = stored(units.join(plan, ["link", "shard"], "left"), "shard-proposals")
         inflow = _per_shard(proposed, "target", "bytes", shards)
         if not any(inflow.values()):
@@ -59,7 +59,7 @@ def assign_units(units: DataFrame, shards: int) -> DataFrame:
     total, rows = units.agg(F.sum("bytes"), F.count(F.lit(1))).first()
     capacity = float(total or 0) / shards
     units = units.withColumn("shard", F.pmod("piece", F.lit(shards)).cast("int"))
-    linked = propagate_labels(units.filter("linked"), shards, capacity)
+    linked = propagate_labels(units.filter("linked"), shards, SLACK * capacity)
     # Linked units come first in each shard, then single ones from large to small, so
     # those that give way to even out sizes are small and cut no link.
     ordered = linked.unionByName(units.filter("NOT linked")).withColumns({
