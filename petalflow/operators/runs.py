@@ -123,3 +123,20 @@ def experiment_run_counts(runs: DataFrame) -> DataFrame:
                  F.count_if(status == "FAILED").alias("failed"),
                  F.count_if(~F.coalesce(status.isin("FINISHED", "FAILED"), F.lit(False))).alias("open"),
                  F.max("started_at").alias("last_started_at")))
+
+
+#: What makes two runs the same configuration: parameters, and the tag of the code version.
+CONFIGURATION = ("dataset_version", "n_estimators", "max_depth", "random_state", "test_size")
+
+
+def rerun_reproducibility(runs: DataFrame) -> DataFrame:
+    """Per configuration of finished runs: did repeating it give exactly the same metrics?"""
+    keys = [F.try_element_at("tags", F.lit("project_version")).alias("project_version"),
+            *[F.try_element_at("params", F.lit(name)).alias(name) for name in CONFIGURATION]]
+    f1 = F.try_element_at("metrics", F.lit("test_f1_weighted"))
+    rows = runs.where(F.col("status") == "FINISHED").select(
+        *keys, F.array_sort(F.map_entries("metrics")).alias("metrics"), F.when(~F.isnan(f1), f1).alias("f1"))
+    return rows.groupBy("dataset_version", "project_version", *CONFIGURATION[1:]).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.when(F.count(F.lit(1)) > 1, F.min("metrics") == F.max("metrics")).alias("reproducible"),
+        F.min("f1").alias("min_f1"), F.max("f1").alias("max_f1"))

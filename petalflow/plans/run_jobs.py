@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petalflow.operators import evaluation as E
 from petalflow.operators import runs as R
 from petalflow.plans.storage import finished, new_folder, new_part, read_written, write_once
 from petalflow.sources.tables import Tables
@@ -93,6 +94,23 @@ def experiment_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.experiment_run_counts(_runs(spark, folder))
 
 
+def rerun_reproducibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Configurations that were run several times, and whether their metrics agree."""
+    return R.rerun_reproducibility(_runs(spark, folder))
+
+
+def recorded_vs_live_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each deployed model's recorded test metrics beside those on live observations."""
+    t = Tables(spark, folder)
+    counts = E.pair_counts(E.prediction_pairs(t.served_predictions, t.ground_truth))
+    live = E.accuracy(counts).join(E.weighted_metrics(E.class_report(counts)), "run_id")
+    names = ["accuracy", "precision_weighted", "recall_weighted", "f1_weighted"]
+    recorded = _runs(spark, folder).select("run_id", "metrics")
+    return (live.unpivot(["run_id", "pairs"], names, "metric", "live").join(recorded, "run_id", "left")
+            .select("run_id", "metric", "pairs", F.try_element_at("metrics", F.concat(F.lit("test_"), "metric"))
+                    .alias("recorded"), "live"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return; tests compare each job with its statement.
 RUNS_SQL = """
@@ -185,3 +203,13 @@ SELECT experiment_name, NULLIF(artifact_location, '') AS artifact_location, requ
          count(*) OVER (PARTITION BY experiment_name) AS requests
   FROM experiment_requests) WHERE rn = 1
 """
+
+RERUN_REPRODUCIBILITY_SQL = RUNS_SQL + """
+SELECT params['dataset_version'] AS dataset_version, tags['project_version'] AS project_version,
+       params['n_estimators'] AS n_estimators, params['max_depth'] AS max_depth,
+       params['random_state'] AS random_state, params['test_size'] AS test_size, count(*)::BIGINT AS runs,
+       CASE WHEN count(*) > 1 THEN count(DISTINCT list_sort(map_entries(metrics))::VARCHAR) = 1 END AS reproducible,
+       min(metrics['test_f1_weighted']) FILTER (WHERE NOT isnan(metrics['test_f1_weighted'])) AS min_f1,
+       max(metrics['test_f1_weighted']) FILTER (WHERE NOT isnan(metrics['test_f1_weighted'])) AS max_f1
+FROM runs WHERE status = 'FINISHED' GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,15 @@ from petalflow import FEATURES
 from petalflow.functions import json_values as J
 from petalflow.operators import replies as Rp
 from petalflow.operators import requests as Rq
-from petalflow.operators.model import model_labels
+from petalflow.operators.evaluation import (class_report, current_labels, latest_predictions, pair_counts,
+                                            weighted_metrics)
+from petalflow.operators.model import ForestSettings, fit_forest, model_labels
 from petalflow.operators.observations import dedupe_observations
+from petalflow.operators.runs import experiment_id, upsert_experiments
 from petalflow.plans import training as Tr
+from petalflow.plans.evaluation_jobs import AS_OF
 from petalflow.plans.remote_scoring import process_replies
+from petalflow.plans.run_jobs import merge_experiments
 from petalflow.plans.storage import new_folder, read_written, write_once
 from petalflow.sources.tables import Tables
 
@@ -119,6 +126,61 @@ def train_forest(spark: SparkSession, folder: str, dataset_version: str = DEFAUL
                                        "max_depth int, total_nodes long, classes string")
 
 
+def feature_importance_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Which measurements carry each dataset version: feature importances of one forest per version."""
+    return Tr.feature_importance_by_version(Tables(spark, folder).specimens,
+                                            new_folder(spark, "feature_importance_by_version"))
+
+
+def tune_forest_runs(spark: SparkSession, folder: str, dataset_version: str = DEFAULT_VERSION,
+                     experiment: str = "/Shared/flora/forest-depth") -> DataFrame:
+    """Four forest settings trained as runs of one experiment and ranked by test weighted F1."""
+    store = new_folder(spark, "tune_forest_runs")
+    known = merge_experiments(upsert_experiments(Tables(spark, folder).experiment_requests), f"{store}/experiments")
+    if not known.where(F.col("experiment_name") == experiment).limit(1).count():
+        new = spark.createDataFrame([(experiment, None, None)], "experiment_name string, artifact_location string, "
+                                                                "created_at timestamp_ntz")
+        known = merge_experiments(new.withColumn("experiment_id", experiment_id(F.col("experiment_name"))),
+                                  f"{store}/experiments")
+    home = known.where(F.col("experiment_name") == experiment).first()
+    grid = [ForestSettings(n_estimators=trees, max_depth=depth) for trees in (50, 100) for depth in (4, 8)]
+    tags = {"model_type": "RandomForestClassifier", "project_version": "1.0.0", "author": "unknown",
+            "purpose": "baseline-classification"}
+    runs = Tr.tune_forest(Tables(spark, folder).specimens, dataset_version, store, grid, experiment, tags)
+    rows = [(int(run.params["n_estimators"]), int(run.params["max_depth"]), home["experiment_id"],
+             home["artifact_location"], run.params, run.tags, run.metric_values, rank + 1)
+            for rank, run in enumerate(runs)]
+    return spark.createDataFrame(rows, "n_estimators int, max_depth int, experiment_id string, artifact_location string, "
+                                       "params map<string,string>, tags map<string,string>, metrics map<string,double>, "
+                                       "rank int")
+
+
+def challenge_served_models(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Does a forest trained on field labels known at `as_of` beat each deployed model on later ones?"""
+    t, store = Tables(spark, folder), new_folder(spark, "challenge_served_models")
+    known = current_labels(t.ground_truth, as_of).select("obs_id", F.col("species").alias("known"))
+    labels = current_labels(t.ground_truth).select("obs_id", F.col("species").alias("actual")).join(known, "obs_id", "left")
+    rows = dedupe_observations(t.observations).where(Tr.scorable()).select("obs_id", *FEATURES).join(labels, "obs_id")
+    write_once(rows, f"{store}/labelled")
+    rows = read_written(spark, f"{store}/labelled")
+    train = rows.where(F.col("known").isNotNull()).select(F.col("obs_id").alias("id"), *FEATURES,
+                                                          F.col("known").alias("species"))
+    model = fit_forest(train)
+    model.write().save(f"{store}/model")
+    later = Tr.predict(model, rows.where(F.col("known").isNull()).drop("known"), "challenger")
+    served = latest_predictions(t.served_predictions).select("run_id", "obs_id", "predicted")
+    pairs = served.join(later.select("obs_id", "actual", "challenger"), "obs_id")
+    both = pairs.select("run_id", "actual", F.explode(F.create_map(
+        F.lit("served"), "predicted", F.lit("new"), "challenger")).alias("model", "predicted"))
+    counts = pair_counts(both, ["run_id", "model"])
+    scores = weighted_metrics(class_report(counts, ["run_id", "model"]), ["run_id", "model"])
+    sizes = counts.where(F.col("model") == "new").groupBy("run_id").agg(F.sum("n").alias("test_rows"))
+    return (scores.groupBy("run_id").pivot("model", ["served", "new"]).agg(F.first("f1_weighted")).join(sizes, "run_id")
+            .select("run_id", F.lit(train.count()).cast("long").alias("train_rows"), "test_rows",
+                    F.col("served").alias("served_f1_weighted"), F.col("new").alias("new_f1_weighted"),
+                    (F.col("new") > F.col("served")).alias("new_is_better")))
+
+
 def predict_labels(spark: SparkSession, folder: str, dataset_version: str = DEFAULT_VERSION) -> DataFrame:
     """One predicted label per held-out row."""
     return Tr.test_predictions(_trained(spark, folder, dataset_version, "predict_labels"))

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from petalflow import FEATURES
 from petalflow.operators import evaluation as E
 from petalflow.operators.model import ForestSettings, fit_forest, predict
+from petalflow.operators.runs import PRIMARY_METRICS, experiment_id
 from petalflow.operators.specimens import (first_failing_check, validate_table,
                                            with_quarantine_reason)
 from petalflow.operators.splitting import feature_list_json, split_quotas, stratified_split
@@ -57,6 +58,10 @@ class TrainingSettings:
         "model_type": "RandomForestClassifier", "project_version": "1.0.0",
         "author": "petalflow", "purpose": "species classification"})
 
+    def __post_init__(self) -> None:
+        if self.primary_metric not in PRIMARY_METRICS:
+            raise ValueError(f"primary metric must be one of {', '.join(PRIMARY_METRICS)}, not {self.primary_metric}")
+
 
 @dataclass
 class TrainingRun:
@@ -219,6 +224,7 @@ def store_reports(test_counts: DataFrame, reports_root: str, run_id: str) -> Non
 
 RUN_RECORD_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("experiment_name", T.StringType()),
+    T.StructField("experiment_id", T.StringType()),
     T.StructField("status", T.StringType()),
     T.StructField("params", T.MapType(T.StringType(), T.StringType())),
     T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
@@ -230,7 +236,7 @@ RUN_RECORD_SCHEMA = T.StructType([
 def append_run_records(spark: SparkSession, runs: list[TrainingRun], records: str) -> None:
     """Append one row per run in a single write, after the runs' models and reports exist."""
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    rows = [(run.run_id, run.experiment, "FINISHED", run.params, run.tags,
+    rows = [(run.run_id, run.experiment, experiment_id(run.experiment), "FINISHED", run.params, run.tags,
              {k: float(v) for k, v in run.metric_values.items()}, f"{run.model_path}/model", now, now)
             for run in runs]
     if rows:
@@ -344,6 +350,46 @@ def seed_sensitivity(specimens: DataFrame, dataset_version: str, seeds=range(1,
                                       "test_f1_weighted double")
 
 
+def feature_importance_by_version(specimens: DataFrame, store: str, settings: TrainingSettings = TrainingSettings(),
+                                  parallel: int = 4) -> DataFrame:
+    """Share of each feature in the decisions of one forest per splittable dataset version, with its rank."""
+    spark = specimens.sparkSession
+    clean = staged_specimens(specimens, store).where(F.col("reason").isNull()).drop("reason")
+    quotas = split_quotas(clean, settings.test_fraction)
+    sizes = {r[0]: r[1] for r in quotas.groupBy("dataset_version").agg(F.sum("train_rows")).collect()}
+    folder = f"{store.rstrip('/')}/splits"
+    split = stratified_split(clean, quotas, settings.forest.seed, keep=FEATURES)
+    write_once(split, folder, ("dataset_version",))
+    split = read_written(spark, folder, schema=split.schema)
+
+    def one(version: str) -> list[tuple]:
+        train = version_rows(split, version).where(F.col("split") == "train")
+        shares = fit_forest(train, settings=settings.forest).stages[2].featureImportances.toArray().tolist()
+        order = sorted(range(len(FEATURES)), key=lambda i: -shares[i])
+        return [(version, name, sizes[version], shares[i], order.index(i) + 1) for i, name in enumerate(FEATURES)]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = [row for rows in pool.map(one, sorted(sizes)) for row in rows]
+    return spark.createDataFrame(rows, "dataset_version string, feature string, train_rows long, importance double, "
+                                       "rank int")
+
+
+def tune_forest(specimens: DataFrame, dataset_version: str, store: str, grid: list[ForestSettings], experiment: str,
+                tags: dict, primary_metric: str = "test_f1_weighted") -> list[TrainingRun]:
+    """One run of the same experiment per forest setting, all on the same split; best run first.
+
+    Runs are ranked by the primary metric, ties by fewer and then shallower
+    trees. Their records are written together at the end.
+    """
+    settings = [TrainingSettings(forest=forest, primary_metric=primary_metric, tags=tags) for forest in grid]
+    staged = staged_specimens(specimens, store)
+    runs = [train_and_evaluate(specimens, dataset_version, store, one, experiment, verify=False, record=False,
+                               staged=staged) for one in settings]
+    append_run_records(specimens.sparkSession, runs, f"{store.rstrip('/')}/run_records")
+    return sorted(runs, key=lambda run: (-run.metric_values[primary_metric], int(run.params["n_estimators"]),
+                                         int(run.params["max_depth"])))
+
+
 def scorable() -> F.Column:
     """True when all four features are finite."""
     cond = F.lit(True)

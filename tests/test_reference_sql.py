@@ -51,6 +51,7 @@ CASES = [
     ("plans.run_jobs", "run_param_changes", "RUN_PARAM_CHANGES_SQL"),
     ("plans.run_jobs", "metric_trend", "METRIC_TREND_SQL"),
     ("plans.run_jobs", "experiment_run_counts", "EXPERIMENT_RUN_COUNTS_SQL"),
+    ("plans.run_jobs", "rerun_reproducibility", "RERUN_REPRODUCIBILITY_SQL"),
     ("plans.scoring_jobs", "classify_failures", "CLASSIFY_FAILURES_SQL"),
     ("plans.scoring_jobs", "parse_predictions", "PARSE_PREDICTIONS_SQL"),
     ("plans.scoring_jobs", "attach_predictions", "ATTACH_PREDICTIONS_SQL"),

@@ -65,3 +65,10 @@ def test_signature_of_a_scoring_table(spark):
     assert rows == {"sepal_length_cm": (True, True, False, 0), "petal_length_cm": (True, True, True, 1),
                     "sepal_width_cm": (True, False, None, None), "petal_width_cm": (True, False, None, None),
                     "obs_id": (False, True, None, 0)}
+
+
+def test_live_metrics_beside_recorded_ones(spark, odd):
+    rows = run_jobs.recorded_vs_live_metrics(spark, odd).collect()
+    live = {(r["run_id"], r["metric"]): r["live"] for r in rows}
+    assert len(rows) == 4 * len({r["run_id"] for r in rows})
+    assert all(abs(live[run, "accuracy"] - live[run, "recall_weighted"]) < 1e-9 for run, _ in live)

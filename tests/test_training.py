@@ -201,3 +201,28 @@ def test_an_empty_request_with_other_columns_breaks_the_signature(run, spark):
                                      "request_id long, received_at timestamp_ntz, client string, body string")
     got = {x["request_id"]: x["status"] for x in scoring_jobs.score_requests(r.model, requests).collect()}
     assert got == {1: "signature_mismatch", 2: "ok"}
+
+
+def test_unsupported_primary_metrics_are_refused_before_training():
+    with pytest.raises(ValueError, match="test_f1_weighted"):
+        Tr.TrainingSettings(primary_metric="loss")
+
+
+def test_tuned_runs_share_the_experiment_and_are_ranked(spark, sf001):
+    rows = sorted(scoring_jobs.tune_forest_runs(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4] and len({r["experiment_id"] for r in rows}) == 1
+    scores = [r["metrics"]["test_f1_weighted"] for r in rows]
+    assert scores == sorted(scores, reverse=True)
+
+
+def test_importances_sum_to_one_per_version(spark, tmp_path):
+    rows = Tr.feature_importance_by_version(_specimens(spark), str(tmp_path)).collect()
+    assert {(r["dataset_version"], r["train_rows"]) for r in rows} == {("good", 143)}
+    assert sum(r["importance"] for r in rows) == pytest.approx(1) and {r["rank"] for r in rows} == {1, 2, 3, 4}
+
+
+def test_the_challenger_is_tested_on_later_labels_only(spark, sf001):
+    rows = scoring_jobs.challenge_served_models(spark, sf001).collect()
+    assert len(rows) == 6 and len({r["train_rows"] for r in rows}) == 1
+    assert all(0 <= r["new_f1_weighted"] <= 1 and r["new_is_better"] == (r["new_f1_weighted"] > r["served_f1_weighted"])
+               for r in rows)
