@@ -109,7 +109,7 @@ def learn(docs: DataFrame) -> LanguageModel:
         return pa.table({"lang": [table["lang"][0].as_py()], "counts": [counts.tobytes()]})
 
     rows = sorted(sample.groupBy("lang").applyInArrow(count, "lang string, counts binary").collect())
-    counts = np.array([np.frombuffer(r["counts"], np.float32) for r in rows]).reshape(len(rows), -1)
+    counts = np.array([np.frombuffer(r["counts"], np.float32) for r in rows]).reshape(len(rows), 1 << CELL_BITS)
     # Unseen trigrams get what they would have if all languages were one.
     overall = (counts.sum(0) + 0.05) / (counts.sum() + 0.05 * (1 << CELL_BITS))
     smooth = 200.0
