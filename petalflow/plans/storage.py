@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from petalflow.session import work_root
 
 
+#: Names the folder of one attempt to write; readers see it as a column and drop it.
+ATTEMPT = "petalflow_write"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,7 +52,7 @@ def finished(spark: SparkSession, pattern: str) -> dict[str, str]:
 
     One listing finds them all, however many folders match.
     """
-    fs, p = _fs_path(spark, f"{pattern.rstrip('/')}/attempt=*/_SUCCESS")
+    fs, p = _fs_path(spark, f"{pattern.rstrip('/')}/{ATTEMPT}=*/_SUCCESS")
     attempts = sorted(str(marker.getPath().getParent()) for marker in fs.globStatus(p) or ())
     found: dict[str, str] = {}
     for attempt in attempts:
@@ -73,7 +77,7 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
+    writer.parquet(f"{path.rstrip('/')}/{ATTEMPT}={uuid.uuid4().hex}")
     return True
 
 
@@ -93,7 +97,7 @@ def read_written(spark: SparkSession, root: str, pattern: str = "", schema: Stru
 def read_attempts(spark: SparkSession, root: str, attempts: list[str], schema: StructType | None = None) -> DataFrame:
     """Read finished attempts below `root` in one scan."""
     reader = spark.read.option("basePath", root)
-    return (reader.schema(schema) if schema else reader).parquet(*attempts).drop("attempt")
+    return (reader.schema(schema) if schema else reader).parquet(*attempts).drop(ATTEMPT)
 
 
 def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:

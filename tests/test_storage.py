@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from petalflow.plans.storage import read_written, write_once
+from petalflow.plans.storage import ATTEMPT, read_written, write_once
 
 
 def test_write_once_keeps_the_first_finished_write(spark, scratch):
@@ -19,11 +19,11 @@ def test_an_interrupted_write_is_done_again_and_left_in_place(spark, scratch):
     with pytest.raises(FileNotFoundError):
         read_written(spark, f"{scratch}/half")
     # Files without a success marker, as a writer leaves them that was stopped; made up for the test.
-    spark.range(3).write.parquet(f"{scratch}/half/attempt=0")
-    os.remove(f"{scratch}/half/attempt=0/_SUCCESS")
+    spark.range(3).write.parquet(f"{scratch}/half/{ATTEMPT}=0")
+    os.remove(f"{scratch}/half/{ATTEMPT}=0/_SUCCESS")
     assert write_once(spark.range(5), f"{scratch}/half") is True
     assert read_written(spark, f"{scratch}/half").count() == 5
-    assert os.path.isdir(f"{scratch}/half/attempt=0")
+    assert os.path.isdir(f"{scratch}/half/{ATTEMPT}=0")
 
 
 def test_folder_names_become_columns(spark, scratch):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import compare, duck, normalise
 from petalflow.operators import observations as O
 from petalflow.plans import merges as M
+from petalflow.plans.storage import ATTEMPT
 from petalflow.streaming import jobs as S
 from petalflow.streaming import stream_jobs
 
@@ -79,8 +80,8 @@ def test_a_stopped_batch_write_is_completed(spark, odd, scratch):
     df = spark.read.parquet(f"{odd}/observations.parquet")
     df.write.parquet(f"{scratch}/source")
     # What a stop during the first batch leaves: some rows, no success marker. Made up for the test.
-    O.dedupe_observations(df).limit(3).write.parquet(f"{scratch}/table/batch=0/attempt=0")
-    os.remove(f"{scratch}/table/batch=0/attempt=0/_SUCCESS")
+    O.dedupe_observations(df).limit(3).write.parquet(f"{scratch}/table/batch=0/{ATTEMPT}=0")
+    os.remove(f"{scratch}/table/batch=0/{ATTEMPT}=0/_SUCCESS")
     got = S.ingest_observations(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck")
     assert normalise([tuple(r) for r in got.collect()]) == normalise(
         [tuple(r) for r in O.dedupe_observations(df).collect()])

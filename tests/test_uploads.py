@@ -11,7 +11,7 @@ import csv_reference as ref
 from compare import normalise
 from petalflow.operators import uploads as U
 from petalflow.plans import upload_jobs
-from petalflow.plans.storage import read_written
+from petalflow.plans.storage import ATTEMPT, read_written
 
 
 def _lines(folder):
@@ -160,8 +160,8 @@ def test_short_lines_and_many_quotes(spark):
 def test_a_stopped_ingestion_is_completed(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/specimen_lines.parquet")
     # What a run leaves that was stopped while it wrote: some rows, no success marker. Made up for the test.
-    U.accepted_rows(lines).limit(5).write.parquet(f"{scratch}/rows/ingested=t0/attempt=0")
-    os.remove(f"{scratch}/rows/ingested=t0/attempt=0/_SUCCESS")
+    U.accepted_rows(lines).limit(5).write.parquet(f"{scratch}/rows/ingested=t0/{ATTEMPT}=0")
+    os.remove(f"{scratch}/rows/ingested=t0/{ATTEMPT}=0/_SUCCESS")
     got = upload_jobs.ingest_uploads(lines, f"{scratch}/rows", f"{scratch}/rejected")
     assert normalise([tuple(r) for r in got.collect()]) == normalise(
         [tuple(r) for r in U.accepted_rows(lines).collect()])
