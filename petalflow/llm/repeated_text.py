@@ -67,46 +67,50 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["key", "start", "size", "anchor", "strip"])
 
 
-def suffix_ranks(data: np.ndarray) -> np.ndarray:
-    """Rank of every suffix by its first LENGTH bytes; equal ones share a rank.
+def suffix_array(data: np.ndarray) -> np.ndarray:
+    """All places of `data`, sorted by the bytes that follow them.
 
     Larsson-Sadakane refinement: suffixes sorted by h bytes are sorted by 2h
     with the rank of the suffix h further on, and only groups that still hold
-    several suffixes are sorted again.
+    several suffixes are sorted again, each within its own range of the array.
     """
     n = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    # Seven bytes of nine bits each, so that the end of the data sorts before any byte.
+    padded = np.concatenate([data.astype(np.uint64) + np.uint64(1), np.zeros(7, np.uint64)])
     first = np.zeros(n, np.uint64)
-    for k in range(8):
-        first = (first << np.uint64(8)) | padded[k:k + n]
+    for k in range(7):
+        first = (first << np.uint64(9)) | padded[k:k + n]
     order = np.argsort(first)
-    rank = np.zeros(n + LENGTH, np.int64)
-    new = np.diff(first[order], prepend=~first[order[:1]]) != 0
+    first = first[order]
+    new = np.ones(n, bool)
+    np.not_equal(first[1:], first[:-1], out=new[1:])
+    # A rank is the first place, counted from 1, of the group in the array.
+    rank = np.zeros(n + 1, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(1, n + 1), 0))
-    depth = 8
-    while depth < LENGTH:
-        step = min(depth, LENGTH - depth)
-        sizes = np.bincount(rank[:n], minlength=n + 1)
-        open_ones = np.flatnonzero(sizes[rank[:n]] > 1)
-        if not len(open_ones):
-            break
-        key = (rank[open_ones] << 31) | rank[open_ones + step]
-        order = np.argsort(key)
-        key = key[order]
-        group = np.flatnonzero(np.diff(key >> 31, prepend=-1))
-        place = np.arange(len(key)) - np.repeat(group, np.diff(np.append(group, len(key))))
-        new = np.diff(key, prepend=-1) != 0
-        rank[open_ones[order]] = (key >> 31) + np.maximum.accumulate(
-            np.where(new, np.arange(len(key)), 0)) - (np.arange(len(key)) - place)
-        depth += step
-    return rank[:n]
+    depth = 7
+    while True:
+        # Only places in groups of two or more, which are those next to a place of equal rank.
+        alone = new & np.append(new[1:], True)
+        places = np.flatnonzero(~alone)
+        if not len(places):
+            return order
+        rows = order[places]
+        key = (rank[rows] << 31) | rank[np.minimum(rows + depth, n)]
+        sort = np.argsort(key)
+        key, rows = key[sort], rows[sort]
+        order[places] = rows
+        fresh = np.ones(len(key), bool)
+        np.not_equal(key[1:], key[:-1], out=fresh[1:])
+        new[places] = fresh
+        rank[rows] = np.maximum.accumulate(np.where(fresh, places + 1, 0))
+        depth *= 2
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Bytes, up to LENGTH, that each suffix shares with the one before it in `order`.
 
     Kasai's method: a suffix shares at least one byte less than the suffix one
-    place before it in the text did. All strips (`cuts`) advance side by side.
+    place before it in the text did, given that `order` is complete. All strips (`cuts`) advance side by side.
     """
     n = len(data)
     before = np.full(n, -1, np.int64)
@@ -135,7 +139,7 @@ class Shard:
 
     def __init__(self, data: np.ndarray, cuts: np.ndarray, times: np.ndarray):
         self.data = data
-        order = np.argsort(suffix_ranks(data), kind="stable")
+        order = suffix_array(data)
         shared = common_prefixes(data, order, cuts)
         strip = np.repeat(np.arange(len(times)), np.diff(cuts))
         real = np.arange(len(data)) + LENGTH <= cuts[1:][strip]
@@ -203,7 +207,10 @@ def _search(table: pa.Table) -> pa.Table:
     """For each strip, the runs of places at which repeated windows start."""
     anchor, strip = table["anchor"].to_numpy(), table["strip"].to_numpy()
     # A strip comes once for each pair of tiles that it is in.
-    one = np.unique(np.stack([anchor, strip]), axis=1, return_index=True)[1]
+    order = np.lexsort([strip, anchor])
+    again = (np.diff(anchor[order], prepend=0) == 0) & (np.diff(strip[order], prepend=0) == 0)
+    again[:1] = False
+    one = order[~again]
     texts = table["bytes"].combine_chunks().take(pa.array(one))
     sizes = np.fromiter((len(t.as_buffer()) for t in texts), np.int64, len(texts))
     cuts = np.concatenate([[0], np.cumsum(sizes)])

@@ -55,12 +55,24 @@ def test_windows_are_found_across_shards():
     assert one.any() and (R.repeated_windows(data, cuts, times, shard_bytes=900) == one).all()
 
 
-def test_suffix_ranks_sort_by_200_bytes():
-    data = np.frombuffer(b"abab" * 120 + words(3, 40).encode(), np.uint8)
-    text = data.tobytes() + bytes(400)
-    rank = R.suffix_ranks(data)
-    order = sorted(range(len(data)), key=lambda i: text[i:i + 200])
-    assert (np.diff(rank[order]) >= 0).all()
+def test_suffix_array_is_complete():
+    for data in (b"abab" * 120 + words(3, 40).encode(), b"a" * 700, b"", b"\0\0b\0\0"):
+        order = R.suffix_array(np.frombuffer(data, np.uint8)).tolist()
+        assert order == sorted(range(len(data)), key=lambda i: data[i:])
+
+
+def test_strips_that_share_most_of_their_bytes():
+    # Strings over two letters have many long common parts that end in different places.
+    rng = np.random.default_rng(4)
+    base = rng.integers(97, 99, 600, dtype=np.uint8).tobytes()
+    strips = [base[a:a + int(rng.integers(200, 290))] + bytes(rng.integers(97, 99, 3, dtype=np.uint8))
+              for a in rng.integers(0, 300, 300).tolist()]
+    cuts = np.cumsum([0, *map(len, strips)])
+    seen = Counter(x[i:i + 200] for x in strips for i in range(len(x) - 199))
+    want = [i + 200 <= len(x) and seen[x[i:i + 200]] > 1 for x in strips for i in range(len(x))]
+    data, times = np.frombuffer(b"".join(strips), np.uint8), np.ones(len(strips), np.int64)
+    for shard_bytes in (1 << 20, 5000):
+        assert R.repeated_windows(data, cuts, times, shard_bytes).tolist() == want
 
 
 def test_empty_table(spark):
