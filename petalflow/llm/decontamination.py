@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.llm.steps import open_table, stored
-from petalflow.llm.toxicity import letter_table
-from petalflow.llm.words import BASE, BASE_INVERSE, mixed, powers, window_hashes
+from petalflow.llm.words import BASE, BASE_INVERSE, letter_table, mixed, powers, window_hashes
 
 #: Tokens per template window, and how many of them must be plain words.
 WINDOW, PLAIN = 8, 5

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from petalflow.llm.labelled import fold
 from petalflow.llm.steps import open_table
-from petalflow.llm.toxicity import letter_table
+from petalflow.llm.words import letter_table
 
 #: Documents per language to learn from, on average, and the longest text among them.
 PER_LANGUAGE, LONGEST = 800, 50_000

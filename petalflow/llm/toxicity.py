@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from petalflow.llm.labelled import fold, labelled_sample
 from petalflow.llm.steps import open_table
+from petalflow.llm.words import letter_table
 
 #: Documents of each label to learn from, and the longest text among them.
 PER_CLASS, LONGEST = 2_500, 50_000
@@ -144,12 +145,6 @@ class Matcher:
         return np.concatenate(found), np.concatenate(hits)
 
 
-@lru_cache(maxsize=1)
-def letter_table() -> np.ndarray:
-    """Which code points are letters, digits or marks inside a word."""
-    return np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
-
-
 def hits_in(matcher: Matcher, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, word number within it, hit, quoted) of every lexicon hit in whole texts."""
     texts = [(text or "").lower() for text in texts]
