@@ -97,10 +97,13 @@ def learn(docs: DataFrame) -> LanguageModel:
     documents quote, perhaps in another language, does not shape the profile.
     """
     named = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL")
-    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("__n"))
+    # One number per language, like the profiles that the model is made of.
+    sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel((), np.zeros((1 << CELL_BITS, 0), np.float32))
+    size = F.element_at(F.create_map(*[F.lit(x) for item in sizes.items() for x in item]), F.col("lang"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
-    sample = (named.join(sizes, "lang").filter(draw * F.col("__n") < PER_LANGUAGE)
-              .filter(F.length("text").between(1, LONGEST)).select("lang", "text"))
+    sample = named.filter((draw * size < PER_LANGUAGE) & F.length("text").between(1, LONGEST)).select("lang", "text")
 
     def count(table: pa.Table) -> pa.Table:
         words = Counter(word for text in table["text"].to_pylist() for word in text.lower().split())
