@@ -44,7 +44,10 @@ def split_quotas(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Each clean row's split, exact per-class quotas, reproducible for the seed."""
-    clean = _clean(spark, folder)
+    # The split reads the clean rows several times, so they are written once.
+    out = f"{new_folder(spark, 'stratified_split')}/clean"
+    write_once(_clean(spark, folder).select("id", "dataset_version", "species"), out)
+    clean = read_written(spark, out)
     return P.stratified_split(clean, P.split_quotas(clean), seed).select(
         "id", "dataset_version", "species", "split")
 
