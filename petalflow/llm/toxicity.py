@@ -31,6 +31,8 @@ SKETCH = 24
 ONE_ERROR_FROM = 5
 #: How much a misspelled term counts, against the term itself, before any example of it is seen.
 MISSPELLED = 0.6
+#: Texts that are searched together.
+TEXTS_AT_ONCE = 500
 #: Hits within this many words of each other add up; a hit between quotation marks
 #: at most QUOTE_REACH characters away counts QUOTED as much.
 WINDOW_WORDS, QUOTE_REACH, QUOTED = 50, 60, 0.25
@@ -252,7 +254,9 @@ def fit(texts: Sequence[str], labels: Sequence[int], weights: Sequence[float]) -
     terms = tuple(learn_terms(texts, labels))
     if not terms:
         return ToxicityModel((), (), rate)
-    text, _, hit, _ = hits_in(_matcher(terms), texts)
+    parts = [hits_in(_matcher(terms), texts[i:i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    text = np.concatenate([part[0] + i * TEXTS_AT_ONCE for i, part in enumerate(parts)])
+    hit = np.concatenate([part[2] for part in parts])
     exact = np.zeros(len(y), bool)
     exact[text[hit % 2 == 0]] = True
     sure = []
@@ -282,8 +286,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _scorer(model: ToxicityModel, keep: list[str]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
                 scores = model.scores(part.column("text").to_pylist())
                 yield pa.record_batch([*(part.column(c) for c in keep), pa.array(scores)], names=[*keep, "score"])
     return score
