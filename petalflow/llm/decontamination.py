@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.llm.steps import open_table, stored
-from petalflow.llm.words import BASE, BASE_INVERSE, letter_table, mixed, powers, window_hashes
+from petalflow.llm.words import BASE, BASE_INVERSE, letter_table, mixed, powers
 
 #: Tokens per template window, and how many of them must be plain words.
 WINDOW, PLAIN = 8, 5
+#: Words of the shortest question that is told from a common phrase.
+SHORTEST = 3
 #: Share of a question's windows that a document must hold, and share of the
 #: question's slot values that must keep to one value in the document.
 COVERAGE, CONSISTENT = 0.5, 0.8
@@ -27,7 +29,7 @@ UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram g
 NUMBER, UNIT, NAME = (np.uint64(n) for n in (1, 2, 3))
 BITS = 24
 BATCH_CHARS = 1 << 20
-WINDOWS = "key long, hash long, place int, slots array<long>"
+WINDOWS = "key long, hash long, place int, slots array<long>, width int, verbatim boolean"
 
 
 @lru_cache(maxsize=1)
@@ -61,34 +63,67 @@ def tokens(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return hashes, np.searchsorted(bounds, starts, "right") - 1, digits[ends] > digits[starts], named
 
 
-def template_windows(texts: Sequence[str | None]) -> tuple[np.ndarray, ...]:
-    """(text, window hash, place, slot bounds, slot values) of every window with enough plain words.
+def _hashes(words: np.ndarray, start: np.ndarray, width: np.ndarray | int) -> np.ndarray:
+    """Hash of `width` words from each start on."""
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers(BASE, len(words)), out=total[1:])
+    return mixed((total[start + width] - total[start]) * powers(BASE_INVERSE, len(words) + 1)[start])
+
+
+def template_windows(texts: Sequence[str | None],
+                     shapes: Sequence[tuple[int, bool]] | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, window hash, place, width, verbatim, slot bounds, slot values) of windows, in several parts.
 
     Numbers, the units after them and names become placeholders; several in a
-    row become one. The values they stood for are the window's slots.
+    row become one. The values they stood for are the window's slots. A window
+    needs PLAIN plain words, unless it is `verbatim`: those are words as they
+    stand. With `shapes`, all windows of each (width, verbatim) are made.
+    Without, the windows are those to search a question by: WINDOW tokens each,
+    or, where none of these has enough plain words, the whole question, both
+    verbatim and with placeholders.
     """
-    hashes, text, digit, named = tokens(texts)
-    numbers, units = _known_words() if len(hashes) else (hashes, hashes)
-    number = digit | np.isin(hashes, numbers)
-    unit = np.isin(hashes, units)
+    words, said, digit, named = tokens(texts)
+    numbers, units = _known_words() if len(words) else (words, words)
+    number = digit | np.isin(words, numbers)
+    unit = np.isin(words, units)
     unit[1:] &= number[:-1]
     unit[:1] = False
     kind = np.where(number, NUMBER, np.where(unit, UNIT, np.where(named, NAME, np.uint64(0))))
     again = np.zeros(len(kind), bool)
-    again[1:] = (kind[1:] > 0) & (kind[1:] == kind[:-1]) & (text[1:] == text[:-1])
-    keep = np.flatnonzero(~again)
-    value = np.add.reduceat(hashes, keep) if len(keep) else hashes
-    kind, text = kind[keep], text[keep]
-    windows = window_hashes(np.where(kind > 0, kind, value), WINDOW)
+    again[1:] = (kind[1:] > 0) & (kind[1:] == kind[:-1]) & (said[1:] == said[:-1])
+    keep, token = np.flatnonzero(~again), np.cumsum(~again) - 1
+    value = np.add.reduceat(words, keep) if len(keep) else words
+    kind, text = kind[keep], said[keep]
+    template = np.where(kind > 0, kind, value)
     plain = np.concatenate([[0], np.cumsum(kind == 0)])
-    place = np.arange(max(0, len(kind) - WINDOW + 1))
-    place = place[(text[place] == text[place + WINDOW - 1]) & (plain[place + WINDOW] - plain[place] >= PLAIN)]
     slots = np.flatnonzero(kind > 0)
-    return (text[place], windows[place], place - np.searchsorted(text, text[place]), np.searchsorted(slots, place),
-            np.searchsorted(slots, place + WINDOW), value[slots])
-
 
-def _window_rows(marks: np.ndarray | None):
+    def part(start: np.ndarray, width: np.ndarray, verbatim: bool) -> tuple[np.ndarray, ...]:
+        if verbatim:
+            place, hashes = token[start], ~_hashes(words, start, width)
+            first = last = np.zeros(len(start), np.int64)
+        else:
+            enough = plain[start + width] - plain[start] >= PLAIN
+            place, width = start[enough], width[enough]
+            hashes = _hashes(template, place, width)
+            first, last = np.searchsorted(slots, place), np.searchsorted(slots, place + width)
+        return (text[place], hashes, place - np.searchsorted(text, text[place]), width,
+                np.full(len(place), verbatim), first, last, value[slots])
+
+    for width, verbatim in [(WINDOW, False)] if shapes is None else shapes:
+        owner = said if verbatim else text
+        start = np.arange(max(0, len(owner) - width + 1))
+        start = start[owner[start] == owner[start + width - 1]]
+        found = part(start, np.full(len(start), width), verbatim)
+        yield found
+    if shapes is None:
+        for owner, verbatim in ((said, True), (text, False)):
+            name, start, width = np.unique(owner, return_index=True, return_counts=True)
+            short = ~np.isin(name, found[0]) & (np.bincount(said, minlength=len(texts))[name] >= SHORTEST)
+            yield part(start[short], width[short], verbatim)
+
+
+def _window_rows(marks: np.ndarray | None, shapes: Sequence[tuple[int, bool]] | None = None):
     """A function that turns batches (key, text) into template windows; with marks, only those that may be marked."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,16 +134,18 @@ def _window_rows(marks: np.ndarray | None):
                 while end < len(texts) and (end == start or size + len(texts[end] or "") <= BATCH_CHARS):
                     size += len(texts[end] or "")
                     end += 1
-                text, windows, place, first, last, values = template_windows(texts[start:end])
-                if marks is not None:
-                    cell = windows >> np.uint64(64 - BITS)
-                    hit = (marks[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)) > 0
-                    text, windows, place, first, last = (a[hit] for a in (text, windows, place, first, last))
-                slots = [values[a:b].view(np.int64) for a, b in zip(first, last)]
-                yield pa.record_batch([
-                    batch.column("key").take(pa.array(text + start)), pa.array(windows.view(np.int64)),
-                    pa.array(place.astype(np.int32)), pa.array(slots, pa.list_(pa.int64()))],
-                    names=["key", "hash", "place", "slots"])
+                for *columns, values in template_windows(texts[start:end], shapes):
+                    if marks is not None:
+                        cell = columns[1] >> np.uint64(64 - BITS)
+                        hit = (marks[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)) > 0
+                        columns = [column[hit] for column in columns]
+                    text, windows, place, width, verbatim, first, last = columns
+                    slots = [values[a:b].view(np.int64) for a, b in zip(first, last)]
+                    yield pa.record_batch([
+                        batch.column("key").take(pa.array(text + start)), pa.array(windows.view(np.int64)),
+                        pa.array(place.astype(np.int32)), pa.array(slots, pa.list_(pa.int64())),
+                        pa.array(width.astype(np.int32)), pa.array(verbatim)],
+                        names=["key", "hash", "place", "slots", "width", "verbatim"])
                 start = end
     return rows
 
@@ -129,36 +166,39 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A question counts as held when at least half of its template windows are in
     the document and its numbers, names and units are replaced consistently:
     one value always by the same other. `exact` tells that none was replaced.
-    Null and empty texts hold nothing, and questions under eight words are too
-    short to tell. Rows with equal doc_id count as one document, null included;
+    A question too short or too full of numbers for such windows is searched as
+    a whole. Null and empty texts hold nothing, and questions of one or two
+    words cannot be told from common phrases. Rows with equal doc_id count as one document, null included;
     other columns are ignored. Clean documents have no row.
     """
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("key"), "text")
                    .mapInArrow(_window_rows(None), WINDOWS), "benchmark-windows")
-    shared = docs.sparkSession.sparkContext.broadcast(_marks(items))
+    # One row per length of question at most.
+    shapes = [tuple(row) for row in items.select("width", "verbatim").distinct().collect()]
+    shared = docs.sparkSession.sparkContext.broadcast((_marks(items), shapes))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _window_rows(shared.value)(batches)
+        return _window_rows(*shared.value)(batches)
 
     held = docs.select(F.col("doc_id").cast("long").alias("key"), "text").mapInArrow(likely, WINDOWS)
     whole = items.groupBy("key").agg(F.count_distinct("hash").alias("all")).withColumnRenamed("key", "item_id")
     # Copies of a window within a text say the same, so each is compared once per set of values.
     pairs = (held.select("key", "hash", "slots").distinct()
-             .join(items.select(F.col("key").alias("item_id"), "hash", F.col("slots").alias("asked")).distinct(), "hash"))
+             .join(items.select(F.col("key").alias("item_id"), "hash", F.col("slots").alias("asked"), "verbatim").distinct(), "hash"))
     pairs = stored(pairs.withColumn("same", F.col("slots") == F.col("asked")), "benchmark-matches")
     document = ["key", "item_id"]
     found = pairs.groupBy(*document).agg(F.count_distinct("hash").alias("windows"), F.count_distinct(
-        F.when(F.col("same"), F.col("hash"))).alias("unchanged"))
+        F.when(F.col("same"), F.col("hash"))).alias("unchanged"), F.max("verbatim").alias("verbatim"))
     values = (pairs.select(*document, F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
               .groupBy(*document, "slot.asked").agg(F.min("slot.slots").alias("one"), F.max("slot.slots").alias("other"),
                                                     F.max((F.col("slot.asked") == F.col("slot.slots"))).alias("kept"))
               .groupBy(*document).agg(F.avg(((F.col("one") == F.col("other")) | F.col("kept")).cast("int")).alias("steady")))
     match = [found["item_id"] == values["item_id"], found["key"].eqNullSafe(values["key"])]
     return (found.join(values, match, "left").select(
-        found["key"].alias("doc_id"), found["item_id"], "windows", "unchanged", "steady").join(whole, "item_id")
+        found["key"].alias("doc_id"), found["item_id"], "windows", "unchanged", "verbatim", "steady").join(whole, "item_id")
         .withColumn("coverage", F.col("windows") / F.col("all"))
-        .filter((F.col("coverage") >= COVERAGE) & (F.coalesce("steady", F.lit(1.0)) >= CONSISTENT))
-        .select("doc_id", "item_id", "windows", "coverage", (F.col("unchanged") == F.col("windows")).alias("exact")))
+        .filter((F.col("coverage") >= COVERAGE) & (F.coalesce("steady", F.lit(1.0)) >= CONSISTENT) | F.col("verbatim"))
+        .select("doc_id", "item_id", "windows", "coverage", (F.col("verbatim") | (F.col("unchanged") == F.col("windows"))).alias("exact")))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

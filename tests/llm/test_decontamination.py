@@ -37,3 +37,11 @@ def test_short_and_missing_questions_match_nothing(spark):
 
 def test_a_question_split_over_two_documents_is_in_neither(spark):
     assert found(spark, [QUESTION[:40], QUESTION[40:80]]) == {}
+
+
+def test_questions_without_a_full_window_are_found(spark):
+    questions = ["Solve for x: 3 + 5 = 20 - 7x, where x > 0.", "Let f(x) = 3x^2 + 2x + 1. Find f(4).",
+                 "What is the capital city of France?", "What is 7 + 5?"]
+    texts = [f"{words(i, 30)} {question} 12 {words(i + 9, 30)}" for i, question in enumerate(questions)]
+    texts += ["What is the capital city of Spain?", "What is 8 + 6?", words(5, 200)]
+    assert found(spark, texts, questions) == {(0, 0): True, (1, 1): True, (2, 2): True, (3, 3): True, (4, 2): False}
