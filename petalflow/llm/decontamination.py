@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.llm.steps import open_table, stored
@@ -160,12 +160,28 @@ def _marks(windows: DataFrame) -> np.ndarray:
     return out
 
 
+def _occurrences(start: Column, span: Column) -> Column:
+    """Names of the occurrences that a window may belong to, by where the question would start.
+
+    These are the very start, for copies word by word; two overlapping
+    stretches of starts, for copies with words put in or left out; and the whole
+    document, for copies in scattered pieces. Copies that follow each other
+    never share the first, and never all of the second.
+    """
+    half = F.greatest(F.lit(1), F.floor(span / 2))
+    stretch = F.floor(start / half)
+    names = [(0, F.lit(0)), (1, start), (2, stretch), (2, stretch - 1)]
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), name.cast("long").alias("name")) for kind, name in names])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, windows, coverage, exact) for rows (doc_id, text) that hold a question (item_id, text).
 
     A question counts as held when at least half of its template windows are in
     the document and its numbers, names and units are replaced consistently:
-    one value always by the same other. `exact` tells that none was replaced.
+    one value always by the same other. Each occurrence in a document is judged
+    by itself, and the fullest one that counts is given. `exact` tells that no
+    value was replaced in it.
     A question too short or too full of numbers for such windows is searched as
     a whole. Null and empty texts hold nothing, and questions of one or two
     words cannot be told from common phrases. Rows with equal doc_id count as one document, null included;
@@ -181,24 +197,34 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return _window_rows(*shared.value)(batches)
 
     held = docs.select(F.col("doc_id").cast("long").alias("key"), "text").mapInArrow(likely, WINDOWS)
-    whole = items.groupBy("key").agg(F.count_distinct("hash").alias("all")).withColumnRenamed("key", "item_id")
-    # Copies of a window within a text say the same, so each is compared once per set of values.
-    pairs = (held.select("key", "hash", "slots").distinct()
-             .join(items.select(F.col("key").alias("item_id"), "hash", F.col("slots").alias("asked"), "verbatim").distinct(), "hash"))
-    pairs = stored(pairs.withColumn("same", F.col("slots") == F.col("asked")), "benchmark-matches")
-    document = ["key", "item_id"]
-    found = pairs.groupBy(*document).agg(F.count_distinct("hash").alias("windows"), F.count_distinct(
+    # The tokens that a question's windows span: copies of it in a document begin no closer together.
+    whole = items.groupBy("key").agg(
+        F.count_distinct("hash").alias("all"),
+        F.max(F.col("place") + F.when(F.col("verbatim"), 2).otherwise(F.col("width"))).alias("span"),
+    ).withColumnRenamed("key", "item_id")
+    asked = items.select(F.col("key").alias("item_id"), "hash", F.col("slots").alias("asked"), "verbatim",
+                         F.col("place").alias("at")).join(whole.select("item_id", "span"), "item_id")
+    pairs = (held.select("key", "hash", "slots", "place").join(asked, "hash")
+             .withColumn("occurrence", F.explode(_occurrences(F.col("place") - F.col("at"), F.col("span"))))
+             .withColumn("same", F.col("slots") == F.col("asked")))
+    # Copies of a window within an occurrence say the same, so each is compared once per set of values.
+    occurrence = ["key", "item_id", "occurrence"]
+    pairs = stored(pairs.select(*occurrence, "hash", "slots", "asked", "verbatim", "same").distinct(), "benchmark-matches")
+    found = pairs.groupBy(*occurrence).agg(F.count_distinct("hash").alias("windows"), F.count_distinct(
         F.when(F.col("same"), F.col("hash"))).alias("unchanged"), F.max("verbatim").alias("verbatim"))
-    values = (pairs.select(*document, F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
-              .groupBy(*document, "slot.asked").agg(F.min("slot.slots").alias("one"), F.max("slot.slots").alias("other"),
-                                                    F.max((F.col("slot.asked") == F.col("slot.slots"))).alias("kept"))
-              .groupBy(*document).agg(F.avg(((F.col("one") == F.col("other")) | F.col("kept")).cast("int")).alias("steady")))
-    match = [found["item_id"] == values["item_id"], found["key"].eqNullSafe(values["key"])]
+    values = (pairs.select(*occurrence, F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
+              .groupBy(*occurrence, "slot.asked").agg(F.min("slot.slots").alias("one"), F.max("slot.slots").alias("other"),
+                                                      F.max((F.col("slot.asked") == F.col("slot.slots"))).alias("kept"))
+              .groupBy(*occurrence).agg(F.avg(((F.col("one") == F.col("other")) | F.col("kept")).cast("int")).alias("steady")))
+    match = [found["item_id"] == values["item_id"], found["occurrence"] == values["occurrence"],
+             found["key"].eqNullSafe(values["key"])]
+    exact = F.col("verbatim") | (F.col("unchanged") == F.col("windows"))
     return (found.join(values, match, "left").select(
         found["key"].alias("doc_id"), found["item_id"], "windows", "unchanged", "verbatim", "steady").join(whole, "item_id")
         .withColumn("coverage", F.col("windows") / F.col("all"))
         .filter((F.col("coverage") >= COVERAGE) & (F.coalesce("steady", F.lit(1.0)) >= CONSISTENT) | F.col("verbatim"))
-        .select("doc_id", "item_id", "windows", "coverage", (F.col("verbatim") | (F.col("unchanged") == F.col("windows"))).alias("exact")))
+        .groupBy("doc_id", "item_id").agg(F.max(F.struct("windows", "coverage", exact.alias("exact"))).alias("best"))
+        .select("doc_id", "item_id", "best.*"))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,3 +45,11 @@ def test_questions_without_a_full_window_are_found(spark):
     texts = [f"{words(i, 30)} {question} 12 {words(i + 9, 30)}" for i, question in enumerate(questions)]
     texts += ["What is the capital city of Spain?", "What is 8 + 6?", words(5, 200)]
     assert found(spark, texts, questions) == {(0, 0): True, (1, 1): True, (2, 2): True, (3, 3): True, (4, 2): False}
+
+
+def test_several_versions_in_one_document_are_found(spark):
+    first = QUESTION.replace("Anna", "Maria").replace("12", "20").replace("Tom", "Peter").replace("5", "7")
+    second = QUESTION.replace("Anna", "Laura").replace("12", "31").replace("Tom", "Paul").replace("5", "9")
+    looser = second.replace("how many", "now tell me how many")
+    texts = [f"{first} {second}", f"{first}\n{words(3, 300)}\n{second}", f"{looser} {first} {looser}"]
+    assert found(spark, texts) == {(0, 0): False, (1, 0): False, (2, 0): False}
