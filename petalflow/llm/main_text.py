@@ -20,8 +20,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style noscript template textarea iframe title svg".split())
 INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span
     strike strong sub sup time tt u var wbr""".split())
-#: Elements, and words in their class, id or role, that never hold an article's own text.
-ASIDE = set("nav header footer aside form button select menu dialog head".split())
+#: Elements that never hold an article's own text, and words in the class, id or role of those that seldom do.
+ASIDE = set("nav header footer aside button select menu dialog head".split())
 ASIDE_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
     consent disqus footer form header menu modal nav navbar navigation newsletter notice popup promo promoted related
     replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
@@ -30,27 +30,69 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 SCOPE = set("ul ol dl table article section main div body blockquote".split())
 ARTICLE = {"article", "main"}
+#: An element with such a word is the page's text all the same if it holds more than half of the
+#: unlinked text, and so many times what is left outside.
+OUTWEIGHS = 10
 
 
 class Node:
     """An element with its parts in page order: strings and elements."""
 
-    __slots__ = ("name", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "aside", "listed", "plain", "free", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, name: str, parent: Node | None, aside: bool = False):
-        self.name, self.parent, self.parts, self.aside = name, parent, [], aside
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+    def __init__(self, name: str, parent: Node | None, aside: bool = False, listed: bool = False):
+        self.name, self.parent, self.parts, self.aside, self.listed = name, parent, [], aside, listed
+        self.plain = self.free = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _is_aside(name: str, attributes: str, inside: Node) -> bool:
-    if name in ASIDE:
-        # An article's own header holds its heading.
-        return not (name == "header" and _above(inside, ARTICLE))
-    return any(word in ASIDE_WORDS for value in NAMED.findall(attributes)
+def _is_aside(name: str, inside: Node) -> bool:
+    # An article's own header holds its heading.
+    return name in ASIDE and not (name == "header" and _above(inside, ARTICLE))
+
+
+def _is_listed(name: str, attributes: str) -> bool:
+    return name == "form" or name not in ASIDE and any(word in ASIDE_WORDS for value in NAMED.findall(attributes)
                for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
 
 
+def _set_listed_aside(nodes: list[Node]) -> None:
+    """Set aside the listed elements, but for those around the article or the bulk of the page's unlinked text.
+
+    Themes put topics and layouts into class names, and some pages are one form.
+    """
+    for node in reversed(nodes):
+        if node.aside:
+            continue
+        own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        node.plain, node.free = (0, 0) if node.name == "a" else (node.plain + own, node.free + own)
+        if node.parent:
+            node.parent.plain += node.plain
+            node.parent.free += 0 if node.listed else node.free
+    within, articles = set(), []
+    for node in nodes:
+        if node.parent and (node.parent.listed or id(node.parent) in within):
+            within.add(id(node))
+        if node.name in ARTICLE and not node.aside:
+            articles.append(node)
+    # Comments and teasers can be articles too, so one in a listed element has to be longer than the text outside.
+    article = max([n for n in articles if id(n) not in within] or [
+        n for n in articles if not n.listed and n.plain > nodes[0].free], key=lambda n: n.plain, default=None)
+    around = set()
+    while article:
+        around.add(id(article))
+        article = article.parent
+    outside = nodes[0].free
+    for node in nodes:
+        if node.parent and node.parent.aside:
+            node.aside = True
+        elif node.listed and not node.aside:
+            if id(node) in around or 2 * node.plain > nodes[0].plain and node.plain > OUTWEIGHS * outside:
+                outside += node.free
+            else:
+                node.aside = True
+
+
 def _above(node: Node | None, names: set[str]) -> Node | None:
     while node and node.name not in names:
         node = node.parent
@@ -82,12 +124,13 @@ def parse(html: str) -> list[Node]:
         open_one = _above(here, ends | SCOPE - {name})
         if open_one and open_one.name in ends and open_one.parent:
             here = open_one.parent
-        node = Node(name, here, here.aside or _is_aside(name, tag[3], here))
+        node = Node(name, here, here.aside or _is_aside(name, here), _is_listed(name, tag[3]))
         here.parts.append(node)
         nodes.append(node)
         if name not in VOID and not tag[3].endswith("/"):
             here = node
     here.parts.append(html[at:])
+    _set_listed_aside(nodes)
     return nodes
 
 

@@ -19,6 +19,22 @@ def test_only_the_article_is_left(wrap):
     assert main_text(f"<html><head><title>T</title></head><body>{ASIDES}{wrap.format(STORY)}{AFTER}") == WANT
 
 
+@pytest.mark.parametrize("wrap", [
+    "<div class='content with-sidebar'><article>{}</article></div>", "<article class='post category-cookies'>{}</article>",
+    "<article class='tag-social'>{}</article>", "<div class='content with-sidebar'><div>{}</div></div>"])
+def test_listed_words_around_the_article_do_not_remove_it(wrap):
+    page = f"{ASIDES}{wrap.format(STORY + ' It goes on.' * 20)}{AFTER}"
+    for html in (page, f"<form action=x>{page}</form>"):
+        assert main_text(html) == WANT + " It goes on." * 20
+
+
+@pytest.mark.parametrize("comment", ["<p>{}</p>", "<article class='comment-body'>{}</article>"])
+def test_long_comments_do_not_replace_the_text(comment):
+    comments = "<div id='comments'>" + comment.format("A reader wrote this. " * 60) + "</div>"
+    page = f"{ASIDES}<div class='story'>{STORY} {'It goes on. ' * 20}</div>{comments}"
+    assert main_text(page) == WANT + " It goes on." * 20
+
+
 def test_sections_beside_the_longest_one_are_kept():
     text = "<div><p>{}</p><p>{}</p></div>"
     page = f"<body>{ASIDES}<div>{text.format('One long part. ' * 9, 'More. ' * 20)}{text.format('Two. ' * 30, 'End. ' * 30)}</div>"
