@@ -16,7 +16,8 @@ WEIGHTS = (5, 2, 1)
 SHARE, REPEATS = 1.5, 2
 #: Words in a block, the unit that is apportioned.
 BLOCK_WORDS = 16
-SHARD_ROWS = 20_000
+#: Rows of a shard on average, and the fewest that a source is dealt into shards by.
+SHARD_ROWS, LEAST_ROWS = 20_000, 1_000
 
 
 def word_count(text: Column) -> Column:
@@ -49,11 +50,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: fl
 def with_taken(rows: DataFrame, seed: int = 11) -> DataFrame:
     """Add source_size, target and taken (words the mix takes, repeats counted) to rows (doc_id, source, size).
 
-    Each source is dealt into shards of bounded size by hash. Its target is
-    apportioned to the shards in blocks of BLOCK_WORDS: a shard gets a block
-    for every quotient target / (2k + 1) of at least half a block, which is
-    where the highest quotients end. The shard then takes its blocks from a
-    seeded order of its documents, starting over when they run out, so
+    Each source gets blocks of BLOCK_WORDS: one for every quotient
+    target / (2k + 1) of at least half a block, which is where the highest
+    quotients end, and one at least. It is dealt into shards of bounded size by
+    hash, which share its words by their size: a running total over the shards
+    is rounded, so the shares add up to the blocks. A shard then takes its words
+    from a seeded order of its documents, starting over when they run out, so
     documents stay whole but for the last one. Null sources count as one
     source, a null size as 0. Columns of `rows` with these names are replaced;
     others are kept. An empty table stays empty.
@@ -65,14 +67,21 @@ def with_taken(rows: DataFrame, seed: int = 11) -> DataFrame:
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("__rows")), "mix-sources")
     shards = (counted.agg(F.sum("__rows")).first()[0] or 0) // SHARD_ROWS + 1
     targets = source_targets(counted.select("source", "source_size"))
-    rows = rows.withColumn("__shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)))
+    # A small source stays together, however large the table is.
+    dealt = counted.select("__source", F.least(F.lit(shards), F.floor(F.col("__rows") / LEAST_ROWS) + 1).alias("__shards"))
+    rows = rows.join(dealt, "__source").withColumn(
+        "__shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("__shards"))).drop("__shards")
     cell = ["__source", "__shard"]
-    goal = F.col("target") * F.col("__size") / F.greatest("source_size", F.lit(1))
-    blocks = F.floor(goal / BLOCK_WORDS + 0.5)
+    blocks = F.greatest(F.lit(1), F.floor(F.col("target") / BLOCK_WORDS + 0.5))
+    ratio = F.least(blocks * BLOCK_WORDS, F.col("source_size") * REPEATS) / F.greatest("source_size", F.lit(1))
+    upto = F.sum("__size").over(Window.partitionBy("__source").orderBy("__shard").rowsBetween(
+        Window.unboundedPreceding, 0))
     quotas = (rows.groupBy(*cell).agg(F.sum("size").alias("__size"))
               .join(targets.withColumn("__source", F.xxhash64(F.col("source").isNull(), "source")).drop("source"),
                     "__source")
-              .withColumn("__quota", F.least(blocks * BLOCK_WORDS, F.col("__size") * REPEATS)))
+              .withColumn("__upto", upto)
+              .withColumn("__quota", F.floor(F.col("__upto") * ratio + 0.5)
+                          - F.floor((F.col("__upto") - F.col("__size")) * ratio + 0.5)).drop("__upto"))
     order = Window.partitionBy(*cell).orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, 0)
     left = F.col("__quota") % F.greatest("__size", F.lit(1))

@@ -49,6 +49,14 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixed(spark).collect()))
 
 
+def test_small_sources_keep_their_share_of_a_table_with_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(M, "SHARD_ROWS", 50)
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "CASE WHEN id < 400 THEN 'b' WHEN id < 402 THEN 'c' ELSE 'a' END AS source",
+                                          "IF(id < 402, 3, 20 + id % 7) AS size")
+    for r in M.with_taken(rows).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert r["taken"] > 0 and abs(r["taken"] - r["target"]) <= M.BLOCK_WORDS, r
+
+
 def test_the_mix_holds_the_taken_words(spark):
     docs = documents(spark, [words(i, 50) for i in range(30)] + [None, ""], sources=SOURCES)
     mix = M.mixed_documents(docs)
