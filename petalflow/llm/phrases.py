@@ -22,7 +22,7 @@ CHUNK_BYTES = 4 << 20
 BURST = 8_192
 #: Phrases, and different words, that a task holds before it spills.
 HELD_PHRASES, HELD_WORDS = 1_000_000, 1_000_000
-#: Bits of the filter that tells which word pairs are frequent: 8 MB, whatever the data.
+#: Bits of the filters that tell which words and pairs are frequent: 8 MB, whatever the data.
 FILTER_BITS = 26
 #: A candidate goes if a longer one has this percentage of its count or more.
 ABSORBED_SHARE = 100
@@ -175,17 +175,25 @@ def _run(lang: str, spilled: Iterable[tuple[bytes, dict[bytes, int]]], words: li
             pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())], schema=_RUN)
 
 
-def phrase_runs(docs: DataFrame, shortest: int, longest: int, pairs: np.ndarray | None = None) -> DataFrame:
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has its bit in the bitmap of `phrase_filter`."""
+    bits = hashes >> np.uint64(64 - FILTER_BITS)
+    return marks[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) > 0
+
+
+def phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: np.ndarray | None = None) -> DataFrame:
     """(lang, phrase, n_words, f) for documents (lang, text): counts of each task, several per phrase.
 
-    `pairs` is the filter of `pair_filter`; without it, all phrases count.
+    `marks` is the `phrase_filter` of words if `shortest` is two, and of pairs
+    if it is more; phrases that hold others are skipped.
     """
-    def known(ids: np.ndarray, words: Words) -> np.ndarray | None:
-        if pairs is None:
-            return None
+    def counts_of(ids: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if marks is None:
+            return counted(ids, shortest, longest)
         hashes = words.hashes()[ids]
-        bits = (hashes[:-1] << np.uint64(1) ^ hashes[1:]) >> np.uint64(64 - FILTER_BITS)
-        return pairs[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) > 0
+        if shortest == 2:
+            return counted(np.where(_marked(marks, hashes), ids, 0), shortest, longest)
+        return counted(ids, shortest, longest, _marked(marks, hashes[:-1] << np.uint64(1) ^ hashes[1:]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tries = Words(), {}
@@ -197,7 +205,7 @@ def phrase_runs(docs: DataFrame, shortest: int, longest: int, pairs: np.ndarray
                 for chunk in chunks(text.as_py() for text in mine["text"]):
                     found = chunk.replace(b"\n", b" \xff ").split()
                     ids = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
-                    for phrases, counts in counted(ids, shortest, longest, known(ids, words)):
+                    for phrases, counts in counts_of(ids, words):
                         trie.add(phrases, counts)
                     if len(words) > HELD_WORDS:
                         for other, full in tries.items():
@@ -224,12 +232,14 @@ def merged(runs: DataFrame, least: int) -> DataFrame:
             .agg(F.max("n_words").alias("n_words"), F.sum("f").alias("f")).filter(F.col("f") >= least))
 
 
-def pair_filter(phrases: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for each phrase of two words."""
-    first, second = (F.xxhash64(F.split("phrase", " ")[i]) for i in (0, 1))
-    bit = F.shiftrightunsigned(F.shiftleft(first, 1).bitwiseXOR(second), 64 - FILTER_BITS)
-    marks = phrases.filter("n_words = 2").select(bit.alias("bit"))
-    cells = marks.groupBy(F.shiftright("bit", 6).alias("cell")).agg(
+def phrase_filter(phrases: DataFrame, length: int) -> np.ndarray:
+    """A bitmap of fixed size with a bit for each of these phrases, all of one word or all of two."""
+    hashed = F.xxhash64("phrase")
+    if length == 2:
+        first, second = (F.xxhash64(F.split("phrase", " ")[i]) for i in (0, 1))
+        hashed = F.shiftleft(first, 1).bitwiseXOR(second)
+    bits = phrases.select(F.shiftrightunsigned(hashed, 64 - FILTER_BITS).alias("bit"))
+    cells = bits.groupBy(F.shiftright("bit", 6).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
     out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
     out[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
@@ -239,16 +249,18 @@ def pair_filter(phrases: DataFrame) -> np.ndarray:
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to `longest` words that occur `least` times or more, and the word count n of each language.
 
-    Words and pairs are counted first. A longer phrase can only be frequent if
-    all its pairs are, so the second pass over the texts skips all others.
+    A phrase can only be frequent if its parts are. So words are counted first,
+    then pairs of frequent words, then longer phrases made of frequent pairs.
     """
-    runs = stored(phrase_runs(docs, 1, 2), "phrases-short-runs")
-    short = stored(merged(runs, least), "phrases-short")
-    totals = runs.filter("n_words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
-    if longest < 3:
-        return short, totals
-    runs = stored(phrase_runs(docs, 3, longest, pair_filter(short)), "phrases-long-runs")
-    return stored(short.unionByName(merged(runs, least)), "phrases-frequent"), totals
+    runs = stored(phrase_runs(docs, 1, 1), "phrases-word-runs")
+    totals = runs.groupBy("lang").agg(F.sum("f").alias("n"))
+    found = stored(merged(runs, least), "phrases-words")
+    every = found
+    for shortest, most in ((2, 2), (3, longest)):
+        runs = stored(phrase_runs(docs, shortest, most, phrase_filter(found, shortest - 1)), "phrases-runs")
+        found = stored(merged(runs, least), "phrases-frequent")
+        every = every.unionByName(found)
+    return every, totals
 
 
 def _first_rows(df: DataFrame, groups: list[str], order: list[Column], n: int) -> DataFrame:
