@@ -29,6 +29,7 @@ TOKENIZER = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of white space from this length on overflow the stack of the fast encoder.
 LONG_SPACE = 50_000
+_NEVER = np.iinfo(np.int64).max
 PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
                    ("offset", pa.int64())])
 SCHEMA = pa.schema([("sequence_id", pa.int64()), ("ids", pa.binary()), ("pieces", pa.list_(PIECE))])
@@ -67,7 +68,7 @@ class Encoder:
         # A long run covers two neighbours of a sparse sample.
         if re.search(r"\s\s", text[::LONG_SPACE // 2]) and re.search(rf"\s{{{LONG_SPACE},}}", text):
             return np.array(careful.encode(text, add_special_tokens=False).ids, np.uint32)
-        return fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(fast.encode_ordinary(text), np.uint32)
 
 
 class Piece:
@@ -111,9 +112,9 @@ class OpenWindows:
         before = counts[:self.size + 1 - length]
         growth = 2 * (counts[length:] - before) + 2
         growth[-1] -= 1
-        growth[before == 0] = np.iinfo(np.int64).max
+        growth[before == 0] = _NEVER
         growth[0] = 2 * counts[length] + 1
-        level = int(np.argmin(growth))
+        level = int(growth.argmin())
         window = self.levels[level].pop() if level else []
         window.append(piece)
         counts[level] -= level > 0
