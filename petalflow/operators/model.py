@@ -35,20 +35,33 @@ class ForestSettings:
     impurity: str = "gini"
 
 
-def _layout(train: DataFrame, id_col: str, partitions: int | None) -> DataFrame:
+#: Train rows per partition, and the most partitions a fit is laid out in.
+PARTITION_ROWS, MOST_PARTITIONS = 50_000, 10_000
+
+
+def layout_partitions(rows: int) -> int:
+    """How many partitions a fit on `rows` train rows is laid out in, whatever the session's settings."""
+    return min(MOST_PARTITIONS, rows // PARTITION_ROWS + 1)
+
+
+def _layout(train: DataFrame, id_col: str, order: Sequence[str], partitions: int) -> DataFrame:
     """Fix the row layout the forest sees: the same rows in the same partitions and order.
 
     MLlib's forest draws its bootstrap samples per partition, so the seed
     alone does not make a fit reproducible.
     """
-    n = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return train.repartition(n, F.col(id_col)).sortWithinPartitions(id_col)
+    return train.repartition(partitions, F.col(id_col)).sortWithinPartitions(id_col, *order)
 
 
 def fit_forest(train: DataFrame, label_col: str = "species", features: Sequence[str] = FEATURES,
                id_col: str = "id", settings: ForestSettings = ForestSettings(),
                prediction_col: str = "prediction", partitions: int | None = None) -> PipelineModel:
-    """Fit assembler, label indexer, forest and label decoder on the train rows."""
+    """Fit assembler, label indexer, forest and label decoder on the train rows.
+
+    Equal rows and settings give an equal model on any cluster: `partitions`, by
+    default those of `layout_partitions`, fix where each row lies.
+    """
+    partitions = partitions or layout_partitions(train.count())
     indexer = StringIndexer(inputCol=label_col, outputCol=LABEL_INDEX,
                             stringOrderType="alphabetAsc").fit(train.select(label_col))
     forest = RandomForestClassifier(
@@ -60,7 +73,7 @@ def fit_forest(train: DataFrame, label_col: str = "species", features: Sequence[
         VectorAssembler(inputCols=list(features), outputCol=VECTOR),
         indexer, forest,
         IndexToString(inputCol=PRED_INDEX, outputCol=prediction_col, labels=indexer.labels)])
-    return pipeline.fit(_layout(train, id_col, partitions))
+    return pipeline.fit(_layout(train, id_col, [*features, label_col], partitions))
 
 
 def predict(model: PipelineModel, df: DataFrame, prediction_col: str = "prediction",

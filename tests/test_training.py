@@ -226,3 +226,20 @@ def test_the_challenger_is_tested_on_later_labels_only(spark, sf001):
     assert len(rows) == 6 and len({r["train_rows"] for r in rows}) == 1
     assert all(0 <= r["new_f1_weighted"] <= 1 and r["new_is_better"] == (r["new_f1_weighted"] > r["served_f1_weighted"])
                for r in rows)
+
+
+def test_fits_do_not_depend_on_session_settings(spark, sf001):
+    from petalflow.operators.model import fit_forest
+    from petalflow.operators.specimens import clean_specimens
+    rows = clean_specimens(spark.read.parquet(f"{sf001}/specimens.parquet")).persist()
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("4", "9"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            trees = fit_forest(rows.repartition(int(partitions))).stages[2].toDebugString
+            found.append(trees.split("\n", 1)[1])  # the first line names the object
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        rows.unpersist()
+    assert found[0] == found[1]
