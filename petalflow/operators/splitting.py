@@ -99,6 +99,22 @@ def stratified_split(clean: DataFrame, quotas: DataFrame, seed: int = 42, id_col
     return both.select(id_col, *keys, *keep, F.when(F.col("_test"), "test").otherwise("train").alias("split"))
 
 
+def stratified_folds(clean: DataFrame, folds: int, seed: int = 42, id_col: str = "id", label_col: str = "species",
+                     bucket_bits: int = 16, keep: Sequence[str] = ()) -> DataFrame:
+    """Deal rows to folds 1 to `folds`, so that a label's row counts in any two folds differ by at most one.
+
+    Rows of a label are numbered by seeded hash and id, and dealt in turn. Hash
+    buckets are counted first, so no task orders a whole label.
+    """
+    rows = (clean.select(id_col, label_col, *keep).withColumn("_h", F.xxhash64(F.lit(int(seed)).cast("long"), F.col(id_col)))
+            .withColumn("_b", F.shiftright("_h", 64 - bucket_bits)))
+    running = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_c"))
+              .select(label_col, "_b", F.coalesce(F.sum("_c").over(running), F.lit(0)).alias("_before")))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(label_col, "_b").orderBy("_h", id_col)) - 1
+    return rows.join(before, [label_col, "_b"]).select(id_col, label_col, *keep, (number % folds + 1).cast("int").alias("fold"))
+
+
 def majority_baseline(quotas: DataFrame, label_col: str = "species",
                       by: Sequence[str] = ("dataset_version",)) -> DataFrame:
     """Accuracy of always predicting the class with the most test rows."""

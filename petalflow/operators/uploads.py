@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from petalflow import FEATURES
 from petalflow.functions.labels import is_missing_token
+from petalflow.functions.numbers import parse_integer, parse_number
 
 # Header names of the uploaded files and the typed columns they load into.
 CSV_COLUMNS = (("Id", "id"), ("SepalLengthCm", "sepal_length_cm"), ("SepalWidthCm", "sepal_width_cm"),
@@ -25,9 +26,6 @@ ID_HEADER, LABEL_HEADER = "Id", "Species"
 # repeats never step back, so the time grows with the line's length only.
 _FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 _QUOTED = r'"((?:[^"]++|"")*+)"'
-_INTEGER = r"^[+-]?[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY = r"^(?i)[+-]?(inf|infinity)$"
 
 
 def _unquote(field: Column) -> Column:
@@ -44,17 +42,6 @@ def _null_token(field: Column) -> Column:
     return F.when(~is_missing_token(field), field)
 
 
-def parse_number(text: Column) -> Column:
-    """A double from CSV text: sign, decimals, exponent, or a signed inf/Infinity; else null."""
-    inf = F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
-    return (F.when(text.rlike(_NUMBER), text.try_cast("double"))
-            .when(text.rlike(_INFINITY), inf))
-
-
-def parse_integer(text: Column) -> Column:
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-
-
 def split_lines(specimen_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(headers, data lines): headers (file_name, header) and lines (file_name, line_no, fields)."""
     lines = specimen_lines.dropDuplicates(["file_name", "line_no"])
@@ -67,7 +54,8 @@ def split_lines(specimen_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, data
 
 
-def _field_of(header: str) -> Column:
+def field_of(header: str) -> Column:
+    """A line's value in the column with this header name, null if missing."""
     pos = F.array_position(F.col("header"), F.lit(header))
     return F.when(pos > 0, _null_token(F.try_element_at(F.col("fields"), pos.cast("int"))))
 
@@ -83,7 +71,7 @@ def load_specimen_csv(specimen_lines: DataFrame) -> DataFrame:
     joined = data.join(headers, "file_name", "left").withColumn(
         "_ragged", F.size("fields") != F.coalesce(F.size("header"), F.lit(-1)))
     raw = joined.select("file_name", "line_no", "_ragged",
-                        *[_field_of(header).alias(f"_raw_{name}") for header, name in CSV_COLUMNS])
+                        *[field_of(header).alias(f"_raw_{name}") for header, name in CSV_COLUMNS])
     typed = raw.select("*", parse_integer(F.col("_raw_id")).alias("id"),
                        *[parse_number(F.col(f"_raw_{f}")).alias(f) for f in FEATURES])
     bad = F.lit(False)

@@ -13,6 +13,7 @@ reload check all see the same rows without recomputing the upstream plan.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from petalflow import FEATURES
 from petalflow.operators import evaluation as E
-from petalflow.operators.model import ForestSettings, fit_forest, predict
+from petalflow.operators.model import ForestSettings, fit_forest, layout_partitions, predict
 from petalflow.operators.runs import PRIMARY_METRICS, experiment_id
 from petalflow.operators.specimens import (first_failing_check, validate_table,
                                            with_quarantine_reason)
@@ -54,6 +55,8 @@ class TrainingSettings:
     test_fraction: float = 0.20
     forest: ForestSettings = ForestSettings()
     primary_metric: str = "test_f1_weighted"
+    #: What callers of the saved model call its features, in order.
+    input_names: tuple[str, ...] = FEATURES
     tags: dict = field(default_factory=lambda: {
         "model_type": "RandomForestClassifier", "project_version": "1.0.0",
         "author": "petalflow", "purpose": "species classification"})
@@ -122,24 +125,32 @@ def scored_split(model: PipelineModel, split: DataFrame) -> DataFrame:
                          F.col("prediction").alias("predicted"))
 
 
-def signature_rows(features=FEATURES) -> list[tuple]:
-    """(role, position, column_name, data_type) of the model's input and output."""
-    rows = [("input", i + 1, f, "double") for i, f in enumerate(features)]
-    return rows + [("output", 1, "prediction", "string")]
-
-
 SIGNATURE_SCHEMA = "role string, position int, column_name string, data_type string"
 
 
-def save_model(model: PipelineModel, split: DataFrame, model_path: str) -> None:
-    """Save the model, its input signature and five example rows (lowest train ids)."""
-    spark = split.sparkSession
+def save_model(model: PipelineModel, train: DataFrame, id_col: str, inputs: Sequence[tuple[str, str]], partitions: int,
+               model_path: str) -> None:
+    """Save the model with what it takes to use it and to fit it again.
+
+    Beside the model lie its signature, which names its `inputs` (name, type) in
+    the order it takes them, five example rows (lowest train ids), and the number of
+    partitions that the train rows were laid out in.
+    """
+    spark = train.sparkSession
     model.write().save(f"{model_path}/model")
-    write_once(spark.createDataFrame(signature_rows(), SIGNATURE_SCHEMA).coalesce(1),
+    signature = [("input", i, name, kind) for i, (name, kind) in enumerate(inputs, 1)]
+    write_once(spark.createDataFrame([*signature, ("output", 1, "prediction", "string")], SIGNATURE_SCHEMA).coalesce(1),
                f"{model_path}/signature")
-    example = (split.where(F.col("split") == "train").select("id", *FEATURES)
-               .orderBy("id").limit(5).drop("id"))
-    write_once(example.coalesce(1), f"{model_path}/input_example")
+    features = model.stages[0].getInputCols()
+    example = train.select(id_col, *features).orderBy(id_col).limit(5).select(*features)
+    write_once(example.toDF(*[name for name, _ in inputs]).coalesce(1), f"{model_path}/input_example")
+    write_once(spark.createDataFrame([(partitions,)], "partitions int"), f"{model_path}/layout")
+
+
+def load_signature(spark: SparkSession, model_path: str) -> list[tuple[str, str]]:
+    """(name, type) of a saved model's inputs, in the order it takes them."""
+    rows = read_written(spark, f"{model_path}/signature").where(F.col("role") == "input").orderBy("position")
+    return [(r["column_name"], r["data_type"]) for r in rows.collect()]
 
 
 def load_model(model_path: str) -> PipelineModel:
@@ -172,15 +183,19 @@ def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
     write_once(stratified_split(clean, quotas, settings.forest.seed, keep=FEATURES), f"{folder}/split")
     split = read_written(spark, f"{folder}/split")
     train = split.where(F.col("split") == "train")
-    model = fit_forest(train, settings=settings.forest)
+    summary = quotas.agg(F.sum("train_rows").alias("train"), F.sum("test_rows").alias("test"),
+                         F.count(F.lit(1)).alias("classes")).first()
+    partitions = layout_partitions(summary["train"])
+    model = fit_forest(train, settings=settings.forest, partitions=partitions)
     pairs = scored_split(model, split).persist()
     model_path = f"{store.rstrip('/')}/models/{run_id}"
+    inputs = [(name, "double") for name in settings.input_names]
     test_counts = E.pair_counts(pairs.where(F.col("split") == "test").withColumn("run_id", F.lit(run_id)))
     # Metrics, the saved model and the stored reports depend only on the fitted
     # model and the scored pairs; their Spark jobs run side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
         metric_rows = pool.submit(lambda: split_metrics(pairs).collect())
-        saved = pool.submit(save_model, model, split, model_path)
+        saved = pool.submit(save_model, model, train, "id", inputs, partitions, model_path)
         reports = pool.submit(store_reports, test_counts, f"{store.rstrip('/')}/reports", run_id)
         values = {f"{r['split']}_{r['metric']}": r["value"] for r in metric_rows.result()}
         saved.result()
@@ -189,8 +204,6 @@ def train_and_evaluate(specimens: DataFrame, dataset_version: str, store: str,
         [(k.split("_", 1)[0], k.split("_", 1)[1], v) for k, v in sorted(values.items())],
         "split string, metric string, value double")
 
-    summary = quotas.agg(F.sum("train_rows").alias("train"), F.sum("test_rows").alias("test"),
-                         F.count(F.lit(1)).alias("classes")).first()
     quotas.unpersist()
     pairs.unpersist()
     params = {"n_estimators": str(settings.forest.n_estimators),

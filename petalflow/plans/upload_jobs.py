@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.operators import uploads as U
+from petalflow.operators.model import predict
+from petalflow.operators.signatures import held_lines
 from petalflow.plans.storage import finished, new_folder, new_part, read_written, require_path, write_once
-from petalflow.plans.training import METRICS, train_and_evaluate
+from petalflow.plans.training import METRICS, TrainingSettings, load_model, load_signature, train_and_evaluate
 from petalflow.sources.tables import Tables
 from petalflow.sources.text_lines import read_lines
 
@@ -67,6 +69,33 @@ def train_from_uploads(spark: SparkSession, folder: str, store: str | None = Non
             .select("split", rows.cast("long").alias("rows"), *METRICS))
 
 
+def score_lines(lines: DataFrame, model_path: str, report: str) -> DataFrame:
+    """(file_name, line_no, status, predicted) for the data lines of uploaded files, by a saved model.
+
+    Files are held to the signature stored with the model (see `held_lines`).
+    Those that break it are written to the folder `report`, with the columns at fault.
+    """
+    spark = lines.sparkSession
+    model = load_model(model_path)
+    held = held_lines(lines, load_signature(spark, model_path), model.stages[0].getInputCols())
+    write_once(held.where("at_fault IS NOT NULL").groupBy("file_name", "status", "at_fault").agg(
+        F.count(F.lit(1)).alias("data_rows")), report)
+    return predict(model, held, keep_invalid=True).select(
+        "file_name", "line_no", "status", F.when(F.col("status") == "scored", F.col("prediction")).alias("predicted"))
+
+
+def score_uploaded_files(spark: SparkSession, folder: str, dataset_version: str = "v2026.04",
+                         model_path: str | None = None) -> DataFrame:
+    """Score uploaded files with the model at `model_path`, or with one newly trained on a dataset version."""
+    out = new_folder(spark, "score_uploaded_files")
+    tables = Tables(spark, folder)
+    if model_path is None:
+        headers = {name: header for header, name in U.CSV_COLUMNS}
+        settings = TrainingSettings(input_names=tuple(headers[name] for name in U.FEATURES))
+        model_path = train_and_evaluate(tables.specimens, dataset_version, out, settings, verify=False).model_path
+    return score_lines(tables.specimen_lines, model_path, f"{out}/signature_breaches")
+
+
 def ingest_specimen_uploads(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The upload job over all stored files; returns the training table's ingested rows."""
     out = store or new_folder(spark, "ingest_specimen_uploads")
