@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from petalflow.operators import evaluation as E
 from petalflow.operators import runs as R
-from petalflow.plans.storage import finished, new_folder, new_part, read_written, write_once
+from petalflow.plans.storage import create_once, finished, make_folder, new_folder, new_part, read_written, write_once
 from petalflow.sources.tables import Tables
 
 
@@ -46,15 +47,27 @@ def record_runs(spark: SparkSession, folder: str, table: str | None = None) -> D
     return stored_runs(spark, target)
 
 
+EXPERIMENT_SCHEMA = "experiment_name string, experiment_id string, artifact_location string, created_at timestamp_ntz"
+
+
 def merge_experiments(experiments: DataFrame, table: str) -> DataFrame:
-    """Add experiments with new names to the table; existing rows never change."""
+    """Add experiments with new names to the table; existing rows never change.
+
+    Each experiment is one small file named by its id and created only if absent,
+    so of several writers that don't see each other one creates it. People name
+    experiments, so there are few, and the driver writes those that are new.
+    """
     spark = experiments.sparkSession
-    new = experiments.select("experiment_name", "experiment_id", "artifact_location", "created_at")
-    if finished(spark, f"{table}/written=*"):
-        known = read_written(spark, table, "written=*").select("experiment_name")
-        new = new.join(known, "experiment_name", "left_anti")
-    write_once(new, f"{table}/{new_part('written')}")
-    return read_written(spark, table, "written=*").drop("written")
+    make_folder(spark, table)
+    new = (experiments.select(*T.StructType.fromDDL(EXPERIMENT_SCHEMA).names)
+           .join(stored_experiments(spark, table), "experiment_name", "left_anti"))
+    for row in new.select("experiment_id", F.to_json(F.struct("*")).alias("json")).toLocalIterator():
+        create_once(spark, f"{table}/{row['experiment_id']}.json", row["json"])
+    return stored_experiments(spark, table)
+
+
+def stored_experiments(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(EXPERIMENT_SCHEMA).json(table)
 
 
 def upsert_experiments(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -100,6 +101,35 @@ def read_attempts(spark: SparkSession, root: str, attempts: list[str], schema: S
     return (reader.schema(schema) if schema else reader).parquet(*attempts).drop(ATTEMPT)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with this text unless it exists; of several writers at once, one succeeds.
+
+    The text is written beside it first and then renamed without overwriting, so
+    readers never see part of it. Returns True for the writer that created it.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_path(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    try:
+        context.rename(draft, target, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+    except Py4JJavaError:
+        if not fs.exists(target):
+            raise
+        fs.delete(draft, False)
+        return False
+    return True
+
+
 def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A fresh folder for one run of a job under the shared work folder."""
     base = (root or work_root(spark)).rstrip("/")

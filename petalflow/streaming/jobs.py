@@ -12,11 +12,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalflow.operators.observations import OBSERVATION_COLUMNS, delivery_order
+from petalflow.operators.observations import OBSERVATION_COLUMNS, dedupe_observations, delivery_order
 from petalflow.operators.replies import with_reply_code
 from petalflow.plans.storage import is_file
 from petalflow.plans.training import score_rows
-from petalflow.streaming.sinks import batch_writer, read_latest, read_summed
+from petalflow.streaming.sinks import batch_writer, read_first, read_summed
 
 OBSERVATION_SCHEMA = ("obs_id long, station string, observed_at timestamp_ntz, received_at timestamp_ntz, "
                       "sepal_length_cm double, sepal_width_cm double, petal_length_cm double, "
@@ -50,16 +50,6 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, once_timeou
     return query
 
 
-def _first_delivery(stream: DataFrame) -> DataFrame:
-    """Stateful: the current first delivery and delivery count of each obs_id seen so far."""
-    carry = [c for c in OBSERVATION_COLUMNS if c != "obs_id"]
-    packed = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(delivery_order())],
-                      *[F.col(c) for c in carry])
-    return (stream.groupBy("obs_id")
-            .agg(F.min(packed).alias("first"), F.count(F.lit(1)).alias("deliveries"))
-            .select("obs_id", *[F.col(f"first.{c}").alias(c) for c in carry], "deliveries"))
-
-
 DEDUPED_SCHEMA = OBSERVATION_SCHEMA + ", deliveries long"
 
 
@@ -67,16 +57,13 @@ def ingest_observations(spark: SparkSession, source: str, table: str, checkpoint
                         available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Stream observations into a table keyed by obs_id: first delivery by received_at, deliveries counted.
 
-    The per-obs_id state lives in the checkpoint (no watermark: rows days
-    late still count), and each micro-batch emits the current value of the
-    keys it changed.
+    The stream keeps no state. Each micro-batch adds its own first deliveries and
+    counts, and reading folds them per obs_id, however late a redelivery comes.
     """
     stream = read_stream(spark, source, OBSERVATION_SCHEMA, max_files)
-    builder = (_first_delivery(stream).writeStream.outputMode("update")
-               .foreachBatch(batch_writer(table)))
-    _run(builder, checkpoint, available_now)
-    return read_latest(spark, table, ["obs_id"], [c for c in OBSERVATION_COLUMNS if c != "obs_id"]
-                       + ["deliveries"], DEDUPED_SCHEMA)
+    _run(stream.writeStream.foreachBatch(batch_writer(table, dedupe_observations)), checkpoint, available_now)
+    return read_first(spark, table, ["obs_id"], delivery_order(), [c for c in OBSERVATION_COLUMNS if c != "obs_id"],
+                      DEDUPED_SCHEMA, [F.sum("deliveries").alias("deliveries")])
 
 
 def score_observations(spark: SparkSession, source: str, model_path: str, table: str,
@@ -84,20 +71,19 @@ def score_observations(spark: SparkSession, source: str, model_path: str, table:
                        max_files: int | None = None) -> DataFrame:
     """Score observations as they arrive; one row per obs_id from its first delivery.
 
-    The model is loaded once per run; each micro-batch scores the first
-    deliveries that changed in it, so a redelivery never adds a second row.
+    The model is loaded once per run, and every delivery is scored where it is
+    read: no state and no shuffle. Reading keeps the first delivery of each
+    obs_id, so a redelivery never adds a second row.
     """
     model = PipelineModel.load(f"{model_path.rstrip('/')}/model")
     stream = read_stream(spark, source, OBSERVATION_SCHEMA, max_files)
 
     def score(batch: DataFrame) -> DataFrame:
-        return score_rows(model, batch, ["obs_id", "station"])
+        return score_rows(model, batch.withColumn("delivered", F.struct(*delivery_order())), ["obs_id", "station", "delivered"])
 
-    builder = (_first_delivery(stream).writeStream.outputMode("update")
-               .foreachBatch(batch_writer(table, score)))
-    _run(builder, checkpoint, available_now)
-    return read_latest(spark, table, ["obs_id"], ["station", "status", "predicted"],
-                       "obs_id long, station string, status string, predicted string")
+    _run(stream.writeStream.foreachBatch(batch_writer(table, score)), checkpoint, available_now)
+    return read_first(spark, table, ["obs_id"], [F.col("delivered")], ["station", "status", "predicted"],
+                      "obs_id long, station string, delivered long, status string, predicted string")
 
 
 def reply_outcomes_hourly(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -5,8 +5,8 @@ a batch replayed after a restart finds its folder finished and is skipped, and
 one that was cut off is written again beside what it left.
 Two ways to read the result back:
 
-* `read_latest`: the row of each key from the latest batch, for streams that
-  emit the current value of changed keys (update mode aggregations).
+* `read_first`: the first row of each key by a given order, for streams that
+  write every row they see.
 * `read_summed`: counts summed over batches, for streams that emit per-batch
   partial counts of rows seen once.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.functions.ordering import first_per_key
@@ -37,11 +37,10 @@ def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_attempts(spark, path.rstrip("/"), list(batches.values()))
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
-                schema: str) -> DataFrame:
-    """One row per key from the latest batch that wrote it."""
-    rows = _batches(spark, path, schema)
-    return first_per_key(rows, list(keys), [-F.col("batch")], list(columns))
+def read_first(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str],
+               schema: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per key over all batches: the smallest by `order`, with `extra` aggregates over its rows."""
+    return first_per_key(_batches(spark, path, schema), list(keys), order, list(columns), extra)
 
 
 def read_summed(spark: SparkSession, path: str, keys: Sequence[str], count_col: str,

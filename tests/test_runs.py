@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from petalflow.operators import evaluation as E
 from petalflow.operators import runs as R
 from petalflow.operators import specimens
@@ -72,3 +74,24 @@ def test_live_metrics_beside_recorded_ones(spark, odd):
     live = {(r["run_id"], r["metric"]): r["live"] for r in rows}
     assert len(rows) == 4 * len({r["run_id"] for r in rows})
     assert all(abs(live[run, "accuracy"] - live[run, "recall_weighted"]) < 1e-9 for run, _ in live)
+
+
+def test_writers_that_do_not_see_each_other_create_one_experiment(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from petalflow.operators.runs import experiment_id
+    from petalflow.plans.run_jobs import merge_experiments, stored_experiments
+    from petalflow.plans.storage import create_once
+
+    table = f"{scratch}/experiments"
+    rows = [spark.createDataFrame([("flowers", place)], "experiment_name string, artifact_location string")
+            .withColumn("experiment_id", experiment_id(F.col("experiment_name")))
+            .withColumn("created_at", F.lit("2026-03-01 12:00:00.5").cast("timestamp_ntz")) for place in "ab"]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda df: merge_experiments(df, table), rows))
+    kept = stored_experiments(spark, table).collect()
+    assert len(kept) == 1 and kept[0]["artifact_location"] in "ab"
+    assert str(kept[0]["created_at"]) == "2026-03-01 12:00:00.500000"
+    assert not create_once(spark, f"{table}/{kept[0]['experiment_id']}.json", "{}")
+    assert merge_experiments(rows[0], table).collect() == kept
+    assert merge_experiments(rows[0].limit(0), f"{scratch}/none").count() == 0

@@ -35,6 +35,12 @@ def test_ingest_resumes_after_stop(spark, odd, scratch):
     assert normalise([tuple(r) for r in again.collect()]) == expected
 
 
+def test_observation_streams_keep_no_state(spark, odd, scratch):
+    spark.read.parquet(f"{odd}/observations.parquet").write.parquet(f"{scratch}/source")
+    S.ingest_observations(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/ck")
+    assert "offsets" in os.listdir(f"{scratch}/ck") and "state" not in os.listdir(f"{scratch}/ck")
+
+
 def test_stream_counts_equal_reference(spark, odd):
     same, message = compare(stream_jobs.stream_prediction_counts(spark, odd), duck(odd),
                             stream_jobs.STREAM_PREDICTION_COUNTS_SQL)
