@@ -47,6 +47,7 @@ def record_runs(spark: SparkSession, folder: str, table: str | None = None) -> D
     return stored_runs(spark, target)
 
 
+_TIME = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 EXPERIMENT_SCHEMA = "experiment_name string, experiment_id string, artifact_location string, created_at timestamp_ntz"
 
 
@@ -61,13 +62,13 @@ def merge_experiments(experiments: DataFrame, table: str) -> DataFrame:
     make_folder(spark, table)
     new = (experiments.select(*T.StructType.fromDDL(EXPERIMENT_SCHEMA).names)
            .join(stored_experiments(spark, table), "experiment_name", "left_anti"))
-    for row in new.select("experiment_id", F.to_json(F.struct("*")).alias("json")).toLocalIterator():
+    for row in new.select("experiment_id", F.to_json(F.struct("*"), _TIME).alias("json")).toLocalIterator():
         create_once(spark, f"{table}/{row['experiment_id']}.json", row["json"])
     return stored_experiments(spark, table)
 
 
 def stored_experiments(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(EXPERIMENT_SCHEMA).json(table)
+    return spark.read.options(**_TIME).schema(EXPERIMENT_SCHEMA).json(table)
 
 
 def upsert_experiments(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
