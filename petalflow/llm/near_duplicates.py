@@ -18,11 +18,12 @@ SIMILARITY = 0.75
 #: Minima per signature, 16 bits of each kept. The signature is split into chunks of
 #: CHUNK minima. Two signatures that differ in fewer than 2 * HASHES / CHUNK minima
 #: have a chunk with one difference at most, so they share a key that leaves one out.
-HASHES = 32
+HASHES = 64
 CHUNK = 4
-#: Signatures further apart than this are not followed up. At the similarity asked
-#: for, 8 of 32 minima differ on average, and more than 19 in 1 of 100,000 pairs.
-FARTHEST = 19
+#: Signatures further apart than this are not followed up; all pairs up to it share a key.
+#: At the similarity asked for, 16 of 64 minima differ on average, and more than 31 in
+#: 1.5 of 100,000 pairs.
+FARTHEST = 2 * HASHES // CHUNK - 1
 #: Members of a group that one task compares; larger groups are compared tile by tile.
 TILE = 8192
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from llm.samples import ODD_TEXTS, documents, words
 from petalflow.llm import near_duplicates as N
 from petalflow.llm.components import components
@@ -59,6 +61,19 @@ def test_groups_over_the_tile_size_are_compared_whole(spark, monkeypatch):
     assert got == brute_force([(r["doc_id"], r["text"]) for r in docs.collect()])
 
 
+def test_signatures_within_the_threshold_share_a_key():
+    rng = np.random.default_rng(5)
+    one = rng.integers(0, 1 << 16, (1, N.HASHES), dtype=np.uint16)
+    own = set(N.chunk_keys(one)[0].tolist())
+    for differences in range(N.FARTHEST + 1):
+        for _ in range(60):
+            other = one.copy()
+            # The hardest case: differences lie as evenly over the chunks as they can.
+            order = rng.permuted(np.arange(N.HASHES).reshape(-1, N.CHUNK), axis=1)[rng.permutation(N.HASHES // N.CHUNK)]
+            other[0, order.T.ravel()[:differences]] += 1
+            assert (other != one).sum() == differences and own & set(N.chunk_keys(other)[0].tolist())
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     rows = [(1, words(5, 40)), (1, words(5, 40)), (None, words(5, 40)), (2, words(5, 40))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
