@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from petalflow.llm.labelled import fold
 from petalflow.llm.steps import open_table
-from petalflow.llm.words import letter_table
+from petalflow.llm.words import alphabet_table
 
 #: Documents per language to learn from, on average, and the longest text among them.
 PER_LANGUAGE, LONGEST = 800, 50_000
@@ -30,12 +30,12 @@ BATCH_CHARS = 1 << 20
 def trigrams(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Cells of the letter trigrams of all texts, and the bounds of each text's own.
 
-    Case is ignored; whatever is not a letter or digit counts as one kind of gap.
+    Case is ignored; whatever is not a letter counts as one kind of gap.
     """
     lowered = [(text or "").lower() for text in texts]
     codes = np.frombuffer("\n".join([*lowered, "\n"]).encode("utf-32-le", "surrogatepass"), np.uint32)
     bounds = np.cumsum([0, *(len(text) + 1 for text in lowered)])
-    codes = np.where(letter_table()[codes] & ~((codes >= 48) & (codes <= 57)), codes, np.uint32(32))
+    codes = np.where(alphabet_table()[codes], codes, np.uint32(32))
     cells = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
     told = np.flatnonzero(codes[1:-1] != 32)
     return (cells[told] >> np.uint32(32 - CELL_BITS)).astype(np.int64), np.searchsorted(told, bounds - 1)
@@ -54,6 +54,7 @@ class LanguageModel:
         Every piece of a text is drawn from one language. The shares are fitted
         by expectation-maximisation for the best one, two, ... languages, and
         the set with the highest likelihood after a penalty per language is kept.
+        Languages are added until two more in a row help no text.
         """
         cells, bounds = trigrams(texts)
         out = np.zeros((len(texts), len(self.languages)))
@@ -70,8 +71,8 @@ class LanguageModel:
         fit = np.exp(fit - best)
         share = self._estimate(fit, doc, first[:-1], pieces, np.full((len(full), fit.shape[1]), 1 / fit.shape[1]))
         rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
-        score = np.full(len(full), -np.inf)
-        for count in range(1, min(4, fit.shape[1]) + 1):
+        score, idle = np.full(len(full), -np.inf), 0
+        for count in range(1, fit.shape[1] + 1):
             some = np.where(rank < count, share + 1e-9, 0)
             some = self._estimate(fit, doc, first[:-1], pieces, some / some.sum(1, keepdims=True))
             likely = np.add.reduceat(np.log((fit * some[doc]).sum(1) + 1e-300), first[:-1])
@@ -79,6 +80,9 @@ class LanguageModel:
             better = likely > score
             score[better] = likely[better]
             out[full[better]] = some[better]
+            idle = 0 if better.any() else idle + 1
+            if idle == 2:
+                break
         return out
 
     @staticmethod

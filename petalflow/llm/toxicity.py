@@ -125,7 +125,7 @@ class Matcher:
         self.hit = np.array([outcome(state) for state in order], np.int32)
 
     def classes(self) -> np.ndarray:
-        out = np.zeros(0x110000, np.uint8)
+        out = np.zeros(0x110000, np.int32)
         out[[ord(c) for c in self.letters]] = list(self.letters.values())
         return out
 
@@ -294,13 +294,17 @@ def _scorer(model: ToxicityModel, keep: list[str]):
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` whose text scores below `threshold`, with all their columns."""
+    """The rows of `docs`, with all their columns, but for texts that score `threshold` or more.
+
+    Texts without any sign of toxicity stay, however many of the labelled ones are toxic.
+    """
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index("text")]
     plain = docs.toDF(*names).withColumnRenamed(text, "text")
     scored = StructType([*plain.schema.fields, StructField("score", DoubleType())])
     kept = plain.mapInArrow(_scorer(model, plain.columns), scored)
-    return kept.filter(F.col("score") < threshold).drop("score").toDF(*docs.columns)
+    kept = kept.filter((F.col("score") < threshold) | (F.col("score") <= model.base))
+    return kept.drop("score").toDF(*docs.columns)
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

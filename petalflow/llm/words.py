@@ -29,6 +29,12 @@ def letter_table() -> np.ndarray:
     return np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
 
 
+@lru_cache(maxsize=1)
+def alphabet_table() -> np.ndarray:
+    """Which code points are letters; digits and numbers are not."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64."""
     return _powers(base, max(20, (n - 1).bit_length()))[:n]

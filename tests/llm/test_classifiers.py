@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +39,6 @@ def test_mixed_languages_are_told_apart():
     german, spanish = "der hund und die katze sind nicht im haus ", "el perro y la gata no estan en la casa "
     texts = {"de": german * 30, "es": spanish * 30}
     counts = []
-    import numpy as np
     for text in texts.values():
         cells, _ = languages.trigrams([text])
         counts.append(np.bincount(cells, minlength=1 << languages.CELL_BITS) + 0.01)
@@ -49,6 +49,25 @@ def test_mixed_languages_are_told_apart():
     assert 0.6 < mix[2][0] < 0.85 and mix[3:].sum() == 0
 
 
+def test_every_language_of_a_text_is_listed():
+    # Five made-up languages with letters of their own.
+    rng = np.random.default_rng(2)
+    names, texts = tuple("abcde"), []
+    for i in range(5):
+        letters = list("abcdefghijklmnopqrstuvwxy"[5 * i:5 * i + 5])
+        texts.append(" ".join("".join(rng.choice(letters, 5)) for _ in range(300)) + " ")
+    counts = [np.bincount(languages.trigrams([text])[0], minlength=1 << languages.CELL_BITS) + 0.01 for text in texts]
+    table = np.log(np.array([c / c.sum() for c in counts]).T).astype(np.float32)
+    mix = languages.LanguageModel(names, np.ascontiguousarray(table)).mixtures(["".join(texts), "\u0662\u0660\u0662\u0664 12", "\u00bd \u00b2"])
+    assert (mix[0] > 0.1).all() and mix[1:].sum() == 0
+
+
+def test_lexicons_may_have_any_number_of_letters():
+    terms = [toxicity.Term(chr(0x4E00 + i) + chr(0x5E00 + i)) for i in range(400)]
+    _, _, hit, _ = toxicity.hits_in(toxicity.Matcher(terms), [terms[399].text])
+    assert hit.tolist() == [2 * 399]
+
+
 def edits(word):
     """The word, and all words that one added, dropped or changed letter makes of it."""
     letters = "abxz"
