@@ -174,7 +174,7 @@ def _occurrences(start: Column, span: Column) -> Column:
     return F.array(*[F.struct(F.lit(kind).alias("kind"), name.cast("long").alias("name")) for kind, name in names])
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
     """(doc_id, item_id, windows, coverage, exact) for rows (doc_id, text) that hold a question (item_id, text).
 
     A question counts as held when at least half of its template windows are in
@@ -185,9 +185,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A question too short or too full of numbers for such windows is searched as
     a whole. Null and empty texts hold nothing, and questions of one or two
     words cannot be told from common phrases. Rows with equal doc_id count as one document, null included;
-    other columns are ignored. Clean documents have no row.
+    other columns are ignored. Clean documents have no row. Questions with fewer than
+    `least_words` words are not searched.
     """
-    items = stored(benchmark.select(F.col("item_id").cast("long").alias("key"), "text")
+    long = F.regexp_count("text", F.lit(r"\S+")) >= least_words
+    items = stored(benchmark.filter(long).select(F.col("item_id").cast("long").alias("key"), "text")
                    .mapInArrow(_window_rows(None), WINDOWS), "benchmark-windows")
     # One row per length of question at most.
     shapes = [tuple(row) for row in items.select("width", "verbatim").distinct().collect()]

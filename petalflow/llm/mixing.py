@@ -95,20 +95,24 @@ def with_taken(rows: DataFrame, seed: int = 11) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last copy cut after the words taken of it.
 
-    Returns the columns of `docs`, with `n_chars` counted anew where a text is cut.
+    Returns the columns of `docs`, with `n_chars` counted anew where a text is
+    cut; all others are passed on as they are, whatever their names.
     """
-    names = docs.columns
-    taken = with_taken(docs.withColumn("size", word_count(F.col("text"))))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(
+        *[docs[f"`{name}`"].alias(f"c{i}") for i, name in enumerate(docs.columns)]).alias("row"))
+    taken = with_taken(rows)
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    rows = taken.filter("taken > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), copies)))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("__copy") - 1) * F.col("size")).cast("int")
+    rows = taken.filter("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    whole = F.col("row")[f"c{docs.columns.index('text')}"]
+    pieces = F.regexp_extract_all(whole, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = words < F.col("size")
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    rows = rows.withColumn("text", F.when(cut, F.array_join(F.slice(pieces, F.lit(1), words), "")).otherwise(
-        F.col("text")))
-    if "n_chars" in names:
-        rows = rows.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")))
-    return rows.select(*names)
+    rows = rows.select("row", cut.alias("cut"), F.when(cut, F.array_join(F.slice(pieces, F.lit(1), words), "")).otherwise(
+        whole).alias("text"))
+    columns = {name: F.col("row")[f"c{i}"] for i, name in enumerate(docs.columns)} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("cut"), F.length("text")).otherwise(columns["n_chars"])
+    return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

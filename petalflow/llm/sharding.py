@@ -11,6 +11,9 @@ SHARDS = 40
 #: Pieces per shard into which the copies of one text may be cut, so that a text
 #: with a third of all rows can still be spread evenly.
 PIECES = 64
+#: A unit with more than this part of a shard's even share is placed by itself, so there are
+#: fewer than HEAVY such units per shard.
+HEAVY = 64
 #: How far over its even share a shard may fill up while groups gather; the last step evens it out.
 SLACK = 1.25
 
@@ -25,7 +28,27 @@ def _per_shard(df: DataFrame, shard: str, size: str, shards: int) -> dict[int, f
     return {s: found.get(s, 0.0) for s in range(shards)}
 
 
-def propagate_labels(units: DataFrame, shards: int, capacity: float, rounds: int = 8) -> DataFrame:
+def place_heavy(units: list[tuple[int, int, int]], shards: int, capacity: float) -> tuple[list[tuple], list[float]]:
+    """(link, piece, shard) for heavy units (link, piece, bytes), and the bytes in each shard.
+
+    Groups of linked units go, largest first, where most room is left; a group goes
+    on to the next such shard when one is full.
+    """
+    groups: dict[int, list[tuple[int, int]]] = {}
+    for link, piece, size in sorted(units):
+        groups.setdefault(link, []).append((size, piece))
+    load, placed = [0.0] * shards, []
+    for link, members in sorted(groups.items(), key=lambda group: (-sum(size for size, _ in group[1]), group[0])):
+        shard = load.index(min(load))
+        for size, piece in members:
+            if load[shard] and load[shard] + size > capacity:
+                shard = load.index(min(load))
+            load[shard] += size
+            placed.append((link, piece, shard))
+    return placed, load
+
+
+def propagate_labels(units: DataFrame, shards: int, capacity: dict[int, float], rounds: int = 8) -> DataFrame:
     """Move linked units to the shard that holds most of their group, within each shard's room.
 
     `units` has (link, piece, bytes, shard). In every round a group proposes
@@ -35,7 +58,7 @@ def propagate_labels(units: DataFrame, shards: int, capacity: float, rounds: int
     """
     for turn in range(rounds):
         load = _per_shard(units, "shard", "bytes", shards)
-        room = {s: capacity - load[s] for s in load}
+        room = {s: capacity[s] - load[s] for s in load}
         votes = (units.groupBy("link", "shard").agg(F.sum("bytes").alias("votes"))
                  .withColumn("open", _pick(room, F.col("shard")) > 0))
         group = Window.partitionBy("link")
@@ -57,24 +80,29 @@ def propagate_labels(units: DataFrame, shards: int, capacity: float, rounds: int
 def assign_units(units: DataFrame, shards: int) -> DataFrame:
     """Give every unit (link, piece, bytes, linked) a shard; all shards get about equal bytes."""
     total, rows = units.agg(F.sum("bytes"), F.count(F.lit(1))).first()
-    capacity = float(total or 0) / shards
-    units = units.withColumn("shard", F.pmod("piece", F.lit(shards)).cast("int"))
-    linked = propagate_labels(units.filter("linked"), shards, SLACK * capacity)
+    even = float(total or 0) / shards
+    is_heavy = F.col("bytes") * HEAVY > even
+    # Fewer than HEAVY * shards rows, whatever the data.
+    heavy, load = place_heavy([tuple(r) for r in units.filter(is_heavy).select("link", "piece", "bytes").collect()], shards, even)
+    placed = units.sparkSession.createDataFrame(heavy, "link long, piece int, shard int")
+    capacity = {s: max(0.0, even - load[s]) for s in range(shards)}
+    units = units.filter(~is_heavy).withColumn("shard", F.pmod("piece", F.lit(shards)).cast("int"))
+    linked = propagate_labels(units.filter("linked"), shards, {s: SLACK * room for s, room in capacity.items()})
     # Linked units come first in each shard, then single ones from large to small, so
     # those that give way to even out sizes are small and cut no link.
     ordered = linked.unionByName(units.filter("NOT linked")).withColumns({
         "class": F.when(F.col("linked"), 0).otherwise(64 - F.floor(F.log2(F.greatest("bytes", F.lit(1)))).cast("int")),
         "place": F.xxhash64("link", F.when(~F.col("linked"), F.col("piece")))})
     filled = stored(running_total(ordered, ["shard"], ["class", "place"], F.col("bytes"), "reached", rows), "shard-fill")
-    stays = F.col("reached") - F.col("bytes") / 2 <= capacity
+    stays = F.col("reached") - F.col("bytes") / 2 <= _pick(capacity, F.col("shard"))
     held = _per_shard(filled.filter(stays), "shard", "bytes", shards)
     spare = filled.filter(~stays).drop("reached")
     pool = spare.agg(F.sum("bytes")).first()[0]
-    kept = filled.filter(stays).select("link", "piece", "shard")
+    kept = filled.filter(stays).select("link", "piece", "shard").unionByName(placed)
     if not pool:
         return kept
-    gaps = [max(0.0, capacity - held[s]) for s in range(shards)]
-    scale = sum(gaps) / pool
+    gaps = [max(0.0, capacity[s] - held[s]) for s in range(shards)]
+    scale = sum(gaps) / float(pool)
     edges = [sum(gaps[:s + 1]) for s in range(shards - 1)]
     spare = running_total(spare.withColumn("all", F.lit(0)), ["all"], ["class", "place"], F.col("bytes"), "reached", rows)
     middle = (F.col("reached") - F.col("bytes") / 2) * scale

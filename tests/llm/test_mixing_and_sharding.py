@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,15 @@ def test_a_text_with_most_rows_fills_as_few_shards_as_it_needs(spark):
         common[r["shard"]] += r["text"] == words(0, 40)
     assert len([n for n in common.values() if n > 15]) <= 4
     assert S.assign_shards(documents(spark, ["x"]).limit(0), F.col("doc_id"), F.col("doc_id"), F.lit(1)).count() == 0
+
+
+def test_job_gives_even_shards_of_all_documents(spark, sf001):
+    docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    size, slots = defaultdict(int), defaultdict(list)
+    for r in S.document_shards(spark, sf001).collect():
+        data = (docs.pop(r["doc_id"]) or "").encode()
+        assert (r["size"], r["text_crc32"], r["law"]) == (len(data) + 16, crc32(data), "bytes")
+        size[r["shard"]] += r["size"]
+        slots[r["shard"]].append(r["slot"])
+    assert not docs and all(sorted(found) == list(range(len(found))) for found in slots.values())
+    assert len(size) == S.SHARDS and max(size.values()) - min(size.values()) < 0.02 * sum(size.values()) / S.SHARDS
