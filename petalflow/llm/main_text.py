@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from petalflow.llm.steps import open_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
+#: A comment, a declaration, or a tag with its attributes. A quote only opens a value right after its equals sign.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Tags that say nothing about where text lies.
+IGNORED = set("html head body meta link base".split())
 #: Elements without an end tag; elements whose content is not markup.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style noscript template textarea iframe title svg".split())
 INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span
     strike strong sub sup time tt u var wbr""".split())
 #: Elements that never hold an article's own text, and words in the class, id or role of those that seldom do.
-ASIDE = set("nav header footer aside button select menu dialog head".split())
+ASIDE = set("nav header footer aside button select menu dialog".split())
 ASIDE_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
     consent disqus footer form header menu modal nav navbar navigation newsletter notice popup promo promoted related
     replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
@@ -46,11 +49,6 @@ class Node:
         self.density = self.total = 0.0
 
 
-def _is_aside(name: str, inside: Node) -> bool:
-    # An article's own header holds its heading.
-    return name in ASIDE and not (name == "header" and _above(inside, ARTICLE))
-
-
 def _is_listed(name: str, attributes: str) -> bool:
     return name == "form" or name not in ASIDE and any(word in ASIDE_WORDS for value in NAMED.findall(attributes)
                for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
@@ -99,21 +97,46 @@ def _above(node: Node | None, names: set[str]) -> Node | None:
     return node
 
 
+class OpenElements:
+    """The elements that are open at some point of a page, outermost first, also found by name."""
+
+    def __init__(self, root: Node):
+        self.path, self.places = [root], {}
+
+    def nearest(self, names: set[str]) -> int:
+        """Place in the path of the innermost open element with one of these names; 0 if there is none."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=0)
+
+    def open(self, node: Node) -> None:
+        self.places.setdefault(node.name, []).append(len(self.path))
+        self.path.append(node)
+
+    def close(self, place: int) -> None:
+        """Close the element at `place` and all that it holds."""
+        for node in self.path[place:]:
+            self.places[node.name].pop()
+        del self.path[place:]
+
+
 def parse(html: str) -> list[Node]:
     """All elements of a page in page order, the root first; unclosed and misplaced tags are tolerated."""
-    root = here = Node("body", None)
-    nodes, at, lowered = [root], 0, None
-    while tag := TAG.search(html, at):
+    root = Node("body", None)
+    nodes, opened, at, lowered = [root], OpenElements(root), 0, None
+    # No tag ends behind the last of these, so what is open there is text.
+    last = html.rfind(">") + 1
+    while tag := TAG.search(html, at, last):
+        here = opened.path[-1]
         if tag.start() > at:
             here.parts.append(html[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if not name or name in ("html", "body"):
+        if not name and tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            at = len(html)
+        if not name or name in IGNORED:
             continue
         if tag[1]:
-            open_one = _above(here, {name})
-            if open_one and open_one.parent:
-                here = open_one.parent
+            if place := opened.nearest({name}):
+                opened.close(place)
             continue
         if name in RAW:
             lowered = lowered or html.lower()
@@ -121,24 +144,28 @@ def parse(html: str) -> list[Node]:
             at = len(html) if end < 0 else end
             continue
         ends = ENDS.get(name) or (set() if name in INLINE else {"p"})
-        open_one = _above(here, ends | SCOPE - {name})
-        if open_one and open_one.name in ends and open_one.parent:
-            here = open_one.parent
-        node = Node(name, here, here.aside or _is_aside(name, here), _is_listed(name, tag[3]))
+        place = opened.nearest(ends | SCOPE - {name})
+        if place and opened.path[place].name in ends:
+            opened.close(place)
+        here = opened.path[-1]
+        # An article's own header holds its heading.
+        aside = name in ASIDE and not (name == "header" and opened.nearest(ARTICLE))
+        node = Node(name, here, here.aside or aside, _is_listed(name, tag[3]))
         here.parts.append(node)
         nodes.append(node)
         if name not in VOID and not tag[3].endswith("/"):
-            here = node
-    here.parts.append(html[at:])
+            opened.open(node)
+    opened.path[-1].parts.append(html[at:])
     _set_listed_aside(nodes)
     return nodes
 
 
 def measure(nodes: list[Node]) -> None:
-    """Composite density of every element, and the sum over its children, leaving out asides."""
+    """Composite density of every element, and the sum over its children.
+
+    Asides count too: menus and notices are what the density tells the text from.
+    """
     for node in reversed(nodes):
-        if node.aside:
-            continue
         node.chars += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
         if node.name == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
@@ -151,7 +178,7 @@ def measure(nodes: list[Node]) -> None:
     body = nodes[0]
     linked = body.link_chars / max(1, body.chars)
     for node in nodes:
-        if node.aside or not node.chars:
+        if not node.chars:
             continue
         plain, tags = max(1, node.chars - node.link_chars), max(1, node.tags)
         base = log(node.chars / plain * node.link_chars + linked * node.chars + e)
@@ -180,8 +207,9 @@ def content(nodes: list[Node]) -> list[Node]:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
+    way = {id(n) for n in path}
     beside = [n for up in path[1:] for n in up.parts
-              if isinstance(n, Node) and not n.aside and n not in path and n.density >= threshold > 0]
+              if isinstance(n, Node) and not n.aside and id(n) not in way and n.density >= threshold > 0]
     chosen = {id(n) for n in [core, *beside]}
     return [n for n in nodes if id(n) in chosen]
 

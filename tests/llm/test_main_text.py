@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from time import process_time
+
 import pytest
 
-from petalflow.llm.main_text import extract_main_text, main_text
+from petalflow.llm.main_text import content, extract_main_text, main_text, measure, parse
 
 ASIDES = """<header><h1>Site</h1></header><nav><ul><li><a href="/a">Home</a><li><a href='/b'>News</a></ul></nav>
 <div class="cookie-notice">We use cookies on this page, as you may know.</div><script>var t = "</p>" < 1;</script>"""
@@ -49,6 +51,30 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+def test_density_leaves_out_link_lists_that_no_word_marks():
+    links = "<div>" + "".join(f"<p><a href='/{i}'>Entry {i}</a></p>" for i in range(30)) + "</div>"
+    story = "<div>" + "".join(f"<p>{'A sentence of the story. ' * 12}</p>" for _ in range(6)) + "</div>"
+    found = main_text(f"<body>{links}{story}{links}</body>")
+    assert "Entry" not in found and found.count("\n") == 5
+    nodes = parse(f"{links}{story}{links}")
+    measure(nodes)
+    assert nodes[0] not in content(nodes)
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<html><head><title>t</title><meta name=a><body><p>kept", "kept"), ("<head><p>kept</p>", "kept"),
+    ("<p title=don't>one</p><p>two's</p>", "one\ntwo's"), ("<p a='x > y' b = \"'>\">z", "z"), ("<p>a</p><!-- b <p>c</p>", "a")])
+def test_pages_as_browsers_read_them(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("page", ["<a " * 50_000, "<font>" * 50_000 + "x", "<a b='" * 50_000 + ">", "<p><i>" * 30_000 + "</p>" * 30_000])
+def test_malformed_pages_take_linear_time(page):
+    begun = process_time()
+    main_text(page)
+    assert process_time() - begun < 10
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<p>a</p>", "y"), (2, "u", "<p>a</p>", "y")],
                                   "page_id long, url string, html string, text string")
