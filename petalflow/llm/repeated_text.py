@@ -107,27 +107,31 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Bytes, up to LENGTH, that each suffix shares with the one before it in `order`.
+    """Bytes, up to LENGTH, that each window shares with the one before it in `order`, by place.
 
-    Kasai's method: a suffix shares at least one byte less than the suffix one
-    place before it in the text did, given that `order` is complete. All strips (`cuts`) advance side by side.
+    `order` sorts the places at which a window lies inside one of the strips `cuts`.
+    Kasai's method: a window shares at least one byte less than the one before it
+    in the text did, if the text after that one's partner starts a window too. All
+    strips advance side by side.
     """
-    n = len(data)
-    before = np.full(n, -1, np.int64)
+    before = np.full(len(data) + 1, -1, np.int64)
     before[order[1:]] = order[:-1]
-    padded = np.concatenate([data, np.zeros(LENGTH, np.uint8)])
-    shared = np.zeros(n, np.int16)
-    at, end, have = cuts[:-1].copy(), cuts[1:], np.zeros(len(cuts) - 1, np.int64)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[order] = True
+    shared = np.zeros(len(data), np.int16)
+    long = np.diff(cuts) >= LENGTH
+    at, end = cuts[:-1][long], cuts[1:][long] - LENGTH + 1
+    have = np.zeros(len(at), np.int64)
     while len(at):
         other = before[at]
-        have = np.where(other >= 0, np.maximum(have - 1, 0), 0)
         live = np.flatnonzero((other >= 0) & (have < LENGTH))
         while len(live):
-            here, there = at[live] + have[live], other[live] + have[live]
-            live = live[(padded[here] == padded[there]) & (here < n) & (there < n)]
+            live = live[data[at[live] + have[live]] == data[other[live] + have[live]]]
             have[live] += 1
             live = live[have[live] < LENGTH]
+        have[other < 0] = 0
         shared[at] = have
+        have = np.where(starts[other + 1], np.maximum(have - 1, 0), 0)
         at = at + 1
         on = at < end
         at, end, have = at[on], end[on], have[on]
@@ -140,19 +144,14 @@ class Shard:
     def __init__(self, data: np.ndarray, cuts: np.ndarray, times: np.ndarray):
         self.data = data
         order = suffix_array(data)
-        shared = common_prefixes(data, order, cuts)
         strip = np.repeat(np.arange(len(times)), np.diff(cuts))
-        real = np.arange(len(data)) + LENGTH <= cuts[1:][strip]
-        kind = np.cumsum(shared[order] < LENGTH) - 1
-        total = np.bincount(kind, np.where(real, times[strip], 0)[order], minlength=1).astype(np.int64)
-        held = np.zeros(len(total), bool)
-        held[kind[real[order]]] = True
-        number = np.cumsum(held) - 1
+        order = order[order + LENGTH <= cuts[1:][strip[order]]]
+        fresh = common_prefixes(data, order, cuts)[order] < LENGTH
+        kind = np.cumsum(fresh) - 1
         self.window = np.full(len(data), -1, np.int64)
-        self.window[order] = np.where(real[order], number[kind], -1)
-        self.total = total[held]
-        self.place = np.zeros(len(self.total), np.int64)
-        self.place[number[kind[real[order]]]] = order[real[order]]
+        self.window[order] = kind
+        self.total = np.bincount(kind, times[strip[order]]).astype(np.int64)
+        self.place = order[fresh]
 
     def find(self, other: Shard) -> np.ndarray:
         """For each window of `other`, the number of the same window here, or -1, by binary search."""
@@ -274,10 +273,11 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     pieces = stored(holders.select("text", "wanted").mapInArrow(
         _pieces, "anchor long, strip long, times long, bytes binary"), "repeat-pieces")
     parts = pieces.count() // TASK_STRIPS + 1
-    found = (in_tiles(pieces, "anchor", "strip", TILE, 1)
-             .groupBy(F.pmod(F.xxhash64("group"), F.lit(parts)).alias("part"))
-             .applyInArrow(_search, "anchor long, strip long, first int, last int")
-             .groupBy("anchor", "strip").agg(F.collect_set(F.struct("first", "last")).alias("found")))
+    # Written, so that the join below finds both sides as they are and can split a very common strip.
+    found = stored(in_tiles(pieces, "anchor", "strip", TILE, 1)
+                   .groupBy(F.pmod(F.xxhash64("group"), F.lit(parts)).alias("part"))
+                   .applyInArrow(_search, "anchor long, strip long, first int, last int")
+                   .groupBy("anchor", "strip").agg(F.collect_set(F.struct("first", "last")).alias("found")), "repeat-found")
     runs = shared.join(found, ["anchor", "strip"]).select("key", "start", F.explode("found").alias("f"))
     return stored(runs.groupBy("key").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("f.first")).alias("first"), (F.col("start") + F.col("f.last")).alias("last")))
