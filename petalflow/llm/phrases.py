@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from struct import unpack
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ CHUNK_BYTES = 4 << 20
 BURST = 8_192
 #: Phrases, and different words, that a task holds before it spills.
 HELD_PHRASES, HELD_WORDS = 1_000_000, 1_000_000
+#: Phrases that a sorted run holds, about.
+RUN_PHRASES = 100_000
+#: Words at the beginning of a phrase that tell where its runs are merged.
+PREFIX_WORDS = 3
 #: Bits of the filters that tell which words and pairs are frequent: 8 MB, whatever the data.
 FILTER_BITS = 26
 #: A candidate goes if a longer one has this percentage of its count or more.
@@ -160,19 +164,39 @@ class PhraseTrie:
             yield path, container
 
 
+def _phrases(path: bytes, container: dict[bytes, int], words: list[bytes]) -> Iterator[tuple[bytes, int, int]]:
+    """(phrase, number of words, count) for everything in a container."""
+    lead = b" ".join([words[i] for i in np.frombuffer(path, ">u4").tolist()])
+    depth, by_length = len(path) // 4, {}
+    for rest in container:
+        by_length.setdefault(len(rest) // 4, []).append(rest)
+    for more, rests in by_length.items():
+        ids, counts = np.frombuffer(b"".join(rests), ">u4"), map(container.__getitem__, rests)
+        if more == 1:
+            found = [lead + b" " + words[i] for i in ids.tolist()]
+        else:
+            found = [b" ".join([lead, *(words[i] for i in row)]) for row in ids.reshape(len(rests), more).tolist()]
+        yield from zip(found, repeat(depth + more), counts)
+
+
 def _run(lang: str, spilled: Iterable[tuple[bytes, dict[bytes, int]]], words: list[bytes]) -> Iterator[pa.RecordBatch]:
     """Sorted runs of phrases and their counts."""
     rows = []
     for path, container in spilled:
-        for rest, count in container.items():
-            key = path + rest
-            rows.append((b" ".join([words[i] for i in unpack(f">{len(key) // 4}I", key)]), len(key) // 4, count))
+        rows += _phrases(path, container, words)
+        if len(rows) >= RUN_PHRASES:
+            yield _sorted_batch(lang, rows)
+            rows = []
+    if rows:
+        yield _sorted_batch(lang, rows)
+
+
+def _sorted_batch(lang: str, rows: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
     rows.sort()
-    for at in range(0, len(rows), 100_000):
-        phrases, lengths, counts = zip(*rows[at:at + 100_000])
-        yield pa.RecordBatch.from_arrays([
-            pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
-            pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())], schema=_RUN)
+    phrases, lengths, counts = zip(*rows)
+    return pa.RecordBatch.from_arrays([
+        pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
+        pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())], schema=_RUN)
 
 
 def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -225,11 +249,12 @@ def phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: np.ndarray
 def merged(runs: DataFrame, least: int) -> DataFrame:
     """Whole counts of the phrases with `least` or more.
 
-    Sorted runs are cut into ranges of equal size by their first letters and
-    words, and each range is merged by itself, so common beginnings are split.
+    All runs of one beginning are merged in one partition. Beginnings of
+    PREFIX_WORDS words are many and small, so none holds a large part of the rows.
     """
-    return (runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase")
-            .agg(F.max("n_words").alias("n_words"), F.sum("f").alias("f")).filter(F.col("f") >= least))
+    prefix = F.substring_index("phrase", " ", PREFIX_WORDS)
+    return (runs.withColumn("prefix", prefix).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase")
+            .agg(F.max("n_words").alias("n_words"), F.sum("f").alias("f")).filter(F.col("f") >= least).drop("prefix"))
 
 
 def phrase_filter(phrases: DataFrame, length: int) -> np.ndarray:
@@ -257,7 +282,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     found = stored(merged(runs, least), "phrases-words")
     every = found
     for shortest, most in ((2, 2), (3, longest)):
-        runs = stored(phrase_runs(docs, shortest, most, phrase_filter(found, shortest - 1)), "phrases-runs")
+        runs = phrase_runs(docs, shortest, most, phrase_filter(found, shortest - 1))
         found = stored(merged(runs, least), "phrases-frequent")
         every = every.unionByName(found)
     return every, totals
