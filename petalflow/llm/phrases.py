@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +23,13 @@ BURST = 8_192
 HELD_PHRASES, HELD_WORDS = 1_000_000, 1_000_000
 #: Phrases that a sorted run holds, about.
 RUN_PHRASES = 100_000
-#: Words at the beginning of a phrase that tell where its runs are merged.
-PREFIX_WORDS = 3
 #: Bits of the filters that tell which words and pairs are frequent: 8 MB, whatever the data.
 FILTER_BITS = 26
 #: A candidate goes if a longer one has this percentage of its count or more.
 ABSORBED_SHARE = 100
 #: Ranking starts with this many parts of each language.
 PARTS = 64
-_RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("f", pa.int64())])
+_RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
 
 #: Ends a piece: these bytes part phrases. A-Z become a-z, and tabs spaces.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -164,10 +161,10 @@ class PhraseTrie:
             yield path, container
 
 
-def _phrases(path: bytes, container: dict[bytes, int], words: list[bytes]) -> Iterator[tuple[bytes, int, int]]:
-    """(phrase, number of words, count) for everything in a container."""
+def _phrases(path: bytes, container: dict[bytes, int], words: list[bytes]) -> Iterator[tuple[bytes, int]]:
+    """(phrase, count) for everything in a container."""
     lead = b" ".join([words[i] for i in np.frombuffer(path, ">u4").tolist()])
-    depth, by_length = len(path) // 4, {}
+    by_length: dict[int, list[bytes]] = {}
     for rest in container:
         by_length.setdefault(len(rest) // 4, []).append(rest)
     for more, rests in by_length.items():
@@ -176,7 +173,7 @@ def _phrases(path: bytes, container: dict[bytes, int], words: list[bytes]) -> It
             found = [lead + b" " + words[i] for i in ids.tolist()]
         else:
             found = [b" ".join([lead, *(words[i] for i in row)]) for row in ids.reshape(len(rests), more).tolist()]
-        yield from zip(found, repeat(depth + more), counts)
+        yield from zip(found, counts)
 
 
 def _run(lang: str, spilled: Iterable[tuple[bytes, dict[bytes, int]]], words: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -191,12 +188,12 @@ def _run(lang: str, spilled: Iterable[tuple[bytes, dict[bytes, int]]], words: li
         yield _sorted_batch(lang, rows)
 
 
-def _sorted_batch(lang: str, rows: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
+def _sorted_batch(lang: str, rows: list[tuple[bytes, int]]) -> pa.RecordBatch:
     rows.sort()
-    phrases, lengths, counts = zip(*rows)
+    phrases, counts = zip(*rows)
     return pa.RecordBatch.from_arrays([
-        pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
-        pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())], schema=_RUN)
+        pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
+        schema=_RUN)
 
 
 def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -206,7 +203,7 @@ def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, n_words, f) for documents (lang, text): counts of each task, several per phrase.
+    """(lang, phrase, f) for documents (lang, text): counts of each task, several per phrase.
 
     `marks` is the `phrase_filter` of words if `shortest` is two, and of pairs
     if it is more; phrases that hold others are skipped.
@@ -243,18 +240,17 @@ def phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: np.ndarray
             yield from _run(lang, trie.spill(0), words.words)
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        run, "lang string, phrase string, n_words int, f long")
+        run, "lang string, phrase string, f long")
 
 
 def merged(runs: DataFrame, least: int) -> DataFrame:
     """Whole counts of the phrases with `least` or more.
 
-    All runs of one beginning are merged in one partition. Beginnings of
-    PREFIX_WORDS words are many and small, so none holds a large part of the rows.
+    Sorted runs are cut into ranges of equal size by how phrases begin, and each
+    range is merged by itself. A very common beginning is split over several.
     """
-    prefix = F.substring_index("phrase", " ", PREFIX_WORDS)
-    return (runs.withColumn("prefix", prefix).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase")
-            .agg(F.max("n_words").alias("n_words"), F.sum("f").alias("f")).filter(F.col("f") >= least).drop("prefix"))
+    return (runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+            .filter(F.col("f") >= least).withColumn("n_words", F.size(F.split("phrase", " "))))
 
 
 def phrase_filter(phrases: DataFrame, length: int) -> np.ndarray:
@@ -277,12 +273,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     A phrase can only be frequent if its parts are. So words are counted first,
     then pairs of frequent words, then longer phrases made of frequent pairs.
     """
-    runs = stored(phrase_runs(docs, 1, 1), "phrases-word-runs")
+    runs = stored(phrase_runs(docs, 1, 1), "phrases-word-runs", "zstd")
     totals = runs.groupBy("lang").agg(F.sum("f").alias("n"))
     found = stored(merged(runs, least), "phrases-words")
     every = found
     for shortest, most in ((2, 2), (3, longest)):
-        runs = phrase_runs(docs, shortest, most, phrase_filter(found, shortest - 1))
+        runs = stored(phrase_runs(docs, shortest, most, phrase_filter(found, shortest - 1)), "phrases-runs", "zstd")
         found = stored(merged(runs, least), "phrases-frequent")
         every = every.unionByName(found)
     return every, totals
