@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from zlib import crc32
 
@@ -50,6 +51,36 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixed(spark).collect()))
 
 
+def highest_quotients(claims, seats, least=0):
+    """Give out the seats one by one."""
+    got = [least * (claim > 0) for claim in claims]
+    for _ in range(seats - sum(got)):
+        best = max(range(len(claims)), key=lambda i: (claims[i] / (2 * got[i] + 1), -i))
+        got[best] += 1
+    return got
+
+
+@pytest.mark.parametrize("least", [0, 1])
+def test_blocks_go_to_the_highest_quotients(spark, least):
+    rng = random.Random(5)
+    groups = [([rng.choice([0, 1, 3, 3, 40, 700, 9000]) + 1 - (i % 4 == 0) for i in range(n)], seats)
+              for n, seats in [(1, 1), (3, 3), (5, 40), (12, 13), (12, 900), (40, 41), (40, 2500)]]
+    rows = [(g, i, float(claim), seats) for g, (claims, seats) in enumerate(groups) for i, claim in enumerate(claims)]
+    # Ties go by the first columns, so the place stands before the claim.
+    found = M.apportioned(spark.createDataFrame(rows, "g int, i int, claim double, seats long"), "g", "claim", "seats",
+                          "got", least).orderBy("g", "i").collect()
+    for g, (claims, seats) in enumerate(groups):
+        if any(claims):
+            assert [r["got"] for r in found if r["g"] == g] == highest_quotients(claims, seats, least), g
+
+
+def test_documents_without_ids_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(M, "SHARD_ROWS", 20)
+    monkeypatch.setattr(M, "LEAST_ROWS", 20)
+    docs = documents(spark, [words(i, 30) for i in range(200)]).withColumn("doc_id", F.lit(None).cast("long"))
+    assert M.mixed_documents(docs).agg(F.sum(M.word_count(F.col("text")))).first()[0] == pytest.approx(9000, abs=16)
+
+
 def test_small_sources_keep_their_share_of_a_table_with_many_shards(spark, monkeypatch):
     monkeypatch.setattr(M, "SHARD_ROWS", 50)
     rows = spark.range(20_000).selectExpr("id AS doc_id", "CASE WHEN id < 400 THEN 'b' WHEN id < 402 THEN 'c' ELSE 'a' END AS source",
