@@ -8,7 +8,8 @@ largest exact remainders, ties by label; the rest of the class is test.
 Row choice orders each class by a seeded 64-bit hash of the id. To stay
 exact without one task per class, rows are counted per (class, hash bucket);
 running totals over that small table find the one bucket per class where the
-quota ends, and only that bucket's rows are ranked.
+quota ends, and only that bucket's rows are ranked. The last test row of each
+class then tells all others apart without moving them.
 """
 
 from __future__ import annotations
@@ -64,39 +65,50 @@ def split_quotas(clean: DataFrame, test_fraction: float = 0.20, label_col: str =
                     (F.col("n") - F.col("train_rows")).cast("long").alias("test_rows")))
 
 
+#: Most classes whose thresholds are sent to every task; beyond that, Spark picks the join.
+MOST_SENT = 50_000
+
+
+def _sent_if_few(per_class: DataFrame) -> DataFrame:
+    """Compute a table of one row per class and have it broadcast, if it is no longer than MOST_SENT."""
+    rows = per_class.limit(MOST_SENT + 1).collect()
+    if len(rows) > MOST_SENT:
+        return per_class
+    return F.broadcast(per_class.sparkSession.createDataFrame(rows, per_class.schema))
+
+
 def stratified_split(clean: DataFrame, quotas: DataFrame, seed: int = 42, id_col: str = "id",
                      label_col: str = "species", by: Sequence[str] = ("dataset_version",),
                      bucket_bits: int = 16, keep: Sequence[str] = ()) -> DataFrame:
     """Assign every clean row of a splittable group to 'train' or 'test' by the quotas.
 
     Within each class, rows are ordered by xxhash64(seed, id), then id; the
-    first test_rows rows are test. Membership depends only on seed, ids and
-    labels. Returns (id, by..., label, keep..., split) for groups present in `quotas`.
+    first test_rows rows are test. Ids are unique within a class. Membership
+    depends only on seed, ids and labels. Returns (id, by..., label, keep...,
+    split) for groups present in `quotas`.
+
+    Two passes over ids and labels find each class's last test row, and run at
+    once. The returned pass compares every row with it and moves no rows.
     """
-    by = list(by)
     keys = [*by, label_col]
-    rows = (clean.select(id_col, *keys, *keep)
-            .join(quotas.select(*keys, "test_rows"), keys)
-            .withColumn("_h", F.xxhash64(F.lit(int(seed)).cast("long"), F.col(id_col)))
-            .withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits)))
-    buckets = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"),
-                                            F.first("test_rows").alias("test_rows"))
+    hashed = (clean.select(id_col, *keys, *keep)
+              .withColumn("_h", F.xxhash64(F.lit(int(seed)).cast("long"), F.col(id_col)))
+              .withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits)))
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_c").over(running), F.lit(0)))
-    # One row per class: the bucket where the class's quota runs out.
-    boundary = (buckets.where(F.col("_before") + F.col("_c") > F.col("test_rows"))
-                .groupBy(*keys).agg(F.min(F.struct("_b", "_before")).alias("_edge"))
-                .select(*keys, F.col("_edge._b").alias("_edge_b"),
-                        F.col("_edge._before").alias("_edge_before")))
-    staged = rows.join(boundary, keys, "left")
-    in_edge = F.col("_b") == F.col("_edge_b")
-    outside = staged.where(~F.coalesce(in_edge, F.lit(False))).withColumn(
-        "_test", F.coalesce(F.col("_b") < F.col("_edge_b"), F.lit(True)))
-    edge_rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_h", id_col))
-    inside = staged.where(F.coalesce(in_edge, F.lit(False))).withColumn(
-        "_test", (F.col("_edge_before") + edge_rank) <= F.col("test_rows"))
-    both = outside.unionByName(inside)
-    return both.select(id_col, *keys, *keep, F.when(F.col("_test"), "test").otherwise("train").alias("split"))
+    counts = (hashed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_before", F.coalesce(F.sum("_c").over(running), F.lit(0))))
+    # One row per class: the bucket that holds its last test row, and that row's place there.
+    edges = (counts.join(quotas.select(*keys, "test_rows"), keys)
+             .where((F.col("_before") < F.col("test_rows")) & (F.col("_before") + F.col("_c") >= F.col("test_rows")))
+             .select(*keys, "_b", (F.col("test_rows") - F.col("_before")).alias("_place")))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_h", id_col))
+    last = (hashed.select(id_col, *keys, "_h", "_b").join(_sent_if_few(edges), [*keys, "_b"])
+            .withColumn("_rank", rank).where(F.col("_rank") == F.col("_place"))
+            .select(*keys, F.struct("_h", id_col).alias("_last")))
+    # Classes without test rows have no last one.
+    limits = _sent_if_few(quotas.select(*keys).join(last, keys, "left"))
+    test = F.coalesce(F.struct("_h", id_col) <= F.col("_last"), F.lit(False))
+    return hashed.join(limits, keys).select(id_col, *keys, *keep, F.when(test, "test").otherwise("train").alias("split"))
 
 
 def stratified_folds(clean: DataFrame, folds: int, seed: int = 42, id_col: str = "id", label_col: str = "species",

@@ -62,3 +62,16 @@ def test_brute_force_order(spark):
         taken[r["species"]] = taken.get(r["species"], 0) + 1
         want[r["id"]] = "test" if taken[r["species"]] <= q[r["species"]] else "train"
     assert got == want
+
+
+@pytest.mark.parametrize("most", [P.MOST_SENT, 1])
+def test_rows_stay_where_they_are(spark, monkeypatch, most):
+    monkeypatch.setattr(P, "MOST_SENT", most)
+    clean = _table(spark, {"a": 300, "b": 200, "c": 2})
+    quotas = P.split_quotas(clean)
+    split = P.stratified_split(clean, quotas)
+    tests = {r["species"]: r["count"] for r in split.where("split = 'test'").groupBy("species").count().collect()}
+    assert tests == {r["species"]: r["test_rows"] for r in quotas.collect() if r["test_rows"]}
+    assert split.count() == 502
+    if most > 1:
+        assert "hashpartitioning" not in split._jdf.queryExecution().executedPlan().toString()
