@@ -126,7 +126,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Returns the columns of `docs`, with `n_chars` counted anew where a text is
     cut; all others are passed on as they are, whatever their names.
     """
-    rows = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "source", word_count(F.col("text")).alias("size"), F.struct(
+    text = F.col("text")
+    rows = docs.select(row_key(F.col("doc_id"), text).alias("doc_id"), "source", word_count(text).alias("size"), F.struct(
         *[docs[f"`{name}`"].alias(f"c{i}") for i, name in enumerate(docs.columns)]).alias("row"))
     taken = with_taken(rows)
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
