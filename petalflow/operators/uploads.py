@@ -85,6 +85,16 @@ def load_specimen_csv(specimen_lines: DataFrame) -> DataFrame:
         *[F.when(~ragged, F.col(f"_raw_{name}")).alias(name) for name in ("species", "notes")])
 
 
+def _faults(header: Column, fields: Column) -> Column:
+    """(pos, is_null) of a line's fields that are missing, or that should be numbers and are not."""
+    def fault(column: Column, pos: Column) -> Column:
+        value = _null_token(F.get(fields, pos))
+        wrong = value.isNull() | (~column.isin(ID_HEADER, LABEL_HEADER) & parse_number(value).isNull())
+        return F.when(wrong, F.struct(pos.alias("pos"), value.isNull().alias("is_null")))
+
+    return F.filter(F.transform(header, fault), lambda f: f.isNotNull())
+
+
 def validate_specimen_files(specimen_lines: DataFrame) -> DataFrame:
     """The ordered file checks; one row per file with its first failure.
 
@@ -94,30 +104,23 @@ def validate_specimen_files(specimen_lines: DataFrame) -> DataFrame:
     Species; 7 a non-numeric value in another column.
     """
     headers, data = split_lines(specimen_lines)
-    width = F.size("header")
-    cells = (data.join(headers, "file_name")
-             .select("file_name", "line_no", "header", "fields",
-                     F.posexplode(F.col("header")).alias("pos", "column")))
-    value = _null_token(F.try_element_at(F.col("fields"), (F.col("pos") + 1).cast("int")))
-    other = ~F.col("column").isin(ID_HEADER, LABEL_HEADER)
-    per_column = (cells.withColumn("value", F.when(F.col("pos") < F.size("fields"), value))
-                  .groupBy("file_name", "pos", "column")
-                  .agg(F.count_if(F.col("value").isNull()).alias("nulls"),
-                       F.count_if(other & F.col("value").isNotNull() &
-                                  parse_number(F.col("value")).isNull()).alias("non_numeric"),
-                       F.count_distinct(F.when(F.col("column") == LABEL_HEADER, F.col("value")))
-                       .alias("classes")))
-    by_file = per_column.groupBy("file_name").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "column", "nulls", "non_numeric"))).alias("cols"),
-        F.max("classes").alias("classes"))
-    lines = data.join(headers, "file_name").groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.count_if(F.size("fields") > width).alias("too_long"))
-    files = (headers.join(lines, "file_name", "left").join(by_file, "file_name", "left")
-             .withColumn("data_rows", F.coalesce(F.col("data_rows"), F.lit(0)).cast("long")))
+    lines = data.join(headers, "file_name").select(
+        "file_name", (F.size("fields") > F.size("header")).alias("too_long"), field_of(LABEL_HEADER).alias("label"),
+        F.explode(F.concat(F.array(F.struct(F.lit(-1).alias("pos"), F.lit(False).alias("is_null"))),
+                           _faults(F.col("header"), F.col("fields")))).alias("fault"))
+    # One row per file and kind of fault, and one (pos -1) that counts the file's lines.
+    counted = lines.groupBy("file_name", "fault").agg(
+        F.count(F.lit(1)).alias("n"), F.max("too_long").alias("too_long"), F.min("label").alias("least_label"),
+        F.max("label").alias("greatest_label"))
+    by_file = counted.groupBy("file_name").agg(
+        F.sum(F.when(F.col("fault.pos") < 0, F.col("n"))).alias("data_rows"), F.max("too_long").alias("too_long"),
+        F.array_sort(F.collect_set(F.when(F.col("fault.pos") >= 0, F.col("fault")))).alias("faults"),
+        (F.min("least_label") < F.max("greatest_label")).alias("several_classes"))
+    files = (headers.join(by_file, "file_name", "left")
+             .withColumn("data_rows", F.coalesce("data_rows", F.lit(0)).cast("long")))
 
     def names(cond) -> Column:
-        return F.concat_ws(",", F.transform(F.filter("cols", cond), lambda c: c["column"]))
+        return F.concat_ws(",", F.transform(F.filter("faults", cond), lambda f: F.get("header", f["pos"])))
 
     def header_has(name: str) -> Column:
         return F.array_contains(F.col("header"), F.lit(name))
@@ -125,14 +128,14 @@ def validate_specimen_files(specimen_lines: DataFrame) -> DataFrame:
     missing_required = F.concat_ws(",", F.array_sort(F.filter(
         F.array(F.when(~header_has(ID_HEADER), F.lit(ID_HEADER)),
                 F.when(~header_has(LABEL_HEADER), F.lit(LABEL_HEADER))), lambda x: x.isNotNull())))
-    null_cols = names(lambda c: c["nulls"] > 0)
-    non_numeric = names(lambda c: c["non_numeric"] > 0)
+    null_cols = names(lambda f: f["is_null"])
+    non_numeric = names(lambda f: ~f["is_null"])
     others = F.size(F.filter("header", lambda h: ~h.isin(ID_HEADER, LABEL_HEADER)))
-    failed = (F.when(F.coalesce(F.col("too_long"), F.lit(0)) > 0, F.struct(F.lit(0), F.lit("")))
+    failed = (F.when(F.col("too_long"), F.struct(F.lit(0), F.lit("")))
               .when(missing_required != "", F.struct(F.lit(2), missing_required))
               .when(F.col("data_rows") == 0, F.struct(F.lit(3), F.lit("")))
               .when(null_cols != "", F.struct(F.lit(4), null_cols))
-              .when(F.coalesce(F.col("classes"), F.lit(0)) < 2, F.struct(F.lit(5), F.lit("")))
+              .when(~F.coalesce("several_classes", F.lit(False)), F.struct(F.lit(5), F.lit("")))
               .when(others == 0, F.struct(F.lit(6), F.lit("")))
               .when(non_numeric != "", F.struct(F.lit(7), non_numeric)))
     return (files.withColumn("_f", failed)

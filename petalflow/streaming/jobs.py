@@ -16,7 +16,7 @@ from petalflow.operators.observations import OBSERVATION_COLUMNS, dedupe_observa
 from petalflow.operators.replies import with_reply_code
 from petalflow.plans.storage import is_file
 from petalflow.plans.training import score_rows
-from petalflow.streaming.sinks import batch_writer, read_first, read_summed
+from petalflow.streaming.sinks import batch_writer, read_distinct_counts, read_first
 
 OBSERVATION_SCHEMA = ("obs_id long, station string, observed_at timestamp_ntz, received_at timestamp_ntz, "
                       "sepal_length_cm double, sepal_width_cm double, petal_length_cm double, "
@@ -86,35 +86,30 @@ def score_observations(spark: SparkSession, source: str, model_path: str, table:
                       "obs_id long, station string, delivered long, status string, predicted string")
 
 
+def _counted_once(spark: SparkSession, rows: DataFrame, table: str, checkpoint: str, keys: list[str], row_id: str,
+                  name: str, schema: str, available_now: bool) -> DataFrame:
+    """Write (keys, row id) of each row as it comes; reading counts the distinct ids of each group.
+
+    The stream keeps no state and shuffles nothing, however late a row comes again.
+    """
+    _run(rows.select(*keys, row_id).writeStream.foreachBatch(batch_writer(table)), checkpoint, available_now)
+    return read_distinct_counts(spark, table, keys, row_id, name, schema)
+
+
 def reply_outcomes_hourly(spark: SparkSession, source: str, table: str, checkpoint: str,
                           available_now: bool = True, max_files: int | None = None) -> DataFrame:
     """Distinct replies per hour of sending and outcome code, however late rows arrive."""
-    stream = read_stream(spark, source, REPLY_SCHEMA, max_files)
-    coded = (with_reply_code(stream.dropDuplicates(["reply_id"]))
-             .select(F.window("sent_at", "1 hour").start.cast("timestamp_ntz").alias("window_start"), "code"))
-
-    def counts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("window_start", "code").agg(F.count(F.lit(1)).alias("replies"))
-
-    _run(coded.writeStream.outputMode("append").foreachBatch(batch_writer(table, counts)),
-         checkpoint, available_now)
-    return read_summed(spark, table, ["window_start", "code"], "replies",
-                       "window_start timestamp_ntz, code string, replies long")
+    coded = with_reply_code(read_stream(spark, source, REPLY_SCHEMA, max_files)).withColumn(
+        "window_start", F.window("sent_at", "1 hour").start.cast("timestamp_ntz"))
+    return _counted_once(spark, coded, table, checkpoint, ["window_start", "code"], "reply_id", "replies",
+                         "window_start timestamp_ntz, code string, reply_id long", available_now)
 
 
 def prediction_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                       minutes: int = 10, available_now: bool = True,
                       max_files: int | None = None) -> DataFrame:
     """Predicted classes per model in tumbling windows of scoring time, log rows once."""
-    stream = read_stream(spark, source, PREDICTION_SCHEMA, max_files)
-    rows = (stream.where(F.col("predicted").isNotNull()).dropDuplicates(["pred_id"])
-            .select(F.window("scored_at", f"{minutes} minutes").start.cast("timestamp_ntz")
-                    .alias("window_start"), "run_id", "predicted"))
-
-    def counts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("window_start", "run_id", "predicted").agg(F.count(F.lit(1)).alias("n"))
-
-    _run(rows.writeStream.outputMode("append").foreachBatch(batch_writer(table, counts)),
-         checkpoint, available_now)
-    return read_summed(spark, table, ["window_start", "run_id", "predicted"], "n",
-                       "window_start timestamp_ntz, run_id string, predicted string, n long")
+    rows = (read_stream(spark, source, PREDICTION_SCHEMA, max_files).where(F.col("predicted").isNotNull())
+            .withColumn("window_start", F.window("scored_at", f"{minutes} minutes").start.cast("timestamp_ntz")))
+    return _counted_once(spark, rows, table, checkpoint, ["window_start", "run_id", "predicted"], "pred_id", "n",
+                         "window_start timestamp_ntz, run_id string, predicted string, pred_id long", available_now)

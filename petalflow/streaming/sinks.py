@@ -5,10 +5,10 @@ a batch replayed after a restart finds its folder finished and is skipped, and
 one that was cut off is written again beside what it left.
 Two ways to read the result back:
 
-* `read_first`: the first row of each key by a given order, for streams that
-  write every row they see.
-* `read_summed`: counts summed over batches, for streams that emit per-batch
-  partial counts of rows seen once.
+* `read_first`: the first row of each key by a given order.
+* `read_distinct_counts`: distinct row ids per group, for rows that may come again.
+
+So the streams only write what they see, and keep no state of their own.
 """
 
 from __future__ import annotations
@@ -43,8 +43,11 @@ def read_first(spark: SparkSession, path: str, keys: Sequence[str], order: Seque
     return first_per_key(_batches(spark, path, schema), list(keys), order, list(columns), extra)
 
 
-def read_summed(spark: SparkSession, path: str, keys: Sequence[str], count_col: str,
-                schema: str) -> DataFrame:
-    """Counts per key summed over all batches."""
-    rows = _batches(spark, path, schema)
-    return rows.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
+def read_distinct_counts(spark: SparkSession, path: str, keys: Sequence[str], row_id: str, name: str,
+                         schema: str) -> DataFrame:
+    """Distinct values of `row_id` per group over all batches; a null id counts as one row of its group.
+
+    Repeats are dropped by group and id first, so a hot group is spread over all tasks.
+    """
+    rows = _batches(spark, path, schema).select(*keys, row_id).distinct()
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -47,6 +47,22 @@ def test_stream_counts_equal_reference(spark, odd):
     assert same, message
 
 
+def test_counting_streams_keep_no_state_and_count_late_repeats_once(spark, odd, scratch):
+    df = spark.read.parquet(f"{odd}/served_predictions.parquet")
+    df.write.parquet(f"{scratch}/source/a")
+    paths = f"{scratch}/source/*", f"{scratch}/table", f"{scratch}/ck"
+    before = normalise([tuple(r) for r in S.prediction_counts(spark, *paths).collect()])
+    df.limit(20).write.parquet(f"{scratch}/source/b")
+    assert normalise([tuple(r) for r in S.prediction_counts(spark, *paths).collect()]) == before
+    assert len(os.listdir(f"{scratch}/ck/commits")) > 1 and "state" not in os.listdir(f"{scratch}/ck")
+
+
+def test_reply_counts_equal_reference(spark, odd):
+    same, message = compare(stream_jobs.stream_reply_outcomes_hourly(spark, odd), duck(odd),
+                            stream_jobs.STREAM_REPLY_OUTCOMES_HOURLY_SQL)
+    assert same, message
+
+
 def test_label_merge_is_order_free(spark, odd, scratch):
     gt = spark.read.parquet(f"{odd}/ground_truth.parquet")
     parts = [gt.where(f"pmod(hash(obs_id, labelled_at, species), 3) = {i}") for i in range(3)]
