@@ -50,6 +50,30 @@ class Words(dict):
         self.words.append(word)
         return number
 
+    def numbers(self, chunk: bytes) -> np.ndarray:
+        """The words of a chunk in order, by number, with a 0 between pieces; only different words are looked up."""
+        data = np.frombuffer(chunk + b"\n", np.uint8)
+        inside = (data != 32) & (data != 10)
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        starts, ends = edges[::2], edges[1::2]
+        if not len(starts):
+            return np.zeros(0, np.int64)
+        # Each word keeps one separator, so that words lie side by side.
+        inside[ends] = True
+        packed = data[inside]
+        bounds = np.concatenate([[0], np.cumsum(ends - starts + 1)]).astype(np.int32)
+        packed[bounds[1:] - 1] = 32
+        said = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
+        said = said.dictionary_encode()
+        kinds = len(said.dictionary)
+        different = said.dictionary.buffers()[2].to_pybytes().split(b" ", kinds)[:kinds]
+        known = np.fromiter(map(self.__getitem__, different), np.int64, kinds)
+        piece = np.searchsorted(np.flatnonzero(data == 10), starts)
+        place = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
+        out = np.zeros(place[-1] + 1, np.int64)
+        out[place] = known[said.indices.to_numpy()]
+        return out
+
     def hashes(self) -> np.ndarray:
         """Spark's xxhash64 of each word."""
         new = self.words[len(self._hashes):]
@@ -107,8 +131,9 @@ class PhraseTrie:
     """Counts of phrases in a shallow trie over word numbers, whose leaves are hash containers.
 
     A container belongs to a path, the first words of its phrases, and maps the
-    rest of each phrase to its count; words are four bytes each. A container
-    that grows beyond BURST is dealt out to containers whose paths are a word longer.
+    rest of each phrase to its count; words are four bytes each. All phrases begin
+    in one container. One that grows beyond BURST is dealt out to containers whose
+    paths are a word longer, unless only single words are left in it.
     """
 
     def __init__(self):
@@ -122,8 +147,7 @@ class PhraseTrie:
         keys, width = phrases.astype(">u4").tobytes(), 4 * phrases.shape[1]
         grown = set()
         for start, count in zip(range(0, len(keys), width), counts.tolist()):
-            at, end = start + 4, start + width
-            path = keys[start:at]
+            at, end, path = start, start + width, b""
             while path in self.burst and at < end:
                 at += 4
                 path = keys[start:at]
@@ -132,7 +156,7 @@ class PhraseTrie:
                 container = self.containers[path] = {}
             rest = keys[at:end]
             container[rest] = container.get(rest, 0) + count
-            if len(container) > BURST:
+            if len(container) > BURST and end - at > 4:
                 grown.add(path)
         while grown:
             grown = {longer for path in grown for longer in self._burst(path)}
@@ -148,7 +172,8 @@ class PhraseTrie:
             longer = path + rest[:4]
             dealt.add(longer)
             self.containers.setdefault(longer, {})[rest[4:]] = count
-        return (longer for longer in dealt if len(self.containers[longer]) > BURST)
+        return (longer for longer in dealt if len(self.containers[longer]) > BURST
+                and any(len(rest) > 4 for rest in self.containers[longer]))
 
     def spill(self, keep: int) -> Iterator[tuple[bytes, dict[bytes, int]]]:
         """Take out whole containers, largest first, until at most `keep` phrases are left."""
@@ -161,39 +186,26 @@ class PhraseTrie:
             yield path, container
 
 
-def _phrases(path: bytes, container: dict[bytes, int], words: list[bytes]) -> Iterator[tuple[bytes, int]]:
-    """(phrase, count) for everything in a container."""
-    lead = b" ".join([words[i] for i in np.frombuffer(path, ">u4").tolist()])
-    by_length: dict[int, list[bytes]] = {}
-    for rest in container:
-        by_length.setdefault(len(rest) // 4, []).append(rest)
-    for more, rests in by_length.items():
-        ids, counts = np.frombuffer(b"".join(rests), ">u4"), map(container.__getitem__, rests)
-        if more == 1:
-            found = [lead + b" " + words[i] for i in ids.tolist()]
-        else:
-            found = [b" ".join([lead, *(words[i] for i in row)]) for row in ids.reshape(len(rests), more).tolist()]
-        yield from zip(found, counts)
-
-
 def _run(lang: str, spilled: Iterable[tuple[bytes, dict[bytes, int]]], words: list[bytes]) -> Iterator[pa.RecordBatch]:
     """Sorted runs of phrases and their counts."""
-    rows = []
+    known, keys, counts = pa.array(words, pa.binary()), [], []
     for path, container in spilled:
-        rows += _phrases(path, container, words)
-        if len(rows) >= RUN_PHRASES:
-            yield _sorted_batch(lang, rows)
-            rows = []
-    if rows:
-        yield _sorted_batch(lang, rows)
+        keys += [path + rest for rest in container]
+        counts += container.values()
+        if len(keys) >= RUN_PHRASES:
+            yield _sorted_batch(lang, keys, counts, known)
+            keys, counts = [], []
+    if keys:
+        yield _sorted_batch(lang, keys, counts, known)
 
 
-def _sorted_batch(lang: str, rows: list[tuple[bytes, int]]) -> pa.RecordBatch:
-    rows.sort()
-    phrases, counts = zip(*rows)
-    return pa.RecordBatch.from_arrays([
-        pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
-        schema=_RUN)
+def _sorted_batch(lang: str, keys: list[bytes], counts: list[int], words: pa.Array) -> pa.RecordBatch:
+    """Phrases, given by the numbers of their words, written out and sorted."""
+    said = words.take(pa.array(np.frombuffer(b"".join(keys), ">u4").astype(np.int64)))
+    bounds = np.cumsum([0, *map(len, keys)]) // 4
+    phrases = pa.compute.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), said), b" ").cast(pa.string())
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(lang, len(phrases)), phrases, pa.array(counts, pa.int64())], schema=_RUN).sort_by("phrase")
 
 
 def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -224,9 +236,7 @@ def phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: np.ndarray
                 trie = tries.setdefault(lang, PhraseTrie())
                 mine = table.filter(pa.compute.equal(table["lang"], lang))
                 for chunk in chunks(text.as_py() for text in mine["text"]):
-                    found = chunk.replace(b"\n", b" \xff ").split()
-                    ids = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
-                    for phrases, counts in counts_of(ids, words):
+                    for phrases, counts in counts_of(words.numbers(chunk), words):
                         trie.add(phrases, counts)
                     if len(words) > HELD_WORDS:
                         for other, full in tries.items():

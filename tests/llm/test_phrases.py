@@ -68,9 +68,7 @@ def test_bursting_and_spilling_change_nothing(spark, monkeypatch):
     words, trie = P.Words(), P.PhraseTrie()
     text = prose(7, 3000).encode()
     for chunk in P.chunks([text]):
-        found = chunk.replace(b"\n", b" \xff ").split()
-        ids = P.np.fromiter(map(words.__getitem__, found), P.np.int64, len(found))
-        for phrases, counts in P.counted(ids, 1, 5):
+        for phrases, counts in P.counted(words.numbers(chunk), 1, 5):
             trie.add(phrases, counts)
         for batch in P._run("en", trie.spill(100), words.words):
             for row in batch.to_pylist():
