@@ -29,7 +29,7 @@ UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram g
 NUMBER, UNIT, NAME = (np.uint64(n) for n in (1, 2, 3))
 BITS = 24
 BATCH_CHARS = 1 << 20
-WINDOWS = "key long, hash long, place int, slots array<long>, width int, verbatim boolean"
+WINDOWS = "key long, hash long, place int, slots array<long>, width int, verbatim boolean, opening long"
 
 
 @lru_cache(maxsize=1)
@@ -63,24 +63,38 @@ def tokens(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return hashes, np.searchsorted(bounds, starts, "right") - 1, digits[ends] > digits[starts], named
 
 
-def _hashes(words: np.ndarray, start: np.ndarray, width: np.ndarray | int) -> np.ndarray:
-    """Hash of `width` words from each start on."""
+def _totals(words: np.ndarray) -> np.ndarray:
+    """Running totals from which `_hashes` tells the hash of any run of words."""
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * powers(BASE, len(words)), out=total[1:])
-    return mixed((total[start + width] - total[start]) * powers(BASE_INVERSE, len(words) + 1)[start])
+    return total
+
+
+def _hashes(total: np.ndarray, start: np.ndarray, width: np.ndarray | int) -> np.ndarray:
+    """Hash of `width` words from each start on."""
+    return mixed((total[start + width] - total[start]) * powers(BASE_INVERSE, len(total))[start])
+
 
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has its bit in the bitmap of `_marks`."""
+    cell = hashes >> np.uint64(64 - BITS)
+    return (marks[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)) > 0
 
-def template_windows(texts: Sequence[str | None],
-                     shapes: Sequence[tuple[int, bool]] | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-    """(text, window hash, place, width, verbatim, slot bounds, slot values) of windows, in several parts.
+
+def template_windows(texts: Sequence[str | None], marks: np.ndarray | None = None,
+                     shapes: Sequence[tuple[int, bool]] = ()) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, window hash, place, width, verbatim, opening, slot bounds, slot values) of windows, in several parts.
 
     Numbers, the units after them and names become placeholders; several in a
     row become one. The values they stood for are the window's slots. A window
     needs PLAIN plain words, unless it is `verbatim`: those are words as they
-    stand. With `shapes`, all windows of each (width, verbatim) are made.
-    Without, the windows are those to search a question by: WINDOW tokens each,
-    or, where none of these has enough plain words, the whole question, both
-    verbatim and with placeholders.
+    stand. Without `marks`, the windows are those to search a question by:
+    WINDOW tokens each, or, where none of these has enough plain words, the
+    whole question, both verbatim and with placeholders; `opening` is the hash
+    of its first SHORTEST tokens. With `marks`, a bitmap of hashes and openings,
+    the windows are those of each (width, verbatim) in `shapes` that may be
+    marked. Lengths other than WINDOW are only tried where an opening is found,
+    so many lengths cost no more than one.
     """
     words, said, digit, named = tokens(texts)
     numbers, units = _known_words() if len(words) else (words, words)
@@ -98,32 +112,51 @@ def template_windows(texts: Sequence[str | None],
     plain = np.concatenate([[0], np.cumsum(kind == 0)])
     slots = np.flatnonzero(kind > 0)
 
-    def part(start: np.ndarray, width: np.ndarray, verbatim: bool) -> tuple[np.ndarray, ...]:
+    totals = {True: _totals(words), False: _totals(template)}
+
+    def opening(start: np.ndarray, verbatim: bool) -> np.ndarray:
+        hashes = _hashes(totals[verbatim], start, SHORTEST)
+        return ~hashes if verbatim else hashes
+
+    def part(start: np.ndarray, width: np.ndarray, verbatim: bool, whole: bool = False) -> tuple[np.ndarray, ...]:
+        if not verbatim:
+            enough = plain[start + width] - plain[start] >= PLAIN
+            start, width = start[enough], width[enough]
+        hashes = _hashes(totals[verbatim], start, width)
+        hashes = ~hashes if verbatim else hashes
+        if marks is not None:
+            hit = _marked(marks, hashes)
+            start, width, hashes = start[hit], width[hit], hashes[hit]
         if verbatim:
-            place, hashes = token[start], ~_hashes(words, start, width)
-            first = last = np.zeros(len(start), np.int64)
+            place, first, last = token[start], np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
         else:
-            enough = plain[start + width] - plain[start] >= PLAIN
-            place, width = start[enough], width[enough]
-            hashes = _hashes(template, place, width)
-            first, last = np.searchsorted(slots, place), np.searchsorted(slots, place + width)
-        return (text[place], hashes, place - np.searchsorted(text, text[place]), width,
-                np.full(len(place), verbatim), first, last, value[slots])
-
-    for width, verbatim in [(WINDOW, False)] if shapes is None else shapes:
-        owner = said if verbatim else text
-        start = np.arange(max(0, len(owner) - width + 1))
-        start = start[owner[start] == owner[start + width - 1]]
-        found = part(start, np.full(len(start), width), verbatim)
+            place, first, last = start, np.searchsorted(slots, start), np.searchsorted(slots, start + width)
+        return (text[place], hashes, place - np.searchsorted(text, text[place]), width, np.full(len(place), verbatim),
+                opening(start, verbatim) if whole else hashes, first, last, value[slots])
+
+    def within(owner: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+        """Those starts from which `width` tokens lie in one text."""
+        start = start[start + width <= len(owner)]
+        return start[owner[start] == owner[start + width - 1]]
+
+    if marks is None or (WINDOW, False) in shapes:
+        start = within(text, np.arange(len(text)), WINDOW)
+        found = part(start, np.full(len(start), WINDOW), False)
         yield found
-    if shapes is None:
-        for owner, verbatim in ((said, True), (text, False)):
+    for owner, verbatim in ((said, True), (text, False)):
+        if marks is None:
             name, start, width = np.unique(owner, return_index=True, return_counts=True)
             short = ~np.isin(name, found[0]) & (np.bincount(said, minlength=len(texts))[name] >= SHORTEST)
-            yield part(start[short], width[short], verbatim)
+            yield part(start[short], width[short], verbatim, whole=True)
+        elif widths := [width for width, exact in shapes if exact == verbatim and (width, exact) != (WINDOW, False)]:
+            opens = within(owner, np.arange(len(owner)), SHORTEST)
+            opens = opens[_marked(marks, opening(opens, verbatim))]
+            for width in widths:
+                start = within(owner, opens, width)
+                yield part(start, np.full(len(start), width), verbatim)
 
 
-def _window_rows(marks: np.ndarray | None, shapes: Sequence[tuple[int, bool]] | None = None):
+def _window_rows(marks: np.ndarray | None = None, shapes: Sequence[tuple[int, bool]] = ()):
     """A function that turns batches (key, text) into template windows; with marks, only those that may be marked."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,24 +167,22 @@ def _window_rows(marks: np.ndarray | None, shapes: Sequence[tuple[int, bool]] |
                 while end < len(texts) and (end == start or size + len(texts[end] or "") <= BATCH_CHARS):
                     size += len(texts[end] or "")
                     end += 1
-                for *columns, values in template_windows(texts[start:end], shapes):
-                    if marks is not None:
-                        cell = columns[1] >> np.uint64(64 - BITS)
-                        hit = (marks[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)) > 0
-                        columns = [column[hit] for column in columns]
-                    text, windows, place, width, verbatim, first, last = columns
+                for text, windows, place, width, verbatim, opening, first, last, values in template_windows(
+                        texts[start:end], marks, shapes):
                     slots = [values[a:b].view(np.int64) for a, b in zip(first, last)]
                     yield pa.record_batch([
                         batch.column("key").take(pa.array(text + start)), pa.array(windows.view(np.int64)),
                         pa.array(place.astype(np.int32)), pa.array(slots, pa.list_(pa.int64())),
-                        pa.array(width.astype(np.int32)), pa.array(verbatim)],
-                        names=["key", "hash", "place", "slots", "width", "verbatim"])
+                        pa.array(width.astype(np.int32)), pa.array(verbatim),
+                        pa.array(opening.view(np.int64))],
+                        names=["key", "hash", "place", "slots", "width", "verbatim", "opening"])
                 start = end
     return rows
 
 
 def _marks(windows: DataFrame) -> np.ndarray:
-    """A bitmap of window hashes, 2 MB whatever the number of questions."""
+    """A bitmap of window hashes and openings, 2 MB whatever the number of questions."""
+    windows = windows.select(F.explode(F.array("hash", "opening")).alias("hash"))
     cell = F.shiftrightunsigned("hash", 64 - BITS)
     bits = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITS}) & 63 as int))")
     out = np.zeros(1 << (BITS - 6), np.uint64)
@@ -190,7 +221,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) ->
     """
     long = F.regexp_count("text", F.lit(r"\S+")) >= least_words
     items = stored(benchmark.filter(long).select(F.col("item_id").cast("long").alias("key"), "text")
-                   .mapInArrow(_window_rows(None), WINDOWS), "benchmark-windows")
+                   .mapInArrow(_window_rows(), WINDOWS), "benchmark-windows")
     # One row per length of question at most.
     shapes = [tuple(row) for row in items.select("width", "verbatim").distinct().collect()]
     shared = docs.sparkSession.sparkContext.broadcast((_marks(items), shapes))

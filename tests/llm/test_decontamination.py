@@ -53,3 +53,12 @@ def test_several_versions_in_one_document_are_found(spark):
     looser = second.replace("how many", "now tell me how many")
     texts = [f"{first} {second}", f"{first}\n{words(3, 300)}\n{second}", f"{looser} {first} {looser}"]
     assert found(spark, texts) == {(0, 0): False, (1, 0): False, (2, 0): False}
+
+
+def test_short_questions_of_any_length_are_found_at_their_opening(spark):
+    # Made-up questions of 3 to 9 words; the texts hold each one, its opening alone, and one cut off by the text's end.
+    questions = [f"{words(50 + n, n)}?" for n in range(3, 10)]
+    texts = [f"{words(90 + i, 20)}\n{question}" for i, question in enumerate(questions)]
+    texts += [" ".join(question.split()[:-1]) for question in questions]
+    assert set(found(spark, texts, questions)) >= {(i, i) for i in range(7)}
+    assert not [pair for pair in found(spark, texts[7:], questions) if pair[1] < 5]
