@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram g
     kilometer kilometers kilometre kilometres mph kph watt watts volt volts""".split()
 NUMBER, UNIT, NAME = (np.uint64(n) for n in (1, 2, 3))
 BITS = 24
-BATCH_CHARS = 1 << 20
+#: Bytes of text that are worked on together. Arrays take about 45 times that in each Python worker.
+BATCH_BYTES = 1 << 18
 WINDOWS = "key long, hash long, place int, slots array<long>, width int, verbatim boolean, opening long"
 
 
@@ -100,7 +102,7 @@ def template_windows(texts: Sequence[str | None], marks: np.ndarray | None = Non
     numbers, units = _known_words() if len(words) else (words, words)
     number = digit | np.isin(words, numbers)
     unit = np.isin(words, units)
-    unit[1:] &= number[:-1]
+    unit[1:] &= number[:-1] & (said[1:] == said[:-1])
     unit[:1] = False
     kind = np.where(number, NUMBER, np.where(unit, UNIT, np.where(named, NAME, np.uint64(0))))
     again = np.zeros(len(kind), bool)
@@ -160,15 +162,14 @@ def _window_rows(marks: np.ndarray | None = None, shapes: Sequence[tuple[int, bo
     """A function that turns batches (key, text) into template windows; with marks, only those that may be marked."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+            bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
             start = 0
-            while start < len(texts):
-                end, size = start, 0
-                while end < len(texts) and (end == start or size + len(texts[end] or "") <= BATCH_CHARS):
-                    size += len(texts[end] or "")
-                    end += 1
+            while start < batch.num_rows:
+                end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + BATCH_BYTES, "right")) - 1)
+                texts = batch.column("text").slice(start, end - start).to_pylist()
                 for text, windows, place, width, verbatim, opening, first, last, values in template_windows(
-                        texts[start:end], marks, shapes):
+                        texts, marks, shapes):
                     slots = [values[a:b].view(np.int64) for a, b in zip(first, last)]
                     yield pa.record_batch([
                         batch.column("key").take(pa.array(text + start)), pa.array(windows.view(np.int64)),

@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     likely = likely.select(F.col("node").alias("doc"), "component")
     texts = split_by_members(docs, "doc", likely.select("doc"))[0].join(
         in_tiles(likely, "component", "doc", TILE, 2), "doc")
-    linked = components(_compared(texts.select("group", "doc", "text"), 5_000, _text_hubs))
+    linked = components(_compared(texts.select("group", "doc", "text"), 2_000, _text_hubs))
     sets = (firsts.select(*same, "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left")
             .select(*same, F.coalesce("component", "doc").alias("component")))
     found = signed.select("doc", *same).join(sets, same).select("doc", "n_shingles", "component").distinct()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
+
 from llm.samples import ODD_TEXTS, documents, words
 from petalflow.llm import decontamination as D
 
@@ -62,3 +66,24 @@ def test_short_questions_of_any_length_are_found_at_their_opening(spark):
     texts += [" ".join(question.split()[:-1]) for question in questions]
     assert set(found(spark, texts, questions)) >= {(i, i) for i in range(7)}
     assert not [pair for pair in found(spark, texts[7:], questions) if pair[1] < 5]
+
+
+def test_memory_does_not_follow_the_batch():
+    text = words(7, 3_000)
+    batch = pa.record_batch({"key": list(range(400)), "text": [text] * 400})
+    next(D._window_rows()(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    try:
+        keys = {key for part in D._window_rows()(iter([batch])) for key in part["key"].to_pylist()}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(keys) == 400 and peak < 30e6
+
+
+def test_windows_do_not_depend_on_the_text_before():
+    # "minutes" is a unit after a number, but not after the number that ends another text.
+    text = "minutes went by before anybody in the house said another word"
+    alone = [part[1].tolist() for part in D.template_windows([text])]
+    after = [part[1][part[0] == 1].tolist() for part in D.template_windows(["There were 5", text])]
+    assert after == alone
