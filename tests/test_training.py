@@ -215,6 +215,15 @@ def test_tuned_runs_share_the_experiment_and_are_ranked(spark, sf001):
     assert scores == sorted(scores, reverse=True)
 
 
+def test_tuned_runs_start_from_one_stored_split(spark, sf001, tmp_path):
+    specimens = spark.read.parquet(f"{sf001}/specimens.parquet")
+    grid = [Tr.ForestSettings(n_estimators=2, max_depth=depth) for depth in (1, 2)]
+    runs = Tr.tune_forest(specimens, "v2026.04", str(tmp_path), grid, "depth", {})
+    assert len({run.run_id for run in runs}) == 2 and len({run.folder for run in runs}) == 1
+    alone = Tr.train_and_evaluate(specimens, "v2026.04", str(tmp_path), Tr.TrainingSettings(forest=grid[1]), verify=False)
+    assert alone.metric_values == next(run for run in runs if run.params["max_depth"] == "2").metric_values
+
+
 def test_importances_sum_to_one_per_version(spark, tmp_path):
     rows = Tr.feature_importance_by_version(_specimens(spark), str(tmp_path)).collect()
     assert {(r["dataset_version"], r["train_rows"]) for r in rows} == {("good", 143)}
