@@ -66,9 +66,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of each document."""
+    """Add the shard of each document and bring the documents of a shard together, ready to be written as its files."""
     text = F.col("text")
-    return sharding.assign_shards(docs, sharding.text_link(text), F.col("doc_id"), sharding.text_size(text))
+    dealt = sharding.assign_shards(docs, sharding.text_link(text), F.col("doc_id"), sharding.text_size(text))
+    # Large shards are cut into several partitions.
+    return dealt.hint("rebalance", F.col("shard"))
 
 
 STAGES = [
@@ -81,8 +83,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage starts from the files that the one before it wrote."""
+    """Apply all stages to the documents; each stage starts from the files that the one before it wrote.
+
+    The last files are the training shards: each shard has a folder of its own and can be read alone.
+    """
     docs = open_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "pipeline-" + name.replace(" ", "-"))
+        docs = stage(spark, docs, sf_dir)
+        docs = stored(docs, "pipeline-" + name.replace(" ", "-"), folders=["shard"] if stage is deal_into_shards else [])
     return docs

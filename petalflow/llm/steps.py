@@ -18,14 +18,14 @@ def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """Write `df` to the shared work folder and read it back.
+def stored(df: DataFrame, name: str, compression: str = "snappy", folders: Sequence[str] = ()) -> DataFrame:
+    """Write `df` to the shared work folder, with a folder per value of the columns `folders`, and read it back.
 
     Later steps start from the files, so a lost executor costs one step and not
     the whole lineage, and a result used twice is computed once.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    df.write.parquet(path, partitionBy=list(folders) or None, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

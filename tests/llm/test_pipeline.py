@@ -22,6 +22,8 @@ def test_whole_run(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001)
     assert rows.columns[-1] == "shard" and rows.select("shard").distinct().count() == 40
     assert rows.filter("text IS NULL").count() == 0
+    # Every shard is a folder of its own, in one file as long as it is small.
+    assert sorted(path.split("/")[-2] for path in rows.inputFiles()) == sorted(f"shard={shard}" for shard in range(40))
 
 
 def test_empty_documents(spark, sf001):
