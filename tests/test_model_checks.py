@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from petalflow import FEATURES
+from petalflow.operators.model import ForestSettings, fit_forest, spread_for_scoring
 from petalflow.operators.signatures import held_lines, signature_findings
 from petalflow.operators.splitting import stratified_folds
 from petalflow.plans import model_checks as M
@@ -90,6 +93,23 @@ def test_equal_settings_are_rebuilt_alike(spark, sf001):
     assert rows and all(len(found) == 1 for found in scores.values())
 
 
+def test_served_rows_pass_the_forest_once(spark, capsys):
+    # Made-up measurements: the width tells the two labels apart.
+    rows = [(i, *[float(i % 2 * 5 + i % 3)] * 4, "ab"[i % 2]) for i in range(60)]
+    table = spark.createDataFrame(rows, ["id", *FEATURES, "species"])
+    model = fit_forest(table, settings=ForestSettings(5, 2))
+    served = spread_for_scoring(table.select((F.col("id") % 3).cast("string").alias("run_id"), *FEATURES, F.lit("a").alias("predicted")), 60)
+    found = M.agreement(model, served)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("UDF(_pf_features") == 1
+    assert dict(found.collect()) == {"0": 10, "1": 10, "2": 10}
+
+
+def test_scoring_is_dealt_by_rows(spark):
+    assert spread_for_scoring(spark.range(9).coalesce(1), 120_000).rdd.getNumPartitions() == 3
+
+
 def test_unusable_settings_are_not_trained():
     good = {"n_estimators": "10", "max_depth": "40", "random_state": "-3", "test_size": "0.25"}
     assert M._forest(good).forest.max_depth == M.DEEPEST
