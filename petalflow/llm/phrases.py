@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,11 @@ LONGEST = 5
 LEAST_COUNT = 100
 BEST = 2000
 #: Bytes of text counted together before they go into the trie; a longer piece is counted alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Phrases in one hash container before it bursts into one per next word.
 BURST = 8_192
-#: Phrases, and different words, that a task holds before it spills.
-HELD_PHRASES, HELD_WORDS = 1_000_000, 1_000_000
+#: Phrases, and different words, that a task holds before it spills: some 150 bytes each.
+HELD_PHRASES, HELD_WORDS = 500_000, 500_000
 #: Phrases that a sorted run holds, about.
 RUN_PHRASES = 100_000
 #: Bits of the filters that tell which words and pairs are frequent: 8 MB, whatever the data.
@@ -37,13 +38,35 @@ _LETTERS = bytes(range(65, 91))
 _TABLE = bytes.maketrans(_BREAKS + _LETTERS + b"\t", b"\n" * len(_BREAKS) + _LETTERS.lower() + b" ")
 
 
+def spoken(chunk: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The different words of a chunk, and which of them stands at each place; between pieces stands their count."""
+    data = np.frombuffer(chunk + b"\n", np.uint8)
+    inside = (data != 32) & (data != 10)
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return [], np.zeros(0, np.int32)
+    # Each word keeps one separator, so that words lie side by side.
+    inside[ends] = True
+    packed = data[inside]
+    bounds = np.concatenate([[0], np.cumsum(ends - starts + 1)]).astype(np.int32)
+    packed[bounds[1:] - 1] = 32
+    said = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
+    said = said.dictionary_encode()
+    kinds = len(said.dictionary)
+    piece = np.searchsorted(np.flatnonzero(data == 10), starts)
+    place = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
+    out = np.full(place[-1] + 1, kinds, np.int32)
+    out[place] = said.indices.to_numpy()
+    return said.dictionary.buffers()[2].to_pybytes().split(b" ", kinds)[:kinds], out
+
+
 class Words(dict):
     """Number of each word, given out as words come; 0 is the end of a piece."""
 
     def __init__(self):
         super().__init__({b"\xff": 0})
         self.words = [b"\xff"]
-        self._hashes = np.zeros(0, np.uint64)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.words)
@@ -51,35 +74,15 @@ class Words(dict):
         return number
 
     def numbers(self, chunk: bytes) -> np.ndarray:
-        """The words of a chunk in order, by number, with a 0 between pieces; only different words are looked up."""
-        data = np.frombuffer(chunk + b"\n", np.uint8)
-        inside = (data != 32) & (data != 10)
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        starts, ends = edges[::2], edges[1::2]
-        if not len(starts):
-            return np.zeros(0, np.int64)
-        # Each word keeps one separator, so that words lie side by side.
-        inside[ends] = True
-        packed = data[inside]
-        bounds = np.concatenate([[0], np.cumsum(ends - starts + 1)]).astype(np.int32)
-        packed[bounds[1:] - 1] = 32
-        said = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
-        said = said.dictionary_encode()
-        kinds = len(said.dictionary)
-        different = said.dictionary.buffers()[2].to_pybytes().split(b" ", kinds)[:kinds]
-        known = np.fromiter(map(self.__getitem__, different), np.int64, kinds)
-        piece = np.searchsorted(np.flatnonzero(data == 10), starts)
-        place = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
-        out = np.zeros(place[-1] + 1, np.int64)
-        out[place] = known[said.indices.to_numpy()]
-        return out
-
-    def hashes(self) -> np.ndarray:
-        """Spark's xxhash64 of each word."""
-        new = self.words[len(self._hashes):]
-        self._hashes = np.append(self._hashes, np.fromiter(
-            (xxhash.xxh64_intdigest(word, 42) for word in new), np.uint64, len(new)))
-        return self._hashes
+        """The words of a chunk in order, by number, with a 0 between pieces."""
+        return self.numbered(*spoken(chunk))
+
+    def numbered(self, different: list[bytes], places: np.ndarray) -> np.ndarray:
+        """Numbers for the places of `spoken`; only different words are looked up, and only those that have a place."""
+        used = np.bincount(places, minlength=len(different) + 1)[:-1] > 0
+        known = np.zeros(len(different) + 1, np.int64)
+        known[:-1][used] = np.fromiter(map(self.__getitem__, compress(different, used.tolist())), np.int64, used.sum())
+        return known[places]
 
 
 def chunks(texts: Iterable[bytes | None]) -> Iterator[bytes]:
@@ -176,14 +179,24 @@ class PhraseTrie:
                 and any(len(rest) > 4 for rest in self.containers[longer]))
 
     def spill(self, keep: int) -> Iterator[tuple[bytes, dict[bytes, int]]]:
-        """Take out whole containers, largest first, until at most `keep` phrases are left."""
+        """Take phrases out, largest containers first, until at most `keep` are left.
+
+        Phrases that came once go first: the others are likelier to come again,
+        and would then stand in several runs.
+        """
         held = len(self)
-        for path in sorted(self.containers, key=lambda path: -len(self.containers[path])):
-            if held <= keep:
-                break
-            container = self.containers.pop(path)
-            held -= len(container)
-            yield path, container
+        for least in (2, 0):
+            for path in sorted(self.containers, key=lambda path: -len(self.containers[path])):
+                if held <= keep:
+                    return
+                container = self.containers.pop(path)
+                kept = {rest: count for rest, count in container.items() if count >= least} if least else {}
+                if kept:
+                    self.containers[path] = kept
+                    container = {rest: count for rest, count in container.items() if count < least}
+                held -= len(container)
+                if container:
+                    yield path, container
 
 
 def _run(lang: str, spilled: Iterable[tuple[bytes, dict[bytes, int]]], words: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -214,43 +227,58 @@ def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return marks[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) > 0
 
 
+def _counts(chunk: bytes, words: Words, shortest: int, longest: int, marks: np.ndarray | None
+            ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What `counted` gives for a chunk. Words that `marks` keeps out of all phrases get no number, so none is held."""
+    different, places = spoken(chunk)
+    if marks is None:
+        return counted(words.numbered(different, places), shortest, longest)
+    # Spark's xxhash64 of each word.
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word, 42) for word in [*different, b"\xff"]), np.uint64)[places]
+    known_pair = None
+    if shortest == 2:
+        known = _marked(marks, hashes)
+    else:
+        known_pair = _marked(marks, hashes[:-1] << np.uint64(1) ^ hashes[1:])
+        known = np.append(known_pair, False) | np.append(False, known_pair)
+    return counted(words.numbered(different, np.where(known, places, len(different))), shortest, longest, known_pair)
+
+
+def counted_runs(batches: Iterable[pa.RecordBatch], shortest: int, longest: int, marks: np.ndarray | None
+                 ) -> Iterator[pa.RecordBatch]:
+    """Sorted runs for batches of documents (lang, text).
+
+    What is held stays within HELD_WORDS and HELD_PHRASES, but for the phrases
+    of one length in one chunk.
+    """
+    words, tries = Words(), {}
+    for batch in batches:
+        table = pa.table({"lang": batch["lang"], "text": batch["text"].cast(pa.binary())})
+        for lang in batch["lang"].unique().to_pylist():
+            mine = table.filter(pa.compute.equal(table["lang"], lang))
+            for chunk in chunks(text.as_py() for text in mine["text"]):
+                trie = tries.setdefault(lang, PhraseTrie())
+                for phrases, counts in _counts(chunk, words, shortest, longest, marks):
+                    trie.add(phrases, counts)
+                    if sum(map(len, tries.values())) > HELD_PHRASES:
+                        for other, full in tries.items():
+                            yield from _run(other, full.spill(len(full) // 2), words.words)
+                if len(words) > HELD_WORDS:
+                    for other, full in tries.items():
+                        yield from _run(other, full.spill(0), words.words)
+                    words, tries = Words(), {}
+    for lang, trie in tries.items():
+        yield from _run(lang, trie.spill(0), words.words)
+
+
 def phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: np.ndarray | None = None) -> DataFrame:
     """(lang, phrase, f) for documents (lang, text): counts of each task, several per phrase.
 
     `marks` is the `phrase_filter` of words if `shortest` is two, and of pairs
     if it is more; phrases that hold others are skipped.
     """
-    def counts_of(ids: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if marks is None:
-            return counted(ids, shortest, longest)
-        hashes = words.hashes()[ids]
-        if shortest == 2:
-            return counted(np.where(_marked(marks, hashes), ids, 0), shortest, longest)
-        return counted(ids, shortest, longest, _marked(marks, hashes[:-1] << np.uint64(1) ^ hashes[1:]))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, tries = Words(), {}
-        for batch in batches:
-            table = pa.table({"lang": batch["lang"], "text": batch["text"].cast(pa.binary())})
-            for lang in batch["lang"].unique().to_pylist():
-                trie = tries.setdefault(lang, PhraseTrie())
-                mine = table.filter(pa.compute.equal(table["lang"], lang))
-                for chunk in chunks(text.as_py() for text in mine["text"]):
-                    for phrases, counts in counts_of(words.numbers(chunk), words):
-                        trie.add(phrases, counts)
-                    if len(words) > HELD_WORDS:
-                        for other, full in tries.items():
-                            yield from _run(other, full.spill(0), words.words)
-                        words, tries = Words(), {lang: PhraseTrie()}
-                        trie = tries[lang]
-                    elif sum(map(len, tries.values())) > HELD_PHRASES:
-                        for other, full in tries.items():
-                            yield from _run(other, full.spill(len(full) // 2), words.words)
-        for lang, trie in tries.items():
-            yield from _run(lang, trie.spill(0), words.words)
-
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        run, "lang string, phrase string, f long")
+        lambda batches: counted_runs(batches, shortest, longest, marks), "lang string, phrase string, f long")
 
 
 def merged(runs: DataFrame, least: int) -> DataFrame:

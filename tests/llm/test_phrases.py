@@ -6,6 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import xxhash
+
 from petalflow.llm import phrases as P
 from tests.llm.samples import ODD_TEXTS, documents
 
@@ -85,6 +89,52 @@ def test_bursting_and_spilling_change_nothing(spark, monkeypatch):
     assert got == expected
 
 
+def runs_and_most_held(monkeypatch, texts, shortest, longest, frequent):
+    """Counts of phrases, and the most phrases and words held at any time, if only `frequent` words or pairs are marked."""
+    most = Counter()
+
+    class Trie(P.PhraseTrie):
+        def add(self, phrases, counts):
+            super().add(phrases, counts)
+            most["phrases"] = max(most["phrases"], len(self))
+
+    class Words(P.Words):
+        def __missing__(self, word):
+            most["words"] = max(most["words"], len(self))
+            return super().__missing__(word)
+
+    monkeypatch.setattr(P, "PhraseTrie", Trie)
+    monkeypatch.setattr(P, "Words", Words)
+    marks = np.zeros(1 << P.FILTER_BITS - 6, np.uint64)
+    for phrase in frequent:
+        hashed = [xxhash.xxh64_intdigest(word.encode(), 42) for word in phrase.split(" ")]
+        bit = (hashed[0] if len(hashed) == 1 else (hashed[0] << 1) % 2**64 ^ hashed[1]) >> 64 - P.FILTER_BITS
+        marks[bit >> 6] |= np.uint64(1 << (bit & 63))
+    docs, got = pa.record_batch({"lang": ["en"] * len(texts), "text": texts}), Counter()
+    for batch in P.counted_runs([docs], shortest, longest, marks):
+        for row in batch.to_pylist():
+            got[row["phrase"]] += row["f"]
+    return got, most
+
+
+def test_rare_words_are_not_held(monkeypatch):
+    # Made-up text: a fixed expression between words that occur once.
+    texts = [None, "", " . "] + [f"rare{i} new york city other{i}" for i in range(500)]
+    got, most = runs_and_most_held(monkeypatch, texts, 2, 2, ["new", "york", "city"])
+    assert got == {"new york": 500, "york city": 500} and most["words"] == 3
+    got, most = runs_and_most_held(monkeypatch, texts, 3, 5, ["new york", "york city"])
+    assert got == {"new york city": 500} and most["words"] == 3
+
+
+def test_phrases_are_spilled_after_each_length(monkeypatch):
+    monkeypatch.setattr(P, "HELD_PHRASES", 50)
+    # Made-up text: all phrases of a chunk of 100 words differ.
+    words = [f"w{i}" for i in range(100)]
+    got, most = runs_and_most_held(monkeypatch, [" ".join(words)], 3, 5, map(" ".join, zip(words, words[1:])))
+    assert got == {" ".join(words[i:i + n]): 1 for n in (3, 4, 5) for i in range(101 - n)}
+    assert most["phrases"] <= 50 + 98
+
+
 def test_no_rows_and_no_frequent_phrases(spark):
     assert check(spark, []) == []
     assert check(spark, [("en", "one two three"), (None, None)]) == []
